@@ -269,6 +269,22 @@ def research_search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
                                   raw(spark, data_dir, "chunk_vectors"), articles(spark, data_dir))
 
 
+def ann_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cell of every indexable chunk vector in a spherical k-means index."""
+    from marketlake.operators import ann
+    index = ann.build_index(spark, raw(spark, data_dir, "chunk_vectors"))
+    return index.assignments(spark)
+
+
+def ann_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate k nearest chunks of every search request through the cell index."""
+    from marketlake.operators import ann
+    chunks = raw(spark, data_dir, "chunk_vectors")
+    index = ann.build_index(spark, chunks)
+    return ann.ann_search(spark, raw(spark, data_dir, "search_requests"), chunks,
+                          articles(spark, data_dir), index)
+
+
 # Audits ---------------------------------------------------------------------
 
 def chunk_stats(spark: SparkSession, data_dir: str) -> DataFrame:
