@@ -141,16 +141,23 @@ def article_chunks(arts: DataFrame, pages: DataFrame, stored_chunks: DataFrame)
 def news_embedding_ingest(spark: SparkSession, watchlist: DataFrame, news_items: DataFrame,
                           pages: DataFrame, news_table: KeyedTable, article_vectors: KeyedTable,
                           chunk_vectors: KeyedTable, now: dt.datetime,
-                          encoder_factory=embedding.HashingEncoder) -> dict[str, DataFrame]:
-    """Watched tickers to news rows, article vectors and chunk vectors; reruns add nothing."""
+                          encoder_factory=embedding.HashingEncoder,
+                          stored_chunks: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Watched tickers to news rows, article vectors and chunk vectors; reruns add nothing.
+
+    ``stored_chunks`` are chunk vectors kept elsewhere (an earlier store) whose
+    articles and ids must not be embedded again.
+    """
     news, _ = news_document_ingest(spark, watchlist, news_items, news_table)
     stored_articles = article_vectors.read(spark)
     to_embed = new_rows_only(news_ops.embedding_text(news), stored_articles, "id")
     vectors = embedding.embed_articles(to_embed, now, encoder_factory)
     article_vectors.merge(spark, vectors, lambda cur, new: pick_per_key(
         cur.unionByName(new), ["id"], ["embedded_at"], latest=False))
-    stored_chunks = chunk_vectors.read(spark)
-    chunks = article_chunks(news, pages, stored_chunks)
+    known = chunk_vectors.read(spark)
+    if stored_chunks is not None:
+        known = known.unionByName(stored_chunks.select(*known.columns))
+    chunks = article_chunks(news, pages, known)
     chunk_rows = embedding.embed_chunks(chunks, news.select(F.col("id").alias("article_id"), "ticker"),
                                         now, encoder_factory)
     chunk_vectors.merge(spark, chunk_rows, lambda cur, new: pick_per_key(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.text import is_valid_ticker, normalize_ticker
 from marketlake.operators import audit, embedding, news as news_ops, prices as price_ops
 from marketlake.operators import research, search, text as text_ops, watchlist as watch_ops
-from marketlake.plans.common import (AS_OF, articles, flat_news, quotes, raw,
+from marketlake.plans.common import (AS_OF, NOW, articles, flat_news, quotes, raw,
                                      requested_tickers, stored_prices, watched)
 from marketlake.schemas import NEWS_COLUMNS, PRICE_COLUMNS, RAW_TABLES
 from marketlake.sources import feeds, news as news_src, prices as price_src
@@ -285,6 +285,118 @@ def ann_search(spark: SparkSession, data_dir: str) -> DataFrame:
                           articles(spark, data_dir), index)
 
 
+# Daily jobs (they write their tables under the checkpoint root) ------------
+
+def _stored(spark: SparkSession, name: str):
+    from marketlake.session import scratch_path
+    return scratch_path(spark, name)
+
+
+def price_history_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily price job: watched tickers' bars upserted into a fresh price table."""
+    from marketlake.plans import jobs
+    from marketlake.sinks.keyed import KeyedTable
+    from marketlake.streaming.incremental import STORED_PRICES
+    table = KeyedTable(_stored(spark, "prices"), ["ticker", "trade_date"], STORED_PRICES)
+    stored, _coverage = jobs.price_history_ingest(spark, raw(spark, data_dir, "watchlist"),
+                                                  raw(spark, data_dir, "price_responses"), table)
+    return stored
+
+
+def news_document_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily news job: first versions of watched tickers' articles in a fresh news table."""
+    from marketlake.plans import jobs
+    from marketlake.streaming.incremental import news_tables
+    news, quarantine = news_tables(_stored(spark, "news"))
+    stored, _stats = jobs.news_document_ingest(spark, raw(spark, data_dir, "watchlist"),
+                                               raw(spark, data_dir, "news_items"), news, quarantine)
+    return stored
+
+
+def article_chunk_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of fetched pages of unstored articles, cut into chunk rows to embed."""
+    from marketlake.plans import jobs
+    return jobs.article_chunks(articles(spark, data_dir), raw(spark, data_dir, "article_pages"),
+                               raw(spark, data_dir, "chunk_vectors"))
+
+
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Body text of every successfully fetched page; pages without text dropped."""
+    pages = raw(spark, data_dir, "article_pages").where(F.col("http_status") == 200)
+    return text_ops.extract_main_text(pages).select("url", "fetched_at", "text")
+
+
+def embed_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One vector per article from its embedding text."""
+    return embedding.embed_articles(news_ops.embedding_text(articles(spark, data_dir)), NOW)
+
+
+def embed_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One vector per chunk not stored yet."""
+    arts = articles(spark, data_dir).select(F.col("id").alias("article_id"), "ticker")
+    return embedding.embed_chunks(new_chunk_rows(spark, data_dir), arts, NOW)
+
+
+def embed_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Question vectors of every search request with a question."""
+    req = raw(spark, data_dir, "search_requests").where(F.col("query").isNotNull())
+    return embedding.embed_queries(req)
+
+
+def news_embedding_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily embedding job: news rows, article vectors and chunk vectors of watched tickers.
+
+    Returns the chunk vectors this run added; stored chunk ids are never re-embedded.
+    """
+    from marketlake.plans import jobs
+    from marketlake.schemas import ARTICLE_VECTORS, CHUNK_VECTORS
+    from marketlake.sinks.keyed import KeyedTable
+    from marketlake.streaming.incremental import news_tables
+    base = _stored(spark, "embedding-job")
+    news, _ = news_tables(base)
+    arts = KeyedTable(f"{base}/article_vectors", ["id"], ARTICLE_VECTORS)
+    chunks = KeyedTable(f"{base}/chunk_vectors", ["id"], CHUNK_VECTORS)
+    out = jobs.news_embedding_ingest(spark, raw(spark, data_dir, "watchlist"), raw(spark, data_dir, "news_items"),
+                                     raw(spark, data_dir, "article_pages"), news, arts, chunks, NOW,
+                                     stored_chunks=raw(spark, data_dir, "chunk_vectors"))
+    return out["chunk_vectors"]
+
+
+# Incremental runs over the landed files -----------------------------------
+
+def news_ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The news document job run as a stream over the landed news files."""
+    from marketlake.streaming import incremental as inc
+    base = _stored(spark, "news-stream")
+    return inc.news_ingest_incremental(spark, data_dir, raw(spark, data_dir, "watchlist"), base,
+                                       f"{base}/_checkpoint", pattern="news_items.parquet")
+
+
+def price_ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price job run as a stream over the landed price responses."""
+    from marketlake.streaming import incremental as inc
+    base = _stored(spark, "price-stream")
+    return inc.price_ingest_incremental(spark, data_dir, raw(spark, data_dir, "watchlist"), base,
+                                        f"{base}/_checkpoint", pattern="price_responses.parquet")
+
+
+def records_sync_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records sync run as a stream over the landed feed pages."""
+    from marketlake.streaming import incremental as inc
+    base = _stored(spark, "records-stream")
+    return inc.records_sync_incremental(spark, data_dir, base, f"{base}/_checkpoint", pattern="feed_pages.parquet")
+
+
+def watchlist_requests_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watchlist requests applied as a stream over the landed request files."""
+    from marketlake.streaming import incremental as inc
+    base = _stored(spark, "watch-stream")
+    table, _statuses = inc.watchlist_requests_incremental(
+        spark, data_dir, raw(spark, data_dir, "watchlist"), quotes(spark, data_dir), base,
+        f"{base}/_checkpoint", pattern="watch_requests.parquet")
+    return table
+
+
 # Audits ---------------------------------------------------------------------
 
 def chunk_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,11 +41,18 @@ def remove_path(spark: SparkSession, path: str) -> None:
 class KeyedTable:
     """A Parquet table with a primary key, merged bucket by bucket."""
 
-    def __init__(self, path: str, keys: Sequence[str], schema: T.StructType, buckets: int = 64) -> None:
+    def __init__(self, path: str, keys: Sequence[str], schema: T.StructType, buckets: int = 64,
+                 bucket_keys: Sequence[str] | None = None) -> None:
         self.path = path
         self.keys = list(keys)
         self.schema = schema
         self.buckets = buckets
+        # Columns that choose the bucket: the key, or a coarser grouping that
+        # keeps related rows (all requests of one watchlist entry) together.
+        self.bucket_keys = list(bucket_keys) if bucket_keys else list(keys)
+
+    def bucket(self):
+        return bucket_of(self.bucket_keys, self.buckets)
 
     @property
     def columns(self) -> list[str]:
@@ -69,17 +76,24 @@ class KeyedTable:
         ``merge_fn`` must return the complete new contents of the touched
         buckets (rows of other buckets are ignored).
         """
-        changes = changes.select(*self.columns).withColumn(BUCKET, bucket_of(self.keys, self.buckets))
+        changes = changes.select(*self.columns).withColumn(BUCKET, self.bucket())
+        full = T.StructType(self.schema.fields + [T.StructField(BUCKET, T.IntegerType())])
         stage_in = scratch_path(spark, "changes")
         changes.write.mode("overwrite").parquet(stage_in)
-        staged = spark.read.parquet(stage_in)
+        staged = spark.read.schema(full).parquet(stage_in)
+        if staged.isEmpty():
+            remove_path(spark, stage_in)
+            return
         touched = staged.select(BUCKET).distinct()
         current = self.read(spark, with_bucket=True).join(touched, BUCKET, "left_semi")
         merged = merge_fn(current.drop(BUCKET), staged.drop(BUCKET))
-        merged = merged.select(*self.columns).withColumn(BUCKET, bucket_of(self.keys, self.buckets))
+        # Rows of other buckets would be written into partitions they do not
+        # belong to; keep only the touched buckets.
+        merged = (merged.select(*self.columns).withColumn(BUCKET, self.bucket())
+                        .join(touched, BUCKET, "left_semi"))
         stage_out = scratch_path(spark, "merged")
         merged.write.mode("overwrite").partitionBy(BUCKET).parquet(stage_out)
-        result = spark.read.parquet(stage_out)
+        result = spark.read.schema(full).parquet(stage_out)
         (result.select(*self.columns, BUCKET).write.mode("overwrite")
                .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.path))
         remove_path(spark, stage_in)

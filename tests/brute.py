@@ -745,3 +745,24 @@ def watchlist_news_digest(d):
             out.append({"email": e, "rank": i + 1, "id": a["id"], "ticker": a["ticker"], "title": a["title"],
                         "published_utc": a["published_utc"], "sentiment": a["sentiment"]})
     return out
+
+
+def price_history_ingest(d):
+    w = set(watched(d))
+    return [p for p in prices_upsert(d) if p["ticker"] in w]
+
+
+def price_ingest_incremental(d):
+    return price_history_ingest(d)
+
+
+def news_ingest_incremental(d):
+    return news_document_ingest(d)
+
+
+def records_sync_incremental(d):
+    return records_sync(d)
+
+
+def watchlist_requests_incremental(d):
+    return watchlist_request_replay(d)
