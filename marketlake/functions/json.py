@@ -75,3 +75,19 @@ def jarray(v, path: str) -> Column:
 def json_text(v) -> Column:
     """A VARIANT back to compact JSON text."""
     return F.to_json(_col(v))
+
+
+def jtext(v, path: str) -> Column:
+    """A field expected to hold text, read once as a string (null when absent or null)."""
+    return F.try_variant_get(_col(v), path, "string")
+
+
+def rows_where(cond: Column, row: Column) -> Column:
+    """A generator emitting ``row``'s fields only where ``cond`` holds.
+
+    Use it as ``df.select(rows_where(...))`` in place of ``select`` + ``where``
+    when the condition reads a parsed document: a plain ``where`` would be
+    pushed below the projection that parses, and the parse would run again
+    inside the filter.  Inside one generator the parse runs once per row.
+    """
+    return F.inline(F.when(cond, F.array(row)))

@@ -14,8 +14,8 @@ def paged_records(pages: DataFrame) -> DataFrame:
     ``next_cursor`` is the page's link to the next page; null (absent, null or
     empty) ends the chain.
     """
-    v = parse_object("body")
-    df = pages.withColumn("_v", v).where(F.col("_v").isNotNull())
+    # A body that is not a JSON object parses to null and yields no items.
+    df = pages.withColumn("_v", parse_object("body"))
     cursor = jstring(F.col("_v"), "$.next_cursor")
     df = df.select("page_id", "sync_id", "path", "page_no", "fetched_at",
                    F.when(cursor != "", cursor).alias("next_cursor"),

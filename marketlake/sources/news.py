@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.json import jstring, parse_object
+from marketlake.functions.json import jstring, jtext, parse_object, rows_where
 from marketlake.functions.text import normalize_ticker, ustrip
 
 INSIGHTS_TYPE = "array<struct<ticker:string,sentiment:string,sentiment_reasoning:string>>"
@@ -23,14 +23,21 @@ def distinct_items(news_items: DataFrame) -> DataFrame:
 
 
 def _parsed(news_items: DataFrame) -> DataFrame:
-    return news_items.withColumn("_v", parse_object("item"))
+    """Landed rows with the item parsed once, its id and the normalized ticker."""
+    df = news_items.select("fetch_id", "position", "fetched_at", "ticker", "item",
+                           parse_object("item").alias("_v"))
+    return df.select("*", jstring(F.col("_v"), "$.id").alias("_id"),
+                     normalize_ticker("ticker").alias("_ticker"))
 
 
-def ticker_sentiment_of(v, ticker) -> tuple:
-    """Sentiment and reasoning of the first insight whose ticker equals ``ticker`` exactly."""
+def _has_id() -> "F.Column":
+    return F.col("_v").isNotNull() & F.col("_id").isNotNull() & (ustrip("_id") != "")
+
+
+def ticker_sentiment_of(v, ticker) -> "F.Column":
+    """The first insight whose ticker equals ``ticker`` exactly (a struct, or null)."""
     insights = F.try_variant_get(v, "$.insights", INSIGHTS_TYPE)
-    match = F.get(F.filter(insights, lambda i: i["ticker"] == ticker), 0)
-    return match["sentiment"], match["sentiment_reasoning"]
+    return F.get(F.filter(insights, lambda i: i["ticker"] == ticker), 0)
 
 
 def parse_instant(c):
@@ -45,44 +52,43 @@ def news_flatten(news_items: DataFrame, dedup: bool = True) -> DataFrame:
     one row per article id anyway.
     """
     src = distinct_items(news_items) if dedup else news_items
-    df = _parsed(src).withColumn("_id", jstring(F.col("_v"), "$.id"))
-    df = df.where(F.col("_v").isNotNull() & F.col("_id").isNotNull() & (ustrip("_id") != ""))
-    ticker = normalize_ticker("ticker")
+    df = _parsed(src)
     v = F.col("_v")
-    sentiment, reasoning = ticker_sentiment_of(v, ticker)
+    df = df.select("*", ticker_sentiment_of(v, F.col("_ticker")).alias("_insight"))
     keywords = F.try_variant_get(v, "$.keywords", "array<string>")
-    return df.select(
-        "fetch_id", "position", "fetched_at",
+    row = F.struct(
+        F.col("fetch_id"), F.col("position"), F.col("fetched_at"),
         F.col("_id").alias("id"),
-        ticker.alias("ticker"),
-        F.coalesce(jstring(v, "$.title"), F.lit("")).alias("title"),
-        jstring(v, "$.description").alias("description"),
-        jstring(v, "$.author").alias("author"),
-        jstring(v, "$.article_url").alias("article_url"),
-        jstring(v, "$.publisher.name").alias("publisher_name"),
+        F.col("_ticker").alias("ticker"),
+        F.coalesce(jtext(v, "$.title"), F.lit("")).alias("title"),
+        jtext(v, "$.description").alias("description"),
+        jtext(v, "$.author").alias("author"),
+        jtext(v, "$.article_url").alias("article_url"),
+        jtext(v, "$.publisher.name").alias("publisher_name"),
         F.coalesce(keywords, F.array().cast("array<string>")).alias("keywords"),
-        sentiment.alias("sentiment"),
-        reasoning.alias("sentiment_reasoning"),
-        parse_instant(jstring(v, "$.published_utc")).alias("published_utc"),
+        F.col("_insight.sentiment").alias("sentiment"),
+        F.col("_insight.sentiment_reasoning").alias("sentiment_reasoning"),
+        parse_instant(jtext(v, "$.published_utc")).alias("published_utc"),
         F.col("item").alias("payload"),
     )
+    return df.select(rows_where(_has_id(), row))
 
 
 def news_quarantine(news_items: DataFrame, dedup: bool = True) -> DataFrame:
     """Landed items that cannot become articles: ``bad_json`` or ``missing_id``."""
     src = distinct_items(news_items) if dedup else news_items
     df = _parsed(src)
-    item_id = jstring(F.col("_v"), "$.id")
     reason = (F.when(F.col("_v").isNull(), F.lit("bad_json"))
-              .when(item_id.isNull() | (ustrip(item_id) == ""), F.lit("missing_id")))
-    return (df.select("fetch_id", "position", "ticker", "fetched_at", reason.alias("reason"))
-              .where(F.col("reason").isNotNull()))
+              .when(F.col("_id").isNull() | (ustrip("_id") == ""), F.lit("missing_id")))
+    df = df.select("fetch_id", "position", "ticker", "fetched_at", reason.alias("reason"))
+    return df.where(F.col("reason").isNotNull())
 
 
 def ticker_sentiment(news_items: DataFrame) -> DataFrame:
     """Per landed article row, the feed's sentiment for the requested ticker."""
-    df = _parsed(distinct_items(news_items)).where(F.col("_v").isNotNull())
-    ticker = normalize_ticker("ticker")
-    sentiment, reasoning = ticker_sentiment_of(F.col("_v"), ticker)
-    return df.select("fetch_id", "position", ticker.alias("ticker"),
-                     sentiment.alias("sentiment"), reasoning.alias("sentiment_reasoning"))
+    df = _parsed(distinct_items(news_items))
+    df = df.select("*", ticker_sentiment_of(F.col("_v"), F.col("_ticker")).alias("_insight"))
+    row = F.struct(F.col("fetch_id"), F.col("position"), F.col("_ticker").alias("ticker"),
+                   F.col("_insight.sentiment").alias("sentiment"),
+                   F.col("_insight.sentiment_reasoning").alias("sentiment_reasoning"))
+    return df.select(rows_where(F.col("_v").isNotNull(), row))

@@ -37,10 +37,9 @@ def daily_bars_parse(responses: DataFrame, dedup: bool = True) -> DataFrame:
     src = _successful(responses, "range")
     if dedup:
         src = src.dropDuplicates(["response_id"])
-    df = (src.withColumn("_v", parse_object("body"))
-             .where(F.col("_v").isNotNull())
-             .select("response_id", "attempt", "fetched_at", "ticker",
-                     F.explode(jarray(F.col("_v"), "$.results")).alias("_e")))
+    # A body that is not a JSON object parses to null, whose results explode to nothing.
+    df = src.select("response_id", "attempt", "fetched_at", "ticker",
+                    F.explode(jarray(parse_object("body"), "$.results")).alias("_e"))
     t_type = jtype(F.col("_e"), "$.t")
     df = df.where(t_type.isin(*NUMERIC))
     t_ms = F.try_variant_get(F.col("_e"), "$.t", "bigint")
@@ -53,10 +52,12 @@ def daily_bars_parse(responses: DataFrame, dedup: bool = True) -> DataFrame:
 
 def previous_close_parse(responses: DataFrame) -> DataFrame:
     """Each previous-session response as a latest quote, or an error row."""
-    src = _successful(responses, "prev").dropDuplicates(["response_id"])
-    v = parse_object("body")
+    src = (_successful(responses, "prev").dropDuplicates(["response_id"])
+           .withColumn("_v", parse_object("body")))
+    v = F.col("_v")
     results = F.when(jtype(v, "$.results") == "ARRAY", jfield(v, "$.results"))
-    first = F.try_variant_get(results, "$[0]", "variant")
+    src = src.withColumn("_first", F.try_variant_get(results, "$[0]", "variant"))
+    first = F.col("_first")
     ok = first.isNotNull()
     cols = [F.col("response_id"), normalize_ticker("ticker").alias("ticker"),
             F.when(ok, F.lit("ok")).otherwise(F.lit("error")).alias("status"),
@@ -66,16 +67,15 @@ def previous_close_parse(responses: DataFrame) -> DataFrame:
     return src.select(*cols)
 
 
-def extract_price(body) -> "F.Column":
+def extract_price(v) -> "F.Column":
     """The trade price in a previous-session body by the ordered key rules.
 
-    Null when the body is not a JSON object, when ``status`` holds something
+    ``v`` is the body parsed with ``parse_object``.  Null when the body is not a JSON object, when ``status`` holds something
     other than null or ``OK``, or when ``resultsCount`` is 0.  Otherwise the
     value of ``results`` (or the whole body when absent) is used; an array
     gives its first element; from an object the first present key of
     ``c, p, price, last_price, vw`` is read, even when its value is null.
     """
-    v = parse_object(body)
     status_ok = (~jpresent(v, "$.status")) | jnull(v, "$.status") | (
         (jtype(v, "$.status") == "STRING") & (jstring(v, "$.status") == "OK"))
     count_zero = F.coalesce(
@@ -92,5 +92,6 @@ def extract_price(body) -> "F.Column":
 def latest_price_extract(responses: DataFrame) -> DataFrame:
     """The trade price of every successful previous-session response."""
     src = _successful(responses, "prev").dropDuplicates(["response_id"])
+    src = src.withColumn("_v", parse_object("body"))
     return src.select("response_id", normalize_ticker("ticker").alias("ticker"), "fetched_at",
-                      extract_price(F.col("body")).alias("price"))
+                      extract_price(F.col("_v")).alias("price"))
