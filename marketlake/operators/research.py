@@ -68,3 +68,27 @@ def reports_rows(log: DataFrame) -> DataFrame:
     """Accepted reports in the stored reports shape."""
     return (log.where((F.col("kind") == REPORT) & F.col("id").isNotNull())
                .select("id", "email", "symbol", "title", F.col("body").alias("analysis"), "created_at"))
+
+
+def append_research(spark, requests: DataFrame, notes_path: str, reports_path: str) -> DataFrame:
+    """Validate requests, append accepted notes and reports above the stored maximum ids.
+
+    Returns the log of every request (accepted with its id, rejected with its reason).
+    """
+    from marketlake.schemas import NOTES, REPORTS
+    from marketlake.sinks.tables import write_table
+    from marketlake.sources.tables import read_parquet
+
+    def max_id(path, schema) -> int:
+        stored = read_parquet(spark, path, schema, missing_ok=True)
+        value = stored.agg(F.max("id").alias("m")).first()["m"]
+        return int(value or 0)
+
+    log = research_log_append(requests, max_id(notes_path, NOTES), max_id(reports_path, REPORTS))
+    from marketlake.session import scratch_path
+    staged = scratch_path(spark, "research-log")
+    log.write.mode("overwrite").parquet(staged)
+    log = spark.read.parquet(staged)
+    write_table(notes_rows(log), notes_path)
+    write_table(reports_rows(log), reports_path)
+    return log

@@ -157,3 +157,41 @@ def watchlist_request_replay(watchlist: DataFrame, watch_requests: DataFrame,
                  F.when(sets, order)).alias("_value"))
     return (final.where(F.col("_last_kind") != "remove")
                  .select("symbol", "email", "_value.latest_price", "_value.updated_at"))
+
+
+def watchlist_upsert(current: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add symbols or refresh their price and time; within the batch the latest change wins."""
+    from marketlake.operators.changes import pick_per_key
+    cols = ["symbol", "email", "latest_price", "updated_at"]
+    latest = pick_per_key(changes.select(*cols), ["symbol", "email"], ["updated_at"], latest=True)
+    return current.select(*cols).join(latest.select("symbol", "email"), ["symbol", "email"],
+                                      "left_anti").unionByName(latest)
+
+
+def watchlist_add(current: DataFrame, adds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add keys only when absent: statuses (``success`` / ``exists``) and the new table.
+
+    ``adds`` has ``request_id, symbol, email, requested_at``; the first request
+    for a new key succeeds and later ones see it as existing.
+    """
+    w = Window.partitionBy("symbol", "email").orderBy("requested_at", "request_id")
+    ranked = adds.withColumn("_n", F.row_number().over(w))
+    known = current.select("symbol", "email").withColumn("_known", F.lit(True))
+    status = (ranked.join(known, ["symbol", "email"], "left")
+              .select("request_id", "symbol", "email",
+                      F.when(F.col("_known") | (F.col("_n") > 1), F.lit("exists"))
+                       .otherwise(F.lit("success")).alias("status")))
+    new = (ranked.where(F.col("_n") == 1).join(known, ["symbol", "email"], "left_anti")
+                 .select("symbol", "email", F.lit(None).cast("decimal(18,6)").alias("latest_price"),
+                         F.col("requested_at").alias("updated_at")))
+    return status, current.select("symbol", "email", "latest_price", "updated_at").unionByName(new)
+
+
+def watchlist_remove(current: DataFrame, removes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Delete keys: statuses (``success`` / ``not_found``) and the new table."""
+    known = current.select("symbol", "email").withColumn("_known", F.lit(True))
+    status = (removes.join(known, ["symbol", "email"], "left")
+              .select("request_id", "symbol", "email",
+                      F.when(F.col("_known"), F.lit("success")).otherwise(F.lit("not_found")).alias("status")))
+    table = current.join(removes.select("symbol", "email"), ["symbol", "email"], "left_anti")
+    return status, table
