@@ -265,7 +265,7 @@ def ann_search(spark: SparkSession, requests: DataFrame, chunks: DataFrame, arts
     usable = (F.size("qvec") == index.dim) & (vector_norm("qvec") > 0)
     approx = ann_top_k(spark, questions, index, nprobe)
     odd = questions.where(~usable)
-    exact = search.exact_top_k(odd, search.search_candidates(chunks, arts))
+    exact = search.exact_top_k(odd, search.search_candidates(chunks))
     return search.attach_metadata(approx.unionByName(exact), chunks, arts)
 
 

@@ -70,14 +70,17 @@ def search_questions(requests: DataFrame, use_ticker: bool, use_dates: bool) ->
                       ticker.alias("f_ticker"), after.alias("f_after"), before.alias("f_before"))
 
 
-def search_candidates(chunks: DataFrame, arts: DataFrame) -> DataFrame:
-    """Chunk vectors with their article's ticker and publication time for filtering."""
+def search_candidates(chunks: DataFrame, arts: DataFrame | None = None) -> DataFrame:
+    """Chunk vectors, with their article's ticker and publication time when filters need them."""
+    base = chunks.select(F.col("id").alias("chunk_id"), "article_id", F.col("embedding").alias("cvec"))
+    if arts is None:
+        return base.select("chunk_id", "cvec", F.lit(None).cast("string").alias("a_ticker"),
+                           F.lit(None).cast("timestamp").alias("a_published"), F.lit(False).alias("a_exists"))
     meta = arts.select(F.col("id").alias("article_id"), F.col("ticker").alias("a_ticker"),
                        F.col("published_utc").alias("a_published"), F.lit(True).alias("a_exists"))
-    return (chunks.select(F.col("id").alias("chunk_id"), "article_id", F.col("embedding").alias("cvec"))
-                  .join(meta, "article_id", "left")
-                  .select("chunk_id", "cvec", "a_ticker", "a_published",
-                          F.coalesce("a_exists", F.lit(False)).alias("a_exists")))
+    return (base.join(meta, "article_id", "left")
+                .select("chunk_id", "cvec", "a_ticker", "a_published",
+                        F.coalesce("a_exists", F.lit(False)).alias("a_exists")))
 
 
 def _micros(s: pd.Series) -> np.ndarray:
@@ -209,10 +212,18 @@ def exact_top_k(questions: DataFrame, candidates: DataFrame, n_chunks: int | Non
 
 
 def attach_metadata(ranked: DataFrame, chunks: DataFrame, arts: DataFrame) -> DataFrame:
-    """Chunk text and article metadata for the ranked rows (orphans keep nulls)."""
+    """Chunk text and article metadata for the ranked rows (orphans keep nulls).
+
+    The ranked rows are few (k per question), so both joins are arranged for
+    the small side to be broadcast at run time: an inner join to the chunks
+    (every ranked id is a chunk), and a semi join that cuts the articles down
+    to the ones needed before the outer join that keeps orphans.
+    """
     c = chunks.select(F.col("id").alias("chunk_id"), "article_id", "chunk_text")
+    with_text = ranked.join(c, "chunk_id", "inner")
     a = arts.select(F.col("id").alias("article_id"), "ticker", "title", "article_url", "published_utc")
-    return (ranked.join(c, "chunk_id", "left").join(a, "article_id", "left").select(*RESULT_COLUMNS))
+    needed = a.join(with_text.select("article_id").distinct(), "article_id", "left_semi")
+    return with_text.join(needed, "article_id", "left").select(*RESULT_COLUMNS)
 
 
 def semantic_search(requests: DataFrame, chunks: DataFrame, arts: DataFrame,
@@ -220,7 +231,9 @@ def semantic_search(requests: DataFrame, chunks: DataFrame, arts: DataFrame,
                     slots: int | None = None, blocks: int | None = None) -> DataFrame:
     """The k nearest chunks of every answerable request, with article metadata."""
     questions = search_questions(requests, use_ticker, use_dates)
-    ranked = exact_top_k(questions, search_candidates(chunks, arts), slots=slots, blocks=blocks)
+    candidates = search_candidates(chunks, arts if (use_ticker or use_dates) else None)
+    n_chunks = None if slots is not None else chunks.count()
+    ranked = exact_top_k(questions, candidates, n_chunks=n_chunks, slots=slots, blocks=blocks)
     return attach_metadata(ranked, chunks, arts)
 
 

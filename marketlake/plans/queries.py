@@ -399,6 +399,11 @@ def watchlist_requests_incremental(spark: SparkSession, data_dir: str) -> DataFr
 
 # Audits ---------------------------------------------------------------------
 
+def embedding_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article vectors per ticker and the latest embedding time."""
+    return audit.embedding_stats(embed_articles(spark, data_dir))
+
+
 def chunk_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored chunk vectors per ticker and the latest embedding time."""
     return audit.chunk_stats(raw(spark, data_dir, "chunk_vectors"))
