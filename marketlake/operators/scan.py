@@ -1,0 +1,110 @@
+"""Ordered scans within keys that stay parallel when one key holds most rows.
+
+A window ``partitionBy(key)`` sends every row of a key to one task.  Here
+rows are instead range-partitioned on ``(key, order)`` - Spark's range
+partitioner splits even a single hot key across many tasks - and pinned with
+a reliable checkpoint.  Each task summarizes how its last key ends; the
+driver chains those summaries (one small row per partition) into the state
+each partition starts from; a second pass over the same partitions finishes
+the scan with vectorized pandas group operations.
+
+The scan yields, for every row, its 1-based position within the key
+(``_row``) and the last non-null ``value`` strictly before it (``_prev``).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from marketlake.session import checkpoint_root, ship_package
+
+KEY = "_scan_key"
+PID = "_scan_pid"
+
+
+def _fold(state: tuple | None, pdf: pd.DataFrame, value: str) -> tuple:
+    """State after ``pdf``: (last key, rows of it so far, its last non-null value)."""
+    keys = pdf[KEY].to_numpy()
+    last = keys[-1]
+    tail = pdf[keys == last]
+    vals = tail[value].dropna()
+    v = vals.iloc[-1] if len(vals) else None
+    if state is not None and state[0] == last and (keys == last).all():
+        return (last, state[1] + len(tail), v if v is not None else state[2])
+    return (last, len(tail), v)
+
+
+def _apply(pdf: pd.DataFrame, state: tuple | None, value: str) -> pd.DataFrame:
+    key = pdf[KEY]
+    row = key.groupby(key, sort=False).cumcount() + 1
+    prev = pdf[value].groupby(key, sort=False).shift(1)
+    prev = prev.groupby(key, sort=False).ffill()
+    if state is not None:
+        first = key == state[0]
+        row = row.where(~first, row + state[1])
+        if state[2] is not None:
+            prev = prev.where(~(first & prev.isna()), state[2])
+    out = pdf.copy()
+    out["_row"] = row.astype("int64")
+    out["_prev"] = prev.astype(object).where(prev.notna(), None)
+    return out
+
+
+def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+                 partitions: int | None = None) -> DataFrame:
+    """Add ``_row`` and ``_prev`` (see the module docstring); rows with null keys are kept as their own key."""
+    spark = df.sparkSession
+    ship_package(spark)
+    checkpoint_root(spark)
+    n = partitions or max(spark.sparkContext.defaultParallelism,
+                          int(spark.conf.get("spark.sql.shuffle.partitions")))
+    keyed = df.withColumn(KEY, F.to_json(F.struct(*[F.col(k) for k in keys])))
+    pinned = (keyed.repartitionByRange(n, KEY, *order).sortWithinPartitions(KEY, *order)
+                   .withColumn(PID, F.spark_partition_id()).checkpoint())
+    vtype = df.schema[value].dataType.simpleString()
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        state, first, pid = None, None, None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            if first is None:
+                first, pid = pdf[KEY].iloc[0], int(pdf[PID].iloc[0])
+            state = _fold(state, pdf, value)
+        if state is not None:
+            yield pd.DataFrame({"pid": [pid], "first_key": [first], "last_key": [state[0]],
+                                "n_last": [state[1]], "v_last": pd.Series([state[2]], dtype=object)})
+
+    schema = f"pid int, first_key string, last_key string, n_last bigint, v_last {vtype}"
+    summary = pinned.select(KEY, PID, value).mapInPandas(summarize, schema).orderBy("pid").collect()
+    carries, state = {}, None
+    for s in summary:
+        if state is not None and state[0] == s["first_key"]:
+            carries[s["pid"]] = state
+        single = s["first_key"] == s["last_key"]
+        if single and state is not None and state[0] == s["last_key"]:
+            state = (state[0], state[1] + s["n_last"], s["v_last"] if s["v_last"] is not None else state[2])
+        else:
+            state = (s["last_key"], s["n_last"], s["v_last"])
+    bc = spark.sparkContext.broadcast(carries)
+    out_schema = T.StructType(pinned.schema.fields + [T.StructField("_row", T.LongType()),
+                                                      T.StructField("_prev", df.schema[value].dataType)])
+
+    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        state = None
+        started = False
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            if not started:
+                state = bc.value.get(int(pdf[PID].iloc[0]))
+                started = True
+            yield _apply(pdf, state, value)
+            state = _fold(state, pdf, value)
+
+    return pinned.mapInPandas(finish, out_schema).drop(KEY, PID)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.text import TICKER_PATTERN, is_valid_ticker, normalize_ticker, ustrip
+from marketlake.operators.scan import ordered_scan
 
 
 def watched_tickers(watchlist: DataFrame) -> DataFrame:
@@ -17,9 +18,10 @@ def watched_tickers(watchlist: DataFrame) -> DataFrame:
 def user_watchlist(watchlist: DataFrame) -> DataFrame:
     """Every stored row with its symbol's rank within the user and the user's symbol count."""
     counts = watchlist.groupBy("email").agg(F.count(F.lit(1)).alias("symbol_count"))
-    w = Window.partitionBy("email").orderBy("symbol")
-    ranked = watchlist.select("email", "symbol", "latest_price", "updated_at",
-                              F.row_number().over(w).alias("position"))
+    ranked = (ordered_scan(watchlist.select("email", "symbol", "latest_price", "updated_at"),
+                           ["email"], ["symbol"], "symbol")
+              .select("email", "symbol", "latest_price", "updated_at",
+                      F.col("_row").cast("int").alias("position")))
     return ranked.join(counts, "email").select("email", "symbol", "latest_price", "updated_at",
                                                 "position", "symbol_count")
 
@@ -116,10 +118,10 @@ def _events(watchlist: DataFrame, watch_requests: DataFrame, quotes: DataFrame)
         F.col("latest_price").alias("price"), F.lit(0).alias("_seq"))
     events = start.unionByName(req)
     keyed = events.where(F.col("symbol").isNotNull() & F.col("email").isNotNull())
-    w = (Window.partitionBy("symbol", "email").orderBy("_seq", "requested_at", "request_id")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    before = F.last("kind", ignorenulls=True).over(w)
-    keyed = keyed.withColumn("_before", before)
+    # The kind of the last effective event before each one, per entry, by an
+    # ordered scan that splits a hot entry across tasks.
+    keyed = (ordered_scan(keyed, ["symbol", "email"], ["_seq", "requested_at", "request_id"], "kind")
+             .withColumnRenamed("_prev", "_before").drop("_row"))
     present = F.coalesce(F.col("_before") != "remove", F.lit(False))
     keyed = keyed.withColumn("_present_before", present)
     unkeyed = events.where(F.col("symbol").isNull() | F.col("email").isNull()).withColumns(

@@ -332,3 +332,18 @@ def test_fetch_requests_keeps_going_after_failures(spark):
                                                       clock_factory=_FakeClock).collect()}
     assert got[1]["http_status"] == 200 and got[3]["http_status"] == 200
     assert got[2]["http_status"] is None and got[2]["attempts"] == 3 and "no route" in got[2]["error"]
+
+
+def test_ordered_scan_splits_a_hot_key(spark):
+    from marketlake.operators.scan import ordered_scan
+    rows = [("hot", i, "v" if i % 7 == 0 else None) for i in range(3000)] + [("cold", 1, None), ("cold", 2, "x"),
+                                                                              ("cold", 3, None)]
+    df = spark.createDataFrame(rows, "k string, o int, v string")
+    out = ordered_scan(df, ["k"], ["o"], "v", partitions=6)
+    got = {(r["k"], r["o"]): (r["_row"], r["_prev"]) for r in out.collect()}
+    assert got[("cold", 3)] == (3, "x") and got[("cold", 1)] == (1, None)
+    for i in range(3000):
+        prev = "v" if i > 0 else None
+        assert got[("hot", i)] == (i + 1, prev)
+    hot_tasks = out.where("k = 'hot'").select(F.spark_partition_id()).distinct().count()
+    assert hot_tasks > 1
