@@ -84,6 +84,13 @@ class KeyedTable:
         if staged.isEmpty():
             remove_path(spark, stage_in)
             return
+        if not self.exists(spark):
+            # A new table: nothing is read back, so the result goes straight to its path.
+            merged = merge_fn(spark.createDataFrame([], self.schema), staged.drop(BUCKET))
+            (merged.select(*self.columns).withColumn(BUCKET, self.bucket())
+                   .write.mode("overwrite").partitionBy(BUCKET).parquet(self.path))
+            remove_path(spark, stage_in)
+            return
         touched = staged.select(BUCKET).distinct()
         current = self.read(spark, with_bucket=True).join(touched, BUCKET, "left_semi")
         merged = merge_fn(current.drop(BUCKET), staged.drop(BUCKET))
