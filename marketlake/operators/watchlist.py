@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.text import TICKER_PATTERN, is_valid_ticker, normalize_ticker, ustrip
+from marketlake.functions.text import is_valid_ticker, normalize_ticker, ustrip
 from marketlake.operators.scan import ordered_scan
 
 
@@ -41,9 +41,6 @@ def normalized_watchlist(watchlist: DataFrame) -> DataFrame:
     return pick_per_key(df, ["symbol", "email"], ["updated_at"], latest=True)
 
 
-__all__ = ["watched_tickers", "user_watchlist", "ticker_normalize", "normalized_watchlist",
-           "TICKER_PATTERN", "ustrip"]
-
 
 WEB, TOOL = "web", "tool"
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.text import is_valid_ticker, normalize_ticker
 from marketlake.operators import audit, embedding, news as news_ops, prices as price_ops
 from marketlake.operators import research, search, text as text_ops, watchlist as watch_ops
-from marketlake.plans.common import (AS_OF, NOW, articles, flat_news, quotes, raw,
+from marketlake.plans.common import (AS_OF, NOW, articles, quotes, raw,
                                      requested_tickers, stored_prices, watched)
 from marketlake.schemas import NEWS_COLUMNS, PRICE_COLUMNS, RAW_TABLES
 from marketlake.sources import feeds, news as news_src, prices as price_src

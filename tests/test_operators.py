@@ -46,6 +46,7 @@ def test_bar_without_vwap_is_null_and_utc_dated(spark):
     assert bar["vwap"] is None and bar["open_price"] == 1.0 and bar["ticker"] == "AAPL"
 
 
+# Made-up response bodies, some deliberately malformed.
 @pytest.mark.parametrize("body,price", [
     ('{"status":"OK","resultsCount":1,"results":[{"c":148.845}]}', 148.845),
     ('{"results":{"p":2}}', 2.0),
