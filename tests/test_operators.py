@@ -348,3 +348,21 @@ def test_ordered_scan_splits_a_hot_key(spark):
         assert got[("hot", i)] == (i + 1, prev)
     hot_tasks = out.where("k = 'hot'").select(F.spark_partition_id()).distinct().count()
     assert hot_tasks > 1
+
+
+def test_chunks_cover_every_non_blank_character(spark):
+    from hypothesis import given, settings, strategies as st
+    import brute
+
+    alphabet = st.sampled_from(list("ab \t\n") + ["é", "😀", "　", " "])
+    texts = st.lists(st.text(alphabet=alphabet, min_size=0, max_size=2200), min_size=1, max_size=8)
+
+    @settings(max_examples=8, deadline=None)
+    @given(texts)
+    def check(values):
+        df = spark.createDataFrame([(str(i), t) for i, t in enumerate(values)], "article_id string, text string")
+        got = {(r["article_id"], r["chunk_index"]): r["chunk_text"] for r in text_ops.chunk_text(df).collect()}
+        want = {(str(i), j): c for i, t in enumerate(values) for j, c in brute.chunk_windows(t)}
+        assert got == want
+
+    check()
