@@ -114,3 +114,24 @@ def test_price_job_rerun_changes_nothing(spark, root):
     second, coverage = jobs.price_history_ingest(spark, wl, resp, table)
     assert not compare.diff(compare.as_dicts(second), first, ["ticker", "trade_date"])
     assert sum(r["price_records"] for r in compare.as_dicts(coverage)) == len(first)
+
+
+def test_embedding_job_rerun_adds_nothing(spark, root):
+    import datetime as dt
+    from marketlake.plans import jobs
+    from marketlake.schemas import ARTICLE_VECTORS, CHUNK_VECTORS
+    from marketlake.sinks.keyed import KeyedTable
+    d = os.path.join(root, "sf0.001")
+    base = tempfile.mkdtemp(prefix="run-")
+    news, _ = inc.news_tables(base + "/news")
+    arts = KeyedTable(base + "/article_vectors", ["id"], ARTICLE_VECTORS)
+    chunks = KeyedTable(base + "/chunk_vectors", ["id"], CHUNK_VECTORS)
+    args = (spark, q.raw(spark, d, "watchlist"), q.raw(spark, d, "news_items"), q.raw(spark, d, "article_pages"),
+            news, arts, chunks)
+    first = jobs.news_embedding_ingest(*args, dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc))
+    counts = {k: v.count() for k, v in first.items()}
+    second = jobs.news_embedding_ingest(*args, dt.datetime(2025, 1, 2, tzinfo=dt.timezone.utc))
+    assert {k: v.count() for k, v in second.items()} == counts
+    assert counts["article_vectors"] == counts["news"] > 0
+    stamps = {r["embedded_at"].date() for r in second["chunk_vectors"].select("embedded_at").collect()}
+    assert stamps <= {dt.date(2025, 1, 1)}
