@@ -40,6 +40,11 @@ def latest_price_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_src.latest_price_extract(raw(spark, data_dir, "price_responses"))
 
 
+def price_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attempts, first success, final status and total backoff of every landed price request."""
+    return price_src.request_outcomes(raw(spark, data_dir, "price_responses"))
+
+
 def latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's most recent stored bar."""
     return price_ops.latest_quote(stored_prices(spark, data_dir))

@@ -95,3 +95,27 @@ def latest_price_extract(responses: DataFrame) -> DataFrame:
     src = src.withColumn("_v", parse_object("body"))
     return src.select("response_id", normalize_ticker("ticker").alias("ticker"), "fetched_at",
                       extract_price(F.col("_v")).alias("price"))
+
+
+def request_outcomes(responses: DataFrame, backoff_seconds: int = 10) -> DataFrame:
+    """How each landed price request went across its attempts.
+
+    A request is one (ticker, kind, from_date, to_date); its attempts are the
+    landed responses.  An attempt succeeds with status 200 and a body.  The
+    retry policy waits ``attempt * backoff_seconds`` after each failed attempt
+    that is followed by another, so ``backoff_seconds`` totals the waits up to
+    the first success (or over all attempts when none succeeded).
+    """
+    src = responses.dropDuplicates(["response_id"]).withColumn("ticker", normalize_ticker("ticker"))
+    ok = (F.col("http_status") == 200) & F.col("body").isNotNull()
+    per = src.groupBy("ticker", "kind", "from_date", "to_date").agg(
+        F.count_distinct("attempt").alias("attempts"),
+        F.min(F.when(ok, F.col("attempt"))).alias("first_success_attempt"),
+        F.max("attempt").alias("_last_attempt"),
+        F.max_by("http_status", F.struct("attempt", "fetched_at", "response_id")).alias("final_status"))
+    waited_until = F.coalesce(F.col("first_success_attempt"), F.col("_last_attempt"))
+    # Waits follow attempts 1 .. waited_until - 1: backoff * (n - 1) * n / 2.
+    waits = (waited_until - 1) * waited_until / 2 * backoff_seconds
+    return per.select("ticker", "kind", "from_date", "to_date", "attempts", "first_success_attempt",
+                      "final_status", F.col("first_success_attempt").isNotNull().alias("succeeded"),
+                      waits.cast("bigint").alias("backoff_seconds"))

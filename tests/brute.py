@@ -766,3 +766,21 @@ def records_sync_incremental(d):
 
 def watchlist_requests_incremental(d):
     return watchlist_request_replay(d)
+
+
+def price_request_outcomes(d):
+    groups = {}
+    for r in distinct_by(rows(d, "price_responses"), "response_id"):
+        k = (norm(r["ticker"]), r["kind"], r["from_date"], r["to_date"])
+        groups.setdefault(k, []).append(r)
+    out = []
+    for (tk, kind, f, t), rs in groups.items():
+        ok = [r["attempt"] for r in rs if r["http_status"] == 200 and r["body"] is not None]
+        first = min(ok) if ok else None
+        last = max(rs, key=lambda r: (r["attempt"], r["fetched_at"], r["response_id"]))
+        until = first if first is not None else max(r["attempt"] for r in rs)
+        out.append({"ticker": tk, "kind": kind, "from_date": f, "to_date": t,
+                    "attempts": len({r["attempt"] for r in rs}), "first_success_attempt": first,
+                    "final_status": last["http_status"], "succeeded": first is not None,
+                    "backoff_seconds": sum(a * 10 for a in range(1, until))})
+    return out

@@ -27,6 +27,7 @@ KEYS = {
     "semantic_search_dated": ["query_id", "rank"], "research_search_batch": ["query_id", "rank"],
     "chunk_stats": ["ticker"], "table_counts": ["table_name"], "vector_completeness": ["table_name"],
     "table_preview": ["id"],
+    "price_request_outcomes": ["ticker", "kind", "from_date", "to_date"],
 }
 
 FOLDERS = ["sf0.001", "odd"]
