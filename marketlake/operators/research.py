@@ -38,9 +38,9 @@ def research_log_append(requests: DataFrame, max_note_id: int = 0, max_report_id
         "request_id", "kind", "submitted_at",
         blank_to_null(ustrip("title")).alias("title"),
         blank_to_null(ustrip("body")).alias("body"),
-        blank_to_null(ustrip("email")).alias("email"),
+        ustrip("email").alias("email"),
         normalize_ticker("symbol").alias("symbol"))
-    reason = required_reason(F.col("title"), F.col("body"), F.col("email"), F.col("kind"))
+    reason = required_reason(F.col("title"), F.col("body"), blank_to_null(F.col("email")), F.col("kind"))
     df = df.withColumn("reason", reason)
     accepted = (df.where(F.col("reason").isNull())
                   .repartitionByRange("kind", "submitted_at", "request_id")

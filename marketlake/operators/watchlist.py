@@ -48,12 +48,17 @@ STATUS_COLUMNS = ["request_id", "symbol", "email", "action", "channel", "status"
 
 
 def _requests(watch_requests: DataFrame) -> DataFrame:
-    """Requests once each, symbol normalized and email stripped (blank as null)."""
+    """Requests once each, symbol normalized and email stripped.
+
+    ``email`` is null when blank (the request then changes nothing);
+    ``email_text`` is the stripped text as answered back.
+    """
     from marketlake.functions.text import blank_to_null
     return (watch_requests.dropDuplicates(["request_id"])
             .select("request_id", "requested_at", "action", "channel",
                     normalize_ticker("symbol").alias("symbol"),
-                    blank_to_null(ustrip("email")).alias("email")))
+                    blank_to_null(ustrip("email")).alias("email"),
+                    ustrip("email").alias("email_text")))
 
 
 def price_as_of(requests: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -104,14 +109,15 @@ def _events(watchlist: DataFrame, watch_requests: DataFrame, quotes: DataFrame)
              .when(F.col("action") == "add", F.lit("tool"))
              .when(F.col("action") == "remove", F.lit("remove")))
     req = (req.withColumn("_pre_status", status).withColumn("kind", kind)
-              .select("request_id", "requested_at", "action", "channel", "symbol", "email",
+              .select("request_id", "requested_at", "action", "channel", "symbol", "email", "email_text",
                       "_pre_status", "kind",
                       F.col("quote_price").cast("decimal(18,6)").alias("price"),
                       F.lit(1).alias("_seq")))
     start = normalized_watchlist(watchlist).select(
         F.lit(None).cast("bigint").alias("request_id"), F.col("updated_at").alias("requested_at"),
         F.lit(None).cast("string").alias("action"), F.lit(None).cast("string").alias("channel"),
-        "symbol", "email", F.lit(None).cast("string").alias("_pre_status"), F.lit("init").alias("kind"),
+        "symbol", "email", F.col("email").alias("email_text"), F.lit(None).cast("string").alias("_pre_status"),
+        F.lit("init").alias("kind"),
         F.col("latest_price").alias("price"), F.lit(0).alias("_seq"))
     events = start.unionByName(req)
     keyed = events.where(F.col("symbol").isNotNull() & F.col("email").isNotNull())
@@ -136,7 +142,8 @@ def watchlist_request_status(watchlist: DataFrame, watch_requests: DataFrame,
                      F.when(F.col("_present_before"), F.lit("exists")).otherwise(F.lit("success")))
                .when(F.col("kind") == "remove",
                      F.when(F.col("_present_before"), F.lit("success")).otherwise(F.lit("not_found"))))
-    return ev.select("request_id", "symbol", "email", "action", "channel", status.alias("status"))
+    return ev.select("request_id", "symbol", F.col("email_text").alias("email"), "action", "channel",
+                     status.alias("status"))
 
 
 def watchlist_request_replay(watchlist: DataFrame, watch_requests: DataFrame,

@@ -545,7 +545,7 @@ def _replay(d):
                     st = "success"
                 else:
                     st = "not_found"
-        statuses.append({"request_id": r["request_id"], "symbol": s, "email": e, "action": r["action"],
+        statuses.append({"request_id": r["request_id"], "symbol": s, "email": strip(r["email"]), "action": r["action"],
                          "channel": r["channel"], "status": st})
     final = [{"symbol": k[0], "email": k[1], "latest_price": v[0], "updated_at": v[1]} for k, v in state.items()]
     return final, statuses
