@@ -784,3 +784,14 @@ def price_request_outcomes(d):
                     "final_status": last["http_status"], "succeeded": first is not None,
                     "backoff_seconds": sum(a * 10 for a in range(1, until))})
     return out
+
+
+def research_log_append(d):
+    out = []
+    for rid, (reason, r, t, b, e) in research_reasons(d).items():
+        ok = reason is None
+        sym = norm(r["symbol"]) if ok else None
+        out.append({"request_id": rid, "kind": r["kind"], "email": strip(r["email"]), "symbol": sym,
+                    "title": t if ok else None, "body": b if ok else None,
+                    "created_at": r["submitted_at"] if ok else None, "reason": reason})
+    return out

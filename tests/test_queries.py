@@ -41,3 +41,13 @@ def test_plan_matches_brute_force(spark, root, name, folder):
     expected = getattr(brute, name)(d)
     problems = compare.diff(actual, expected, KEYS[name])
     assert not problems, "\n".join(problems)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_research_log_matches_brute_force_apart_from_ids(spark, root, folder):
+    d = os.path.join(root, folder)
+    actual = compare.as_dicts(q.research_log_append(spark, d))
+    expected = brute.research_log_append(d)
+    cols = ["kind", "email", "symbol", "title", "body", "created_at", "reason"]
+    assert not compare.diff(actual, expected, ["request_id"], cols)
+    assert all((a["id"] is None) == (a["reason"] is not None) for a in actual)
