@@ -64,3 +64,8 @@ def combine_batches(*batches: DataFrame) -> DataFrame:
         tagged = b.withColumn("batch", F.lit(n))
         out = tagged if out is None else out.unionByName(tagged)
     return out
+
+
+def records_upsert(current: DataFrame, changes: DataFrame) -> DataFrame:
+    """Raw records (``id, payload, synced_at`` plus page order): the latest version per id wins."""
+    return upsert_latest(current, changes, ["id"], ["synced_at", "page_id", "position"])
