@@ -1,7 +1,9 @@
 """Cosine top-k search of chunk vectors for a table of question vectors.
 
-Exact search is a blocked all-against-all scan that never materializes the
-pairs: chunk vectors are hashed into ``slots`` and questions into ``blocks``;
+Exact search never materializes the question-chunk pairs.  A question set
+whose size is checked to fit a broadcast budget is broadcast, and each task
+scores its own chunk partition, so the chunk vectors never move.  Larger
+question sets use a blocked all-against-all scan: chunk vectors are hashed into ``slots`` and questions into ``blocks``;
 every (slot, block) cell is one co-group in which NumPy computes the block of
 distances and keeps only each question's k best.  Chunks are replicated once
 per question block and questions once per chunk slot, so the shuffle is
@@ -35,6 +37,8 @@ CHUNKS_PER_SLOT = 50_000
 QUESTIONS_PER_BLOCK = 2_000
 # Chunk rows scored per NumPy matrix product inside a cell.
 SCORE_BLOCK = 4_096
+# Largest question set (count x dimensions x 8 bytes) broadcast instead of co-grouped.
+BROADCAST_QUESTION_BYTES = 64 * 1024 * 1024
 
 RESULT_COLUMNS = ["query_id", "rank", "chunk_id", "article_id", "ticker", "title", "article_url",
                   "published_utc", "chunk_text", "distance"]
@@ -180,18 +184,72 @@ def _cogroup_fn(questions: pd.DataFrame, chunks: pd.DataFrame) -> pd.DataFrame:
     return score_cell(questions, chunks)
 
 
-def exact_top_k(questions: DataFrame, candidates: DataFrame, n_chunks: int | None = None,
+def _keep_best(frames: list[pd.DataFrame], ks: dict) -> pd.DataFrame:
+    """Each question's k best rows among partial results, by (distance nulls last, chunk id)."""
+    if not frames:
+        return pd.DataFrame({"query_id": pd.Series([], dtype="int64"), "chunk_id": pd.Series([], dtype="object"),
+                             "distance": pd.Series([], dtype="float64")})
+    allrows = pd.concat(frames, ignore_index=True)
+    allrows["_null"] = allrows["distance"].isna()
+    allrows = allrows.sort_values(["query_id", "_null", "distance", "chunk_id"], kind="stable")
+    allrows["_n"] = allrows.groupby("query_id").cumcount()
+    keep = allrows["_n"] < allrows["query_id"].map(ks)
+    return allrows.loc[keep, ["query_id", "chunk_id", "distance"]]
+
+
+def broadcast_top_k(questions: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Top-k with the (size-checked) questions broadcast: chunk vectors are never shuffled.
+
+    Every task scores its own chunk partition against all questions and
+    emits at most k rows per question; only those candidates are shuffled.
+    """
+    spark = questions.sparkSession
+    local = questions.select("query_id", "k", "qvec", "f_ticker", "f_after", "f_before").toPandas()
+    bc = spark.sparkContext.broadcast(local)
+    ks = dict(zip(local["query_id"].astype("int64"), local["k"].astype("int64")))
+
+    def score(batches):
+        qs = bc.value
+        found = []
+        for pdf in batches:
+            if not pdf.empty:
+                found.append(score_cell(qs, pdf))
+                if sum(len(f) for f in found) > 4 * len(qs) * MAX_K:
+                    found = [_keep_best(found, ks)]
+        best = _keep_best(found, ks)
+        if not best.empty:
+            yield best
+
+    cols = ["chunk_id", "cvec", "a_ticker", "a_published", "a_exists"]
+    return candidates.select(*cols).mapInPandas(score, CANDIDATE_SCHEMA)
+
+
+def exact_top_k(questions: DataFrame, candidates: DataFrame, n_chunks=None,
                 n_questions: int | None = None, slots: int | None = None,
                 blocks: int | None = None) -> DataFrame:
     """Each question's k nearest allowed candidates: ``query_id, rank, chunk_id, distance``.
 
-    ``slots`` / ``blocks`` default to sizes derived from the row counts so
-    that each co-group stays within ``CHUNKS_PER_SLOT`` x ``QUESTIONS_PER_BLOCK``.
+    When the questions fit ``BROADCAST_QUESTION_BYTES`` (checked from their
+    count and largest vector) they are broadcast and the chunks stay where
+    they are.  Otherwise ``slots`` / ``blocks`` default to sizes derived from
+    the row counts so that each co-group stays within ``CHUNKS_PER_SLOT`` x
+    ``QUESTIONS_PER_BLOCK``.
     """
     spark = questions.sparkSession
     ship_package(spark)
+    if slots is None and blocks is None:
+        size = questions.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("qvec")).alias("d")).first()
+        if size["n"] == 0:
+            return spark.createDataFrame([], "query_id bigint, chunk_id string, distance double, rank int")
+        if size["n"] * max(size["d"] or 0, 1) * 8 <= BROADCAST_QUESTION_BYTES:
+            scored = broadcast_top_k(questions, candidates)
+            return _rank(scored, questions)
+        n_questions = size["n"]
     if slots is None:
-        n_chunks = candidates.count() if n_chunks is None else n_chunks
+        if n_chunks is None:
+            n_chunks = candidates.count()
+        elif callable(n_chunks):
+            n_chunks = n_chunks()
         slots = max(spark.sparkContext.defaultParallelism, math.ceil(n_chunks / CHUNKS_PER_SLOT), 1)
     if blocks is None:
         n_questions = questions.count() if n_questions is None else n_questions
@@ -205,6 +263,11 @@ def exact_top_k(questions: DataFrame, candidates: DataFrame, n_chunks: int | Non
     scored = (ques.groupBy("slot", "block")
                   .cogroup(cand.groupBy("slot", "block"))
                   .applyInPandas(_cogroup_fn, CANDIDATE_SCHEMA))
+    return _rank(scored, questions)
+
+
+def _rank(scored: DataFrame, questions: DataFrame) -> DataFrame:
+    """Rank each question's candidates and keep its first k."""
     w = Window.partitionBy("query_id").orderBy(F.col("distance").asc_nulls_last(), F.col("chunk_id"))
     ranked = scored.withColumn("rank", F.row_number().over(w))
     return (ranked.join(questions.select("query_id", "k"), "query_id")
@@ -232,8 +295,8 @@ def semantic_search(requests: DataFrame, chunks: DataFrame, arts: DataFrame,
     """The k nearest chunks of every answerable request, with article metadata."""
     questions = search_questions(requests, use_ticker, use_dates)
     candidates = search_candidates(chunks, arts if (use_ticker or use_dates) else None)
-    n_chunks = None if slots is not None else chunks.count()
-    ranked = exact_top_k(questions, candidates, n_chunks=n_chunks, slots=slots, blocks=blocks)
+    # Counted only if the blocked path needs it; the plain count prunes to no columns.
+    ranked = exact_top_k(questions, candidates, n_chunks=chunks.count, slots=slots, blocks=blocks)
     return attach_metadata(ranked, chunks, arts)
 
 

@@ -236,7 +236,7 @@ def test_search_does_not_depend_on_blocking(spark, root):
     from marketlake.plans import queries as q
     d = os.path.join(root, "sf0.001")
     args = (q.raw(spark, d, "search_requests"), q.raw(spark, d, "chunk_vectors"), q.articles(spark, d))
-    one = sorted((r["query_id"], r["rank"], r["chunk_id"]) for r in search.semantic_search(*args, slots=1, blocks=1).collect())
+    one = sorted((r["query_id"], r["rank"], r["chunk_id"]) for r in search.semantic_search(*args).collect())
     many = sorted((r["query_id"], r["rank"], r["chunk_id"]) for r in search.semantic_search(*args, slots=5, blocks=3).collect())
     assert one == many and one
 
