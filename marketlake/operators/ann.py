@@ -113,8 +113,8 @@ def build_index(spark: SparkSession, chunks: DataFrame, cells: int = DEFAULT_CEL
     unit_vectors(chunks, dim).write.mode("overwrite").parquet(unit_path)
     vectors = spark.read.parquet(unit_path)
     distinct = vectors.select("unit").distinct().withColumn("_h", F.xxhash64("unit"))
-    n_distinct = distinct.count()
-    c = min(cells, n_distinct)
+    # Only whether there are fewer distinct vectors than cells matters.
+    c = distinct.limit(cells).count()
     if c == 0:
         raise ValueError("no usable vectors to index")
     centroids = _kmeans_start(vectors, distinct, c)
