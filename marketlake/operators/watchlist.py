@@ -70,10 +70,14 @@ def price_as_of(requests: DataFrame, quotes: DataFrame) -> DataFrame:
     of its own day no matter how popular the symbol is.
     Adds ``quote_found`` and ``quote_price``.
     """
-    w = Window.partitionBy("ticker").orderBy("fetched_at", "response_id")
     horizon = requests.agg(F.max("requested_at").alias("_horizon")).withColumn("_one", F.lit(1))
-    spans = (quotes.select("ticker", "fetched_at", "response_id", "price",
-                           F.lead("fetched_at").over(w).alias("_next"))
+    # The next quote's fetch time: scanning each ticker's quotes newest first,
+    # the previous row is the next quote (an ordered scan, so a ticker with
+    # most of the quotes still spreads over many tasks).
+    newest_first = quotes.select("ticker", "fetched_at", "response_id", "price",
+                                 (-F.unix_micros("fetched_at")).alias("_rt"), (-F.col("response_id")).alias("_rid"))
+    spans = (ordered_scan(newest_first, ["ticker"], ["_rt", "_rid"], "fetched_at")
+             .select("ticker", "fetched_at", "response_id", "price", F.col("_prev").alias("_next"))
              .withColumn("_one", F.lit(1))
              .join(F.broadcast(horizon), "_one")
              .where(F.col("_next").isNull() | (F.col("_next") > F.col("fetched_at")))
