@@ -70,11 +70,12 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the Python workers of the session.
+    """Make this package importable in the Python workers of a local session.
 
-    Operators that run Python inside tasks call this once per application; it
-    zips the installed package and adds it with ``addPyFile``, the same as
-    submitting with ``--py-files``.
+    Operators that run Python inside tasks call this once per application.
+    In local mode it zips the package and adds it with ``addPyFile``.  On a
+    cluster the package is shipped at submit time (``--py-files``), so
+    nothing is written on the driver's machine.
     """
     import os
     import tempfile
@@ -82,7 +83,7 @@ def ship_package(spark: SparkSession) -> None:
 
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(pkg_dir)
