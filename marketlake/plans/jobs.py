@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.functions.text import is_valid_ticker, normalize_ticker, split_tickers
+from marketlake.functions.text import is_valid_ticker, split_tickers
 from marketlake.operators import audit, embedding, news as news_ops, prices as price_ops
 from marketlake.operators import text as text_ops
 from marketlake.operators.changes import new_rows_only, pick_per_key
@@ -53,9 +53,7 @@ def news_document_rows(news_items: DataFrame, watched: DataFrame) -> DataFrame:
     ``watched`` has a ``symbol`` column.  The result keeps ``position`` for
     later first-write comparisons.
     """
-    items = (news_items.withColumn("_t", normalize_ticker("ticker"))
-             .join(watched.select(F.col("symbol").alias("_t")).distinct(), "_t", "left_semi")
-             .drop("_t"))
+    items = news_ops.watched_news(news_items, watched)
     return news_ops.news_insert_new(news_src.news_flatten(items, dedup=False))
 
 
@@ -70,7 +68,7 @@ def news_document_ingest(spark: SparkSession, watchlist: DataFrame, news_items:
     changes = news_document_rows(news_items, watched)
     table.merge(spark, changes, lambda cur, new: news_ops.keep_earliest_news(cur, new))
     if quarantine is not None:
-        bad = news_src.news_quarantine(news_items)
+        bad = news_src.news_quarantine(news_ops.watched_news(news_items, watched))
         quarantine.merge(spark, bad, lambda cur, new: pick_per_key(
             cur.unionByName(new), ["fetch_id", "position"], ["fetched_at"]))
     stored = table.read(spark).select(*NEWS_COLUMNS)
@@ -79,9 +77,7 @@ def news_document_ingest(spark: SparkSession, watchlist: DataFrame, news_items:
 
 def news_sync_rows(news_items: DataFrame, tickers: DataFrame) -> DataFrame:
     """Last-write-wins news rows of the listed tickers (``tickers`` has ``symbol``)."""
-    items = (news_items.withColumn("_t", normalize_ticker("ticker"))
-             .join(tickers.select(F.col("symbol").alias("_t")).distinct(), "_t", "left_semi")
-             .drop("_t"))
+    items = news_ops.watched_news(news_items, tickers)
     return news_ops.news_upsert(news_src.news_flatten(items, dedup=False))
 
 
@@ -96,9 +92,7 @@ def news_sync(spark: SparkSession, news_items: DataFrame, table: KeyedTable,
     """Upsert the news of the listed tickers; returns the table and the items seen."""
     listed = sync_ticker_list(spark, tickers) if isinstance(tickers, str) else tickers
     changes = news_sync_rows(news_items, listed)
-    seen = (news_items.dropDuplicates(["fetch_id", "position"])
-            .withColumn("_t", normalize_ticker("ticker"))
-            .join(listed.select(F.col("symbol").alias("_t")), "_t", "left_semi").count())
+    seen = news_ops.watched_news(news_items.dropDuplicates(["fetch_id", "position"]), listed).count()
     table.merge(spark, changes, lambda cur, new: news_ops.upsert_latest_news(cur, new))
     return table.read(spark).select(*NEWS_COLUMNS), seen
 

@@ -79,7 +79,7 @@ def news_ingest_incremental(spark: SparkSession, landing: str, watchlist: DataFr
         del epoch
         changes = jobs.news_document_rows(batch, watched)
         news.merge(spark, changes, news_ops.keep_earliest_news)
-        bad = news_src.news_quarantine(batch)
+        bad = news_src.news_quarantine(news_ops.watched_news(batch, watched))
         quarantine.merge(spark, bad, lambda cur, new: pick_per_key(
             cur.unionByName(new), ["fetch_id", "position"], ["fetched_at", "ticker", "reason"]))
 

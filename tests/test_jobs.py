@@ -135,3 +135,26 @@ def test_embedding_job_rerun_adds_nothing(spark, root):
     assert counts["article_vectors"] == counts["news"] > 0
     stamps = {r["embedded_at"].date() for r in second["chunk_vectors"].select("embedded_at").collect()}
     assert stamps <= {dt.date(2025, 1, 1)}
+
+
+def test_news_sync_job_counts_items_and_skips_invalid_tickers(spark, root):
+    from marketlake.plans import jobs
+    from marketlake.sinks.keyed import KeyedTable
+    d = os.path.join(root, "odd")
+    items = q.raw(spark, d, "news_items")
+    table = KeyedTable(tempfile.mkdtemp(prefix="run-") + "/news", ["id"], inc.STORED_NEWS)
+    listed = jobs.sync_ticker_list(spark, " aapl, ,msft,BAD1,toolongticker")
+    assert sorted(r["symbol"] for r in listed.collect()) == ["AAPL", "MSFT"]
+    tickers = sorted({r["ticker"] for r in brute.news_sync(d)})[:3]
+    stored, seen = jobs.news_sync(spark, items, table, ",".join(tickers))
+    landed = [r for r in brute.distinct_by(brute.rows(d, "news_items"), "fetch_id", "position")
+              if brute.norm(r["ticker"]) in tickers]
+    best = {}
+    for f in brute.news_flatten(d, dedup=False):
+        if f["ticker"] in tickers:
+            k = (f["fetched_at"], f["ticker"], f["position"])
+            if f["id"] not in best or k > best[f["id"]][0]:
+                best[f["id"]] = (k, f)
+    assert seen == len(landed)
+    got = {r["id"]: r["ticker"] for r in stored.collect()}
+    assert got == {i: f["ticker"] for i, (_, f) in best.items()}
