@@ -132,6 +132,14 @@ def article_chunks(arts: DataFrame, pages: DataFrame, stored_chunks: DataFrame)
     return new_rows_only(chunks, stored_chunks, "id")
 
 
+def _require_single_model(spark: SparkSession, table: KeyedTable, model: str) -> None:
+    """A vector table holds one model's vectors; mixing models would make distances meaningless."""
+    others = (table.read(spark).select("model_name").where(F.col("model_name") != model)
+              .limit(1).collect())
+    if others:
+        raise ValueError(f"{table.path} holds vectors of {others[0]['model_name']}, not {model}")
+
+
 def news_embedding_ingest(spark: SparkSession, watchlist: DataFrame, news_items: DataFrame,
                           pages: DataFrame, news_table: KeyedTable, article_vectors: KeyedTable,
                           chunk_vectors: KeyedTable, now: dt.datetime,
@@ -142,6 +150,9 @@ def news_embedding_ingest(spark: SparkSession, watchlist: DataFrame, news_items:
     ``stored_chunks`` are chunk vectors kept elsewhere (an earlier store) whose
     articles and ids must not be embedded again.
     """
+    model = embedding.encoder_name(encoder_factory)
+    for table in (article_vectors, chunk_vectors):
+        _require_single_model(spark, table, model)
     news, _ = news_document_ingest(spark, watchlist, news_items, news_table)
     stored_articles = article_vectors.read(spark)
     to_embed = new_rows_only(news_ops.embedding_text(news), stored_articles, "id")

@@ -158,3 +158,20 @@ def test_news_sync_job_counts_items_and_skips_invalid_tickers(spark, root):
     assert seen == len(landed)
     got = {r["id"]: r["ticker"] for r in stored.collect()}
     assert got == {i: f["ticker"] for i, (_, f) in best.items()}
+
+
+def test_embedding_job_refuses_a_table_of_another_model(spark, root):
+    import datetime as dt
+    from marketlake.plans import jobs
+    from marketlake.schemas import ARTICLE_VECTORS, CHUNK_VECTORS
+    from marketlake.sinks.keyed import KeyedTable
+    d = os.path.join(root, "sf0.001")
+    base = tempfile.mkdtemp(prefix="run-")
+    chunks = KeyedTable(base + "/chunk_vectors", ["id"], CHUNK_VECTORS)
+    chunks.merge(spark, q.raw(spark, d, "chunk_vectors"), lambda cur, new: new)
+    news, _ = inc.news_tables(base + "/news")
+    arts = KeyedTable(base + "/article_vectors", ["id"], ARTICLE_VECTORS)
+    with pytest.raises(ValueError, match="holds vectors of"):
+        jobs.news_embedding_ingest(spark, q.raw(spark, d, "watchlist"), q.raw(spark, d, "news_items"),
+                                   q.raw(spark, d, "article_pages"), news, arts, chunks,
+                                   dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc))
