@@ -37,6 +37,8 @@ CHUNKS_PER_SLOT = 50_000
 QUESTIONS_PER_BLOCK = 2_000
 # Chunk rows scored per NumPy matrix product inside a cell.
 SCORE_BLOCK = 4_096
+# Upper bound on questions x chunks scored at once (8M doubles = 64 MB).
+SCORE_CELLS = 8_000_000
 # Largest question set (count x dimensions x 8 bytes) broadcast instead of co-grouped.
 BROADCAST_QUESTION_BYTES = 64 * 1024 * 1024
 
@@ -130,8 +132,10 @@ def score_cell(questions: pd.DataFrame, chunks: pd.DataFrame) -> pd.DataFrame:
     best_key = np.full((n_q, 0), _EXCLUDED)
     best_pos = np.zeros((n_q, 0), dtype=np.int64)
     best_dist = np.zeros((n_q, 0))
-    for lo in range(0, len(chunks), SCORE_BLOCK):
-        hi = min(lo + SCORE_BLOCK, len(chunks))
+    # Keep each distance block near SCORE_CELLS values whatever the question count.
+    step = max(64, min(SCORE_BLOCK, SCORE_CELLS // max(n_q, 1)))
+    for lo in range(0, len(chunks), step):
+        hi = min(lo + step, len(chunks))
         width = hi - lo
         dist = np.full((n_q, width), np.nan)
         for d in np.unique(c_sizes[lo:hi]):
