@@ -184,10 +184,6 @@ def score_cell(questions: pd.DataFrame, chunks: pd.DataFrame) -> pd.DataFrame:
     })
 
 
-def _cogroup_fn(questions: pd.DataFrame, chunks: pd.DataFrame) -> pd.DataFrame:
-    return score_cell(questions, chunks)
-
-
 def _keep_best(frames: list[pd.DataFrame], ks: dict) -> pd.DataFrame:
     """Each question's k best rows among partial results, by (distance nulls last, chunk id)."""
     if not frames:
@@ -266,7 +262,7 @@ def exact_top_k(questions: DataFrame, candidates: DataFrame, n_chunks=None,
     cand = cand.select("slot", "block", "chunk_id", "cvec", "a_ticker", "a_published", "a_exists")
     scored = (ques.groupBy("slot", "block")
                   .cogroup(cand.groupBy("slot", "block"))
-                  .applyInPandas(_cogroup_fn, CANDIDATE_SCHEMA))
+                  .applyInPandas(score_cell, CANDIDATE_SCHEMA))
     return _rank(scored, questions)
 
 

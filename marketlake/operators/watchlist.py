@@ -42,9 +42,7 @@ def normalized_watchlist(watchlist: DataFrame) -> DataFrame:
 
 
 
-WEB, TOOL = "web", "tool"
-
-STATUS_COLUMNS = ["request_id", "symbol", "email", "action", "channel", "status"]
+WEB = "web"
 
 
 def _requests(watch_requests: DataFrame) -> DataFrame:

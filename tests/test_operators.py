@@ -366,3 +366,20 @@ def test_chunks_cover_every_non_blank_character(spark):
         assert got == want
 
     check()
+
+
+def test_cosine_distance_expression(spark):
+    from marketlake.functions.vectors import cosine_distance
+    df = spark.createDataFrame([([1.0, 0.0], [1.0, 0.0]), ([1.0, 0.0], [0.0, 2.0]), ([1.0, 0.0], [-3.0, 0.0]),
+                                ([1.0, 0.0], [0.0, 0.0]), ([1.0, 0.0], [1.0, 0.0, 0.0])],
+                               "a array<float>, b array<float>")
+    got = [r[0] for r in df.select(cosine_distance("a", "b")).collect()]
+    assert got[:3] == [0.0, 1.0, 2.0] and got[3:] == [None, None]
+
+
+def test_existing_and_new_ids_split_the_batch(spark):
+    from marketlake.operators.changes import existing_ids, new_rows_only
+    rows = spark.createDataFrame([("a",), ("b",), ("c",)], "id string")
+    stored = spark.createDataFrame([("b",), ("z",)], "id string")
+    assert [r["id"] for r in existing_ids(rows, stored).collect()] == ["b"]
+    assert sorted(r["id"] for r in new_rows_only(rows, stored).collect()) == ["a", "c"]
