@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.text import ustrip
 from marketlake.session import ship_package
+from marketlake.sources.tables import spread
 
 CHUNK_SIZE = 800
 CHUNK_OVERLAP = 100
@@ -53,5 +54,6 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", out_col: str = "
             yield s.map(main_text)
 
     ship_package(pages.sparkSession)
-    out = pages.withColumn(out_col, _extract(F.col(html_col)))
+    # Parsing HTML in Python is the costly part: give it every core.
+    out = spread(pages).withColumn(out_col, _extract(F.col(html_col)))
     return out.where(F.col(out_col).isNotNull() & (F.col(out_col) != ""))

@@ -36,6 +36,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a table read in fewer splits than the cluster has cores.
+
+    A small file (one row group) scans as one task, and every per-row parse
+    or vector scoring downstream would then run in that one task.  Large
+    inputs already arrive in many splits and pass through unchanged.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the raw input tables (``news_items``, ``price_responses``, ...) from a folder."""
     return read_parquet(spark, table_path(data_dir, name), RAW_TABLES[name])
