@@ -45,6 +45,11 @@ def price_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_src.request_outcomes(raw(spark, data_dir, "price_responses"))
 
 
+def price_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed price responses that give no bars or price, with the reason."""
+    return price_src.price_quarantine(raw(spark, data_dir, "price_responses"))
+
+
 def latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's most recent stored bar."""
     return price_ops.latest_quote(stored_prices(spark, data_dir))

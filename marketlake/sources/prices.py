@@ -119,3 +119,25 @@ def request_outcomes(responses: DataFrame, backoff_seconds: int = 10) -> DataFra
     return per.select("ticker", "kind", "from_date", "to_date", "attempts", "first_success_attempt",
                       "final_status", F.col("first_success_attempt").isNotNull().alias("succeeded"),
                       waits.cast("bigint").alias("backoff_seconds"))
+
+
+def price_quarantine(responses: DataFrame) -> DataFrame:
+    """Landed price responses that give no bars or price, with the first reason that applies.
+
+    ``http_<status>`` for a failed attempt, ``no_body``, ``bad_json`` (not a JSON
+    object), ``no_results`` (results absent, empty or not an array); a range
+    response whose results hold no element with a numeric ``t`` is
+    ``no_bars``.  Usable responses do not appear.
+    """
+    src = responses.dropDuplicates(["response_id"]).withColumn("_v", parse_object("body"))
+    v = F.col("_v")
+    results = F.when(jtype(v, "$.results") == "ARRAY", F.try_variant_get(v, "$.results", "array<variant>"))
+    numeric_t = F.exists(results, lambda e: jtype(e, "$.t").isin(*NUMERIC))
+    reason = (F.when(F.col("http_status") != 200, F.concat(F.lit("http_"), F.col("http_status").cast("string")))
+               .when(F.col("body").isNull(), F.lit("no_body"))
+               .when(v.isNull(), F.lit("bad_json"))
+               .when(F.coalesce(F.size(results), F.lit(0)) <= 0, F.lit("no_results"))
+               .when((F.col("kind") == "range") & ~numeric_t, F.lit("no_bars")))
+    return (src.select("response_id", normalize_ticker("ticker").alias("ticker"), "kind", "attempt",
+                       "fetched_at", reason.alias("reason"))
+               .where(F.col("reason").isNotNull()))

@@ -795,3 +795,25 @@ def research_log_append(d):
                     "title": t if ok else None, "body": b if ok else None,
                     "created_at": r["submitted_at"] if ok else None, "reason": reason})
     return out
+
+
+def price_quarantine(d):
+    out = []
+    for r in distinct_by(rows(d, "price_responses"), "response_id"):
+        b = obj(r["body"])
+        res = b.get("results") if b else None
+        reason = None
+        if r["http_status"] != 200:
+            reason = f"http_{r['http_status']}"
+        elif r["body"] is None:
+            reason = "no_body"
+        elif b is None:
+            reason = "bad_json"
+        elif not isinstance(res, list) or not res:
+            reason = "no_results"
+        elif r["kind"] == "range" and not any(isinstance(e, dict) and num(e.get("t")) is not None for e in res):
+            reason = "no_bars"
+        if reason:
+            out.append({"response_id": r["response_id"], "ticker": norm(r["ticker"]), "kind": r["kind"],
+                        "attempt": r["attempt"], "fetched_at": r["fetched_at"], "reason": reason})
+    return out

@@ -28,6 +28,7 @@ KEYS = {
     "chunk_stats": ["ticker"], "table_counts": ["table_name"], "vector_completeness": ["table_name"],
     "table_preview": ["id"],
     "price_request_outcomes": ["ticker", "kind", "from_date", "to_date"],
+    "price_quarantine": ["response_id"],
 }
 
 FOLDERS = ["sf0.001", "odd"]
