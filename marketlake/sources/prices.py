@@ -44,7 +44,8 @@ def daily_bars_parse(responses: DataFrame, dedup: bool = True) -> DataFrame:
     df = df.where(t_type.isin(*NUMERIC))
     t_ms = F.try_variant_get(F.col("_e"), "$.t", "bigint")
     cols = [F.col("response_id"), F.col("attempt"), normalize_ticker("ticker").alias("ticker"),
-            F.to_date(F.timestamp_millis(t_ms)).alias("trade_date")]
+            # UTC calendar day of the epoch milliseconds, whatever the session time zone.
+            F.date_from_unix_date(F.floor(t_ms / F.lit(86_400_000)).cast("int")).alias("trade_date")]
     cols += [_num(F.col("_e"), f"$.{k}").alias(name) for k, name in BAR_FIELDS]
     cols.append(F.col("fetched_at"))
     return df.select(*cols)

@@ -52,3 +52,15 @@ def test_research_log_matches_brute_force_apart_from_ids(spark, root, folder):
     cols = ["kind", "email", "symbol", "title", "body", "created_at", "reason"]
     assert not compare.diff(actual, expected, ["request_id"], cols)
     assert all((a["id"] is None) == (a["reason"] is not None) for a in actual)
+
+
+@pytest.mark.parametrize("name", ["daily_bars_parse", "prices_upsert", "news_flatten", "watchlist_request_status"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, root, name):
+    d = os.path.join(root, "odd")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        actual = compare.as_dicts(getattr(q, name)(spark, d))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert not compare.diff(actual, getattr(brute, name)(d), KEYS[name])
