@@ -254,12 +254,14 @@ def ann_top_k(spark: SparkSession, questions: DataFrame, index: AnnIndex,
     return ranked
 
 
-def ann_search(spark: SparkSession, requests: DataFrame, chunks: DataFrame, arts: DataFrame,
+def ann_search(spark: SparkSession, requests: DataFrame, chunks: DataFrame, arts,
                index: AnnIndex, nprobe: int = DEFAULT_NPROBE) -> DataFrame:
     """Approximate k nearest chunks of every answerable request, with article metadata.
 
     Questions whose vector cannot be compared with the index (other size,
     zero norm) are answered by exact search, so every request gets its rows.
+    ``arts`` is the articles table or a function of an ``id`` table, as in
+    ``search.attach_metadata``.
     """
     questions = search.search_questions(requests, use_ticker=False, use_dates=False)
     usable = (F.size("qvec") == index.dim) & (vector_norm("qvec") > 0)

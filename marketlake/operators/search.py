@@ -274,30 +274,40 @@ def _rank(scored: DataFrame, questions: DataFrame) -> DataFrame:
                   .where(F.col("rank") <= F.col("k")).drop("k"))
 
 
-def attach_metadata(ranked: DataFrame, chunks: DataFrame, arts: DataFrame) -> DataFrame:
+def attach_metadata(ranked: DataFrame, chunks: DataFrame, arts) -> DataFrame:
     """Chunk text and article metadata for the ranked rows (orphans keep nulls).
 
     The ranked rows are few (k per question), so both joins are arranged for
     the small side to be broadcast at run time: an inner join to the chunks
     (every ranked id is a chunk), and a semi join that cuts the articles down
     to the ones needed before the outer join that keeps orphans.
+
+    ``arts`` is the articles table, or a function that returns the articles
+    of a given ``id`` table; the function form lets the caller cut its input
+    down to the needed ids before it picks one version per article.
     """
     c = chunks.select(F.col("id").alias("chunk_id"), "article_id", "chunk_text")
     with_text = ranked.join(c, "chunk_id", "inner")
-    a = arts.select(F.col("id").alias("article_id"), "ticker", "title", "article_url", "published_utc")
-    needed = a.join(with_text.select("article_id").distinct(), "article_id", "left_semi")
+    ids = with_text.select(F.col("article_id").alias("id")).distinct()
+    found = arts(ids) if callable(arts) else arts.join(ids, "id", "left_semi")
+    needed = found.select(F.col("id").alias("article_id"), "ticker", "title", "article_url", "published_utc")
     return with_text.join(needed, "article_id", "left").select(*RESULT_COLUMNS)
 
 
 def semantic_search(requests: DataFrame, chunks: DataFrame, arts: DataFrame,
                     use_ticker: bool = False, use_dates: bool = False,
-                    slots: int | None = None, blocks: int | None = None) -> DataFrame:
-    """The k nearest chunks of every answerable request, with article metadata."""
+                    slots: int | None = None, blocks: int | None = None,
+                    articles_of=None) -> DataFrame:
+    """The k nearest chunks of every answerable request, with article metadata.
+
+    ``articles_of`` optionally returns the articles of an ``id`` table, so
+    only the winners' articles are built (see ``attach_metadata``).
+    """
     questions = search_questions(requests, use_ticker, use_dates)
     candidates = search_candidates(chunks, arts if (use_ticker or use_dates) else None)
     # Counted only if the blocked path needs it; the plain count prunes to no columns.
     ranked = exact_top_k(questions, candidates, n_chunks=chunks.count, slots=slots, blocks=blocks)
-    return attach_metadata(ranked, chunks, arts)
+    return attach_metadata(ranked, chunks, articles_of or arts)
 
 
 def semantic_search_ticker(requests: DataFrame, chunks: DataFrame, arts: DataFrame, **kw) -> DataFrame:

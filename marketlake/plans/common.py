@@ -33,6 +33,19 @@ def articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return news_ops.articles(flat_news(spark, data_dir))
 
 
+def articles_of(spark: SparkSession, data_dir: str):
+    """A function giving the articles of an ``id`` table.
+
+    The landed rows are cut to those ids before one version per article is
+    picked, so only the needed articles go through the shuffle.
+    """
+    flat = flat_news(spark, data_dir)
+
+    def lookup(ids: DataFrame) -> DataFrame:
+        return news_ops.articles(flat.join(ids, "id", "left_semi"))
+    return lookup
+
+
 def stored_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price table as the upsert of every landed range response."""
     bars = price_src.daily_bars_parse(raw(spark, data_dir, "price_responses"), dedup=False)

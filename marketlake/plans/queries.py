@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.text import is_valid_ticker, normalize_ticker
 from marketlake.operators import audit, embedding, news as news_ops, prices as price_ops
 from marketlake.operators import research, search, text as text_ops, watchlist as watch_ops
-from marketlake.plans.common import (AS_OF, NOW, articles, quotes, raw,
+from marketlake.plans.common import (AS_OF, NOW, articles, articles_of, quotes, raw,
                                      requested_tickers, stored_prices, watched)
 from marketlake.schemas import NEWS_COLUMNS, PRICE_COLUMNS, RAW_TABLES
 from marketlake.sources import feeds, news as news_src, prices as price_src
@@ -258,7 +258,8 @@ def chunks_for_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
 def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The k nearest stored chunks of every search request."""
     return search.semantic_search(raw(spark, data_dir, "search_requests"),
-                                  raw(spark, data_dir, "chunk_vectors"), articles(spark, data_dir))
+                                  raw(spark, data_dir, "chunk_vectors"), articles(spark, data_dir),
+                                  articles_of=articles_of(spark, data_dir))
 
 
 def semantic_search_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,7 +293,7 @@ def ann_search(spark: SparkSession, data_dir: str) -> DataFrame:
     chunks = raw(spark, data_dir, "chunk_vectors")
     index = ann.build_index(spark, chunks)
     return ann.ann_search(spark, raw(spark, data_dir, "search_requests"), chunks,
-                          articles(spark, data_dir), index)
+                          articles_of(spark, data_dir), index)
 
 
 # Daily jobs (they write their tables under the checkpoint root) ------------
