@@ -175,3 +175,34 @@ def test_embedding_job_refuses_a_table_of_another_model(spark, root):
         jobs.news_embedding_ingest(spark, q.raw(spark, d, "watchlist"), q.raw(spark, d, "news_items"),
                                    q.raw(spark, d, "article_pages"), news, arts, chunks,
                                    dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc))
+
+
+def test_keyed_merge_rewrites_only_touched_buckets(spark):
+    from pyspark.sql import types as T
+    from marketlake.operators.changes import upsert_latest
+    from marketlake.sinks.keyed import KeyedTable
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    table = KeyedTable(tempfile.mkdtemp(prefix="run-") + "/t", ["k"], schema, buckets=8)
+    first = spark.createDataFrame([(f"key{i}", i) for i in range(200)], schema)
+    merge = lambda cur, new: upsert_latest(cur, new, ["k"], ["v"])
+    table.merge(spark, first, merge)
+
+    def files():
+        out = {}
+        for base, _dirs, names in os.walk(table.path):
+            for n in names:
+                if n.endswith(".parquet"):
+                    out[os.path.relpath(os.path.join(base, n), table.path)] = os.path.basename(base)
+        return out
+
+    before = files()
+    change = spark.createDataFrame([("key7", 1000)], schema)
+    table.merge(spark, change, merge)
+    after = files()
+    rewritten = {b for f, b in after.items() if f not in before}
+    assert len(rewritten) == 1
+    assert all(f in after for f, b in before.items() if b not in rewritten)
+    rows = {r["k"]: r["v"] for r in table.read(spark).collect()}
+    assert len(rows) == 200 and rows["key7"] == 1000 and rows["key8"] == 8
+    table.merge(spark, change, merge)
+    assert {r["k"]: r["v"] for r in table.read(spark).collect()} == rows
