@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.exact_dedup import exact_dedup
 from marketlake.llm.license_scan import license_scan
+from marketlake.llm.line_dedup import line_dedup
+from marketlake.llm.mixing import mix_sources
+from marketlake.llm.ngram_join import ngram_join
 from marketlake.llm.secret_scan import secret_scan
 from marketlake.llm.sharding import shard_by_bytes
+from marketlake.llm.toxicity import toxicity
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,3 +39,37 @@ def training_shards(spark: SparkSession, folder: str) -> DataFrame:
     return (shard_by_bytes(documents(spark, folder))
             .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                     F.lit(None).cast("int").alias("grown_shard")))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the passages that earlier documents have."""
+    return line_dedup(documents(spark, folder)).select("doc_id", "n_repeated", "text")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words to take from each document so that sources reach their targets."""
+    return mix_sources(documents(spark, folder))
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """One document in five, by a checksum of its id, from which nothing is learnt."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id, text, toxic`` of the documents that a toxicity scorer may learn from."""
+    labels = labels.select("doc_id", "toxic").filter("toxic is not null").filter(~held_out())
+    return docs.select("doc_id", "text").join(labels, "doc_id")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be toxic, with the labelled documents most like it."""
+    docs = documents(spark, folder)
+    labelled = labelled_texts(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    return toxicity(docs, labelled).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "neighbours")
+
+
+def shared_ngrams(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with nine in ten of their three-word sequences in common."""
+    return ngram_join(documents(spark, folder), words=3, percent=90)
