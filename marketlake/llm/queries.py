@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.llm.embedding_dedup import embedding_dedup
 from marketlake.llm.exact_dedup import exact_dedup
 from marketlake.llm.license_scan import license_scan
 from marketlake.llm.line_dedup import line_dedup
@@ -73,3 +74,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def shared_ngrams(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with nine in ten of their three-word sequences in common."""
     return ngram_join(documents(spark, folder), words=3, percent=90)
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings of one label that are almost the same, and the one to keep of each."""
+    return embedding_dedup(spark.read.parquet(f"{folder}/embeddings.parquet"))
