@@ -12,6 +12,7 @@ from marketlake.llm.line_dedup import line_dedup
 from marketlake.llm.mixing import mix_sources
 from marketlake.llm.ngram_join import ngram_join
 from marketlake.llm.secret_scan import secret_scan
+from marketlake.llm.sentencepiece_codec import decode_pieces, encode_pieces
 from marketlake.llm.sharding import shard_by_bytes
 from marketlake.llm.toxicity import toxicity
 
@@ -79,3 +80,10 @@ def shared_ngrams(spark: SparkSession, folder: str) -> DataFrame:
 def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings of one label that are almost the same, and the one to keep of each."""
     return embedding_dedup(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of each document, and whether they decode to its text."""
+    encoded = encode_pieces(documents(spark, folder).select("doc_id", "text"))
+    return decode_pieces(encoded, text_col="decoded").select(
+        "doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))

@@ -25,7 +25,7 @@ WORD = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5, 6)  # leading letters that count as terms of their own, for inflected words
 BLOCK = 32
 DOUBT = 0.1  # the vote of a clean text far away, so that a few faint neighbours decide nothing
-SCORE = "doc_id {}, score double, neighbours array<struct<doc_id:{},toxic:int,cosine:double>>"
+SCORE = "score double, neighbours array<struct<doc_id:{},toxic:int,cosine:double>>"
 
 
 def terms(text: str) -> Counter:
@@ -172,14 +172,15 @@ def fit_examples(labelled: DataFrame, max_terms: int = 2000, max_examples: int =
     return model
 
 
-def toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
-    """``doc_id, score, neighbours``: how likely every text is to be labelled toxic, and why.
+def toxicity(docs: DataFrame, labelled: DataFrame, text_col: str = "text", **settings) -> DataFrame:
+    """``docs`` with ``score`` and ``neighbours``: how likely every text is to be labelled toxic, and why.
 
     ``labelled`` has ``doc_id, text, toxic``; rows with a null label are left out.  The score
     is a calibrated probability from the nearest labelled examples, which are listed with
     their labels and cosines.  Only the text decides it.  A text without any telling term
     has no neighbours and gets the rate of such texts; so do null and empty ones, and every
-    text if one of the labels has no rows.  Rows with equal ids are scored one by one.
+    text if one of the labels has no rows.  Columns named ``score`` or ``neighbours`` are
+    replaced, all others are kept.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -187,14 +188,12 @@ def toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_
                                                            F.col("toxic").cast("int").alias("toxic"))
     model = spark.sparkContext.broadcast(fit_examples(labelled, **settings))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        judge = model.value
-        for batch in batches:
-            votes = [judge.vote(t or "") for t in batch["text"]]
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "score": [judge.score(v) for v, _ in votes],
-                "neighbours": [[{"doc_id": i, "toxic": y, "cosine": c} for i, y, c in near] for _, near in votes]})
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    return (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-            .mapInPandas(score, SCORE.format(kind, labelled.schema["doc_id"].dataType.simpleString())))
+    @F.pandas_udf(SCORE.format(labelled.schema["doc_id"].dataType.simpleString()))
+    def judge(texts: pd.Series) -> pd.DataFrame:
+        votes = [model.value.vote(t or "") for t in texts]
+        return pd.DataFrame({
+            "score": [model.value.score(v) for v, _ in votes],
+            "neighbours": [[{"doc_id": i, "toxic": y, "cosine": c} for i, y, c in near] for _, near in votes]})
+
+    judged = docs.withColumn("__judged", judge(F.col(text_col)))
+    return judged.withColumns({"score": F.col("__judged.score"), "neighbours": F.col("__judged.neighbours")}).drop("__judged")
