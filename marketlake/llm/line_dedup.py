@@ -32,14 +32,13 @@ def _windows(hashes: Column, sizes: Column, min_chars: int) -> Column:
     return F.slice(F.transform(hashes, one), F.lit(1), F.greatest(F.size(hashes) - (WINDOW - 1), F.lit(1)))
 
 
-def _without(text: Column, starts: Column) -> Column:
-    """``text`` without the lines that the windows at ``starts`` (sorted) cover."""
-    lines = _lines(text)
+def _without(lines: Column, starts: Column) -> Column:
+    """The text of ``lines`` without those that the windows at ``starts`` (sorted) cover."""
     # Windows that touch merge into one range of lines; what lies between ranges stays.
     firsts = F.filter(starts, lambda p, i: (i == 0) | (p - F.get(starts, i - 1) > WINDOW))
     ends = F.transform(F.filter(starts, lambda p, i: (i == F.size(starts) - 1) | (F.get(starts, i + 1) - p > WINDOW)),
                        lambda p: p + WINDOW)
-    froms, tos = F.concat(F.array(F.lit(0)), ends), F.concat(firsts, F.array(F.lit(2**31 - 1)))
+    froms, tos = F.concat(F.array(F.lit(0)), ends), F.concat(firsts, F.array(F.size(lines)))
     kept = F.zip_with(froms, tos, lambda a, b: F.array_join(F.slice(lines, a + 1, F.greatest(b - a, F.lit(0))), ""))
     return F.array_join(F.filter(F.transform(kept, lambda s: F.btrim(s, F.lit(" \n"))), lambda s: s != ""), "\n")
 
@@ -73,6 +72,8 @@ def line_dedup(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     starts = repeated_windows(docs, id_col, text_col, min_chars).withColumnRenamed(id_col, "__id")
     joined = docs.join(starts, docs[id_col] == F.col("__id"), "left")
-    text = F.when(F.col("starts").isNull(), docs[text_col]).otherwise(_without(docs[text_col], F.col("starts")))
+    # A column of its own, so that a text is split once and not for every range that is cut out.
+    joined = joined.withColumn("__lines", F.when(F.col("starts").isNotNull(), _lines(docs[text_col])))
+    text = F.when(F.col("starts").isNull(), docs[text_col]).otherwise(_without(F.col("__lines"), F.col("starts")))
     return joined.select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns],
                          F.coalesce(F.size("starts"), F.lit(0)).alias("n_repeated"))
