@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.llm.staging import cut
 from marketlake.session import ship_package
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -102,15 +103,15 @@ class NearestExamples:
         votes = [(self.vote(t)[0], y) for t, y in zip(rows["text"], rows["toxic"])]
         silent = [y for v, y in votes if v is None]
         self.silent = (sum(silent) + 0.1) / (len(silent) + 1)
-        steps: list[list[float]] = []  # toxic, all, sum of votes
+        steps: list[tuple] = []  # toxic texts, all texts, lowest and highest vote
         for v, y in sorted((v, y) for v, y in votes if v is not None):
-            steps.append([y, 1, v])
+            steps.append((y, 1, v, v))
             while len(steps) > 1 and steps[-2][0] * steps[-1][1] >= steps[-1][0] * steps[-2][1]:
-                last = steps.pop()
-                steps[-1] = [a + b for a, b in zip(steps[-1], last)]
+                (a, b, low, _), (c, d, _, high) = steps[-2:]
+                steps[-2:] = [(a + c, b + d, low, high)]
         if steps:
-            self.levels = np.array([s[2] / s[1] for s in steps])
-            self.values = np.array([(s[0] + 0.5) / (s[1] + 1) for s in steps])
+            self.levels = np.array([v for s in steps for v in s[2:]])
+            self.values = np.array([(s[0] + 0.5) / (s[1] + 1) for s in steps for _ in "ab"])
         else:
             self.levels, self.values = np.array([0.0, 1.0]), np.array([0.0, 1.0])
 
@@ -125,12 +126,15 @@ def _count_terms(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             part, counts = batch.iloc[start:start + 1000], (Counter(), Counter())
             for text, toxic in zip(part["text"], part["toxic"]):
                 counts[toxic].update(terms(text).keys())
-            every = list(counts[0] | counts[1])
-            yield pd.DataFrame({"term": every, "clean": [counts[0][t] for t in every], "toxic": [counts[1][t] for t in every]})
+            if every := list(counts[0] | counts[1]):
+                yield pd.DataFrame({"term": every, "clean": [counts[0][t] for t in every], "toxic": [counts[1][t] for t in every]})
 
 
 def telling_terms(labelled: DataFrame, most: int, least: int = 5) -> tuple[pd.DataFrame, int]:
-    """The ``most`` terms whose share of texts differs most clearly between the labels, over all labelled texts."""
+    """The ``most`` terms that tell most surely that a text is toxic, from all labelled texts.
+
+    Such a term stands in toxic texts more than twice as often as in clean ones, and too often for chance.
+    """
     total = labelled.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
     bad, good = total["toxic"], total["n"] - total["toxic"]
     if not bad or not good:
@@ -143,10 +147,12 @@ def telling_terms(labelled: DataFrame, most: int, least: int = 5) -> tuple[pd.Da
         expected = n * (size / (bad + good))
         return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
 
-    # Log-likelihood ratio; 30 leaves no chance finding among millions of terms.
+    # Log-likelihood ratio; the more terms there are, the more it takes to rule out chance.
     evidence = 2 * (part(F.col("clean"), good) + part(F.col("toxic"), bad))
-    leaning = F.col("toxic") / bad > F.col("clean") / good
-    chosen = (counts.filter(n >= least).withColumn("evidence", evidence).filter((F.col("evidence") > 30) & leaning)
+    leaning = F.col("toxic") / bad > 2 * F.col("clean") / good
+    counts = cut(counts.filter(n >= least))
+    chance = 2 * math.log(max(counts.count(), 2))
+    chosen = (counts.withColumn("evidence", evidence).filter((F.col("evidence") > chance) & leaning)
               .orderBy(F.desc("evidence"), "term").limit(most))
     return chosen.select("term", n.alias("n")).toPandas(), total["n"]
 
