@@ -137,6 +137,8 @@ def build_index(spark: SparkSession, chunks: DataFrame, cells: int = DEFAULT_CEL
             centroids = new
             break
         centroids = new
+    else:
+        raise RuntimeError(f"the index's cells still change after {MAX_ITERATIONS} rounds")
     bc = spark.sparkContext.broadcast(centroids)
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -1,6 +1,6 @@
 """Main-text extraction for one HTML page (stdlib parser, tolerant of broken markup).
 
-Prefers the ``<article>`` element; drops script, style, navigation, header,
+Takes the ``<article>`` element; drops script, style, navigation, header,
 footer, aside, form and ad blocks; decodes entities; joins paragraph texts
 with newlines.
 """
@@ -28,11 +28,12 @@ class _TextCollector(HTMLParser):
         self.stack: list[tuple[str, bool]] = []
         self.skip_depth = 0
         self.article_depth = 0
-        self.seen_article = False
-        self.all_parts: list[str] = []
+        self.outer_skips: list[int] = []
         self.article_parts: list[str] = []
 
     def _is_boiler(self, tag: str, attrs) -> bool:
+        if tag == "article":
+            return False
         if tag in SKIP_TAGS:
             return True
         for name, value in attrs:
@@ -56,8 +57,10 @@ class _TextCollector(HTMLParser):
         if boiler:
             self.skip_depth += 1
         if tag == "article":
+            # Whatever its parents are called, an article is text.
+            self.outer_skips.append(self.skip_depth)
+            self.skip_depth = 0
             self.article_depth += 1
-            self.seen_article = True
         if tag in BLOCK_TAGS:
             self._emit("\n")
 
@@ -71,6 +74,7 @@ class _TextCollector(HTMLParser):
             if boiler:
                 self.skip_depth -= 1
             if tag == "article":
+                self.skip_depth = self.outer_skips.pop()
                 self.article_depth -= 1
             if tag in BLOCK_TAGS:
                 self._emit("\n")
@@ -86,7 +90,6 @@ class _TextCollector(HTMLParser):
             self._emit(data)
 
     def _emit(self, text: str):
-        self.all_parts.append(text)
         if self.article_depth > 0:
             self.article_parts.append(text)
 
@@ -98,7 +101,7 @@ def _tidy(parts: list[str]) -> str:
 
 
 def main_text(html: str | None) -> str | None:
-    """Body text of a page, or None when it has none."""
+    """Text of a page's article, or None when it has none (a paywall, an error page)."""
     if html is None or not html.strip():
         return None
     parser = _TextCollector()
@@ -107,7 +110,4 @@ def main_text(html: str | None) -> str | None:
         parser.close()
     except Exception:
         return None
-    text = _tidy(parser.article_parts) if parser.seen_article else ""
-    if not text:
-        text = _tidy(parser.all_parts)
-    return text or None
+    return _tidy(parser.article_parts) or None

@@ -58,6 +58,10 @@ def _apply(pdf: pd.DataFrame, state: tuple | None, value: str) -> pd.DataFrame:
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
                  partitions: int | None = None) -> DataFrame:
     """Add ``_row`` and ``_prev`` (see the module docstring); rows with null keys are kept as their own key."""
+    if df.schema[value].dataType == T.TimestampType():
+        # Python would see instants in the session's time zone; their microseconds have none.
+        scanned = ordered_scan(df.withColumn("_instant", F.unix_micros(value).cast("string")), keys, order, "_instant", partitions)
+        return scanned.withColumn("_prev", F.timestamp_micros(F.col("_prev").cast("long"))).drop("_instant")
     spark = df.sparkSession
     ship_package(spark)
     checkpoint_root(spark)

@@ -325,3 +325,17 @@ def semantic_search_dated(requests: DataFrame, chunks: DataFrame, arts: DataFram
 def research_search(requests: DataFrame, chunks: DataFrame, arts: DataFrame, **kw) -> DataFrame:
     """Every request answered with its own ticker and date filters applied."""
     return semantic_search(requests, chunks, arts, use_ticker=True, use_dates=True, **kw)
+
+
+def article_vector_search(requests: DataFrame, vectors: DataFrame, arts: DataFrame) -> DataFrame:
+    """Every request answered with the articles whose own vectors are nearest it.
+
+    A request's ticker and dates are compared with those stored beside the vectors.
+    """
+    candidates = vectors.select(F.col("id").alias("chunk_id"), F.col("embedding").alias("cvec"), F.col("ticker").alias("a_ticker"),
+                                F.col("published_utc").alias("a_published"), F.lit(True).alias("a_exists"))
+    ranked = exact_top_k(search_questions(requests, use_ticker=True, use_dates=True), candidates, n_chunks=vectors.count)
+    found = ranked.select("query_id", "rank", F.col("chunk_id").alias("id"), "distance")
+    return (found.join(vectors.select("id", "ticker", "title", "published_utc"), "id")
+            .join(arts.select("id", "article_url"), "id", "left")
+            .select("query_id", "rank", "id", "ticker", "title", "article_url", "published_utc", "distance"))

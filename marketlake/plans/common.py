@@ -28,9 +28,16 @@ def flat_news(spark: SparkSession, data_dir: str, dedup: bool = False) -> DataFr
     return news_src.news_flatten(raw(spark, data_dir, "news_items"), dedup=dedup)
 
 
-def articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One flattened row per article id, the first landed version."""
-    return news_ops.articles(flat_news(spark, data_dir))
+def articles(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """One flattened row per article id, the first landed version.
+
+    With ``columns``, only these and the ones that decide which version is first go
+    through the shuffle, not the article's texts.
+    """
+    flat = flat_news(spark, data_dir)
+    if columns:
+        flat = flat.select(*dict.fromkeys(["fetch_id", "id", *news_ops.ARRIVAL_ORDER, *columns]))
+    return news_ops.articles(flat)
 
 
 def articles_of(spark: SparkSession, data_dir: str):

@@ -14,8 +14,9 @@ from marketlake.operators import audit, embedding, news as news_ops, prices as p
 from marketlake.operators import research, search, text as text_ops, watchlist as watch_ops
 from marketlake.plans.common import (AS_OF, NOW, articles, articles_of, quotes, raw,
                                      requested_tickers, stored_prices, watched)
-from marketlake.schemas import NEWS_COLUMNS, PRICE_COLUMNS, RAW_TABLES
+from marketlake.schemas import ARTICLE_VECTORS, NEWS_COLUMNS, PRICE_COLUMNS, RAW_TABLES
 from marketlake.sources import feeds, news as news_src, prices as price_src
+from marketlake.sources.tables import read_parquet, table_path
 
 
 # Prices ---------------------------------------------------------------------
@@ -107,22 +108,22 @@ def ticker_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text each article is embedded from."""
-    return news_ops.embedding_text(articles(spark, data_dir))
+    return news_ops.embedding_text(articles(spark, data_dir, "title", "description", "published_utc"))
 
 
 def fetchable_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles with a fetchable URL."""
-    return news_ops.fetchable_articles(articles(spark, data_dir))
+    return news_ops.fetchable_articles(articles(spark, data_dir, "article_url"))
 
 
 def latest_news_per_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's 50 newest articles."""
-    return news_ops.latest_news_per_ticker(articles(spark, data_dir), n=50)
+    return news_ops.latest_news_per_ticker(articles(spark, data_dir, "title", "published_utc"), n=50)
 
 
 def article_page_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fetchable article with the HTML of its newest successful fetch."""
-    return news_ops.article_page_latest(articles(spark, data_dir), raw(spark, data_dir, "article_pages"))
+    return news_ops.article_page_latest(articles(spark, data_dir, "article_url"), raw(spark, data_dir, "article_pages"))
 
 
 def chunk_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +165,7 @@ def watchlist_news_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     # Rank within each ticker first: no user can see more than the five
     # newest articles of any ticker, so the join below stays small.
     per_ticker = Window.partitionBy("ticker").orderBy(newest, F.col("id"))
-    arts = (articles(spark, data_dir).select("id", "ticker", "title", "published_utc", "sentiment")
+    arts = (articles(spark, data_dir, "title", "published_utc", "sentiment").select("id", "ticker", "title", "published_utc", "sentiment")
             .withColumn("_r", F.row_number().over(per_ticker)).where(F.col("_r") <= 5).drop("_r"))
     per_user = Window.partitionBy("email").orderBy(newest, F.col("id"))
     return (pairs.join(arts, "ticker")
@@ -225,7 +226,8 @@ def watchlist_request_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def research_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted notes and reports with new serial ids; rejected ones with their reason."""
-    return research.research_log_append(raw(spark, data_dir, "research_requests"))
+    base = _stored(spark, "research")
+    return research.append_research(spark, raw(spark, data_dir, "research_requests"), f"{base}/notes", f"{base}/reports")
 
 
 # Vectors and search ---------------------------------------------------------
@@ -280,6 +282,13 @@ def research_search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
                                   raw(spark, data_dir, "chunk_vectors"), articles(spark, data_dir))
 
 
+def article_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles whose title and description are nearest each search request, within its ticker and dates."""
+    return search.article_vector_search(raw(spark, data_dir, "search_requests"),
+                                        read_parquet(spark, table_path(data_dir, "article_vectors"), ARTICLE_VECTORS),
+                                        articles(spark, data_dir, "article_url"))
+
+
 def ann_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cell of every indexable chunk vector in a spherical k-means index."""
     from marketlake.operators import ann
@@ -339,12 +348,12 @@ def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embed_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One vector per article from its embedding text."""
-    return embedding.embed_articles(news_ops.embedding_text(articles(spark, data_dir)), NOW)
+    return embedding.embed_articles(news_ops.embedding_text(articles(spark, data_dir, "title", "description", "published_utc")), NOW)
 
 
 def embed_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One vector per chunk not stored yet."""
-    arts = articles(spark, data_dir).select(F.col("id").alias("article_id"), "ticker")
+    arts = articles(spark, data_dir, "ticker").select(F.col("id").alias("article_id"), "ticker")
     return embedding.embed_chunks(new_chunk_rows(spark, data_dir), arts, NOW)
 
 
@@ -379,40 +388,44 @@ def news_ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The news document job run as a stream over the landed news files."""
     from marketlake.streaming import incremental as inc
     base = _stored(spark, "news-stream")
-    return inc.news_ingest_incremental(spark, data_dir, raw(spark, data_dir, "watchlist"), base,
-                                       f"{base}/_checkpoint", pattern="news_items.parquet")
+    landing, pattern = inc.landed_table(spark, data_dir, "news_items")
+    return inc.news_ingest_incremental(spark, landing, raw(spark, data_dir, "watchlist"), base,
+                                       f"{base}/_checkpoint", pattern=pattern)
 
 
 def price_ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price job run as a stream over the landed price responses."""
     from marketlake.streaming import incremental as inc
     base = _stored(spark, "price-stream")
-    return inc.price_ingest_incremental(spark, data_dir, raw(spark, data_dir, "watchlist"), base,
-                                        f"{base}/_checkpoint", pattern="price_responses.parquet")
+    landing, pattern = inc.landed_table(spark, data_dir, "price_responses")
+    return inc.price_ingest_incremental(spark, landing, raw(spark, data_dir, "watchlist"), base,
+                                        f"{base}/_checkpoint", pattern=pattern)
 
 
 def records_sync_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records sync run as a stream over the landed feed pages."""
     from marketlake.streaming import incremental as inc
     base = _stored(spark, "records-stream")
-    return inc.records_sync_incremental(spark, data_dir, base, f"{base}/_checkpoint", pattern="feed_pages.parquet")
+    landing, pattern = inc.landed_table(spark, data_dir, "feed_pages")
+    return inc.records_sync_incremental(spark, landing, base, f"{base}/_checkpoint", pattern=pattern)
 
 
 def watchlist_requests_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watchlist requests applied as a stream over the landed request files."""
     from marketlake.streaming import incremental as inc
     base = _stored(spark, "watch-stream")
+    landing, pattern = inc.landed_table(spark, data_dir, "watch_requests")
     table, _statuses = inc.watchlist_requests_incremental(
-        spark, data_dir, raw(spark, data_dir, "watchlist"), quotes(spark, data_dir), base,
-        f"{base}/_checkpoint", pattern="watch_requests.parquet")
+        spark, landing, raw(spark, data_dir, "watchlist"), quotes(spark, data_dir), base,
+        f"{base}/_checkpoint", pattern=pattern)
     return table
 
 
 # Audits ---------------------------------------------------------------------
 
 def embedding_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Article vectors per ticker and the latest embedding time."""
-    return audit.embedding_stats(embed_articles(spark, data_dir))
+    """Stored article vectors per ticker and the latest embedding time."""
+    return audit.embedding_stats(read_parquet(spark, table_path(data_dir, "article_vectors"), ARTICLE_VECTORS))
 
 
 def chunk_stats(spark: SparkSession, data_dir: str) -> DataFrame:

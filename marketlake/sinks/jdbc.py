@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.session import scratch_path
+
 
 def jdbc_scan(spark: SparkSession, url: str, table: str, properties: dict,
               partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
@@ -42,6 +44,8 @@ def serving_export(spark: SparkSession, rows: DataFrame, url: str, table: str, p
     export add nothing.
     """
     existing = spark.read.jdbc(url, f"(SELECT {key} FROM {table}) ids", properties=properties)
-    fresh = rows.join(existing, key, "left_anti")
+    staged = scratch_path(spark, "export")
+    rows.join(existing, key, "left_anti").write.parquet(staged)
+    fresh = spark.read.parquet(staged)  # the join would find nothing new once the rows are sent
     fresh.write.option("batchsize", str(batch_size)).jdbc(url, table, mode="append", properties=properties)
     return fresh

@@ -44,9 +44,10 @@ class UrllibTransport:
         import urllib.parse
         import urllib.request
         query = dict(params)
-        if self.key_env and os.environ.get(self.key_env):
+        url = path if path.startswith(("http://", "https://")) else f"{self.base_url}/{path.lstrip('/')}"
+        # The key belongs to the API; pages on other hosts must not see it.
+        if self.key_env and os.environ.get(self.key_env) and url.startswith(f"{self.base_url}/"):
             query[self.key_param] = os.environ[self.key_env]
-        url = path if path.startswith("http") else f"{self.base_url}/{path.lstrip('/')}"
         if query:
             url = f"{url}?{urllib.parse.urlencode(query)}"
         try:

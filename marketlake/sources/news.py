@@ -40,9 +40,15 @@ def ticker_sentiment_of(v, ticker) -> "F.Column":
     return F.get(F.filter(insights, lambda i: i["ticker"] == ticker), 0)
 
 
+INSTANT = r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?\s*(Z|[+-]\d{2}(:?\d{2})?)?\s*$"
+
+
 def parse_instant(c):
-    """ISO-8601 text with its zone as a timestamp; unreadable text gives null."""
-    return c.try_cast("timestamp")
+    """ISO-8601 text with its zone as a timestamp; unreadable text gives null.
+
+    The cast alone would read a time as today's and a year as its first day.
+    """
+    return F.when(c.rlike(INSTANT), c.try_cast("timestamp"))
 
 
 def news_flatten(news_items: DataFrame, dedup: bool = True) -> DataFrame:

@@ -15,6 +15,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
@@ -51,6 +57,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the raw input tables (``news_items``, ``price_responses``, ...) from a folder."""
+    # In a JSON object with a repeated key the last value counts, as in most JSON readers.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return read_parquet(spark, table_path(data_dir, name), RAW_TABLES[name])
 
 

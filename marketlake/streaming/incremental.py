@@ -30,7 +30,7 @@ from marketlake.schemas import (FEED_PAGES, NEWS, NEWS_ITEMS, PRICE_RESPONSES, P
                                 WATCH_REQUESTS, WATCHLIST)
 from marketlake.sinks.keyed import KeyedTable
 from marketlake.sources import news as news_src
-from marketlake.sources.tables import path_exists
+from marketlake.sources.tables import is_folder, path_exists, table_path
 
 STORED_NEWS = T.StructType(NEWS.fields + [T.StructField("position", T.IntegerType())])
 STORED_PRICES = T.StructType(PRICES.fields + [T.StructField("response_id", T.LongType())])
@@ -54,6 +54,15 @@ def landed_stream(spark: SparkSession, folder: str, schema: T.StructType, patter
     return reader.parquet(folder)
 
 
+def landed_table(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file pattern under which the files of a landed table are found.
+
+    A table is a folder of part files, or a single file beside those of other tables.
+    """
+    path = table_path(data_dir, name)
+    return (path, None) if is_folder(spark, path) else (data_dir, f"{name}.parquet")
+
+
 def run_available(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None]) -> None:
     """Process every landed file once, batch by batch, then stop."""
     query = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
