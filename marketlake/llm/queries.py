@@ -58,10 +58,15 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id, text, toxic`` of the documents that a toxicity scorer may learn from."""
+def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = 40_000) -> DataFrame:
+    """``doc_id, text, toxic`` of the documents that a toxicity scorer learns from.
+
+    Where more than ``most`` are labelled, a hash of the id picks that many, so the picked
+    labels can be sent to the texts instead of moving all texts to their labels.
+    """
     labels = labels.select("doc_id", "toxic").filter("toxic is not null").filter(~held_out())
-    return docs.select("doc_id", "text").join(labels, "doc_id")
+    picked = labels.orderBy(F.xxhash64(F.lit("learn"), "doc_id"), "doc_id").limit(most)
+    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -161,20 +161,25 @@ def fit_examples(labelled: DataFrame, max_terms: int = 2000, max_examples: int =
                  neighbours: int = 15) -> NearestExamples:
     """Learn from ``doc_id, text, toxic`` rows.
 
-    Terms are counted over all of them.  At most ``max_examples`` of each label become
+    Terms are counted over all of these.  At most ``max_examples``, half of each label, become
     neighbours and ``max_calibration`` others calibrate the votes, both picked by a hash
     of the id, so the index has a fixed size that fits every task.
     """
+    labelled = cut(labelled)
     chosen, total = telling_terms(labelled, max_terms)
     vocabulary = Vocabulary({t: i for i, t in enumerate(chosen["term"])},
                             np.log(1 + total / np.maximum(chosen["n"].to_numpy(np.float64), 1)))
     draw = F.xxhash64(F.lit("example"), "doc_id")
     half = F.pmod(draw, F.lit(2))
-    parts = [labelled.filter((half == 0) & (F.col("toxic") == y)).orderBy(draw, "doc_id").limit(max_examples // 2)
-             for y in (0, 1)]
-    examples = parts[0].unionByName(parts[1]).toPandas()
+
+    def texts_of(rows: DataFrame, most: int) -> pd.DataFrame:
+        # Only ids are sorted; texts are fetched for those picked.
+        picked = rows.select("doc_id").orderBy(draw, "doc_id").limit(most)
+        return labelled.join(F.broadcast(picked), "doc_id", "left_semi").toPandas().sort_values("doc_id", ignore_index=True)
+
+    examples = pd.concat([texts_of(labelled.filter((half == 0) & (F.col("toxic") == y)), max_examples // 2) for y in (0, 1)])
     model = NearestExamples(vocabulary, examples, neighbours)
-    model.calibrate(labelled.filter(half == 1).orderBy(draw, "doc_id").limit(max_calibration).toPandas())
+    model.calibrate(texts_of(labelled.filter(half == 1), max_calibration))
     return model
 
 
