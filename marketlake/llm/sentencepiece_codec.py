@@ -22,8 +22,8 @@ from marketlake.session import ship_package
 
 BLANK = "▁"  # how pieces write a space
 PACK = 5  # characters per key of the suffix array
-CHARS = 300_000  # distinct text indexed at a time
-TEXTS = 6_000_000  # characters of whole texts whose words are collected together
+CHARS = 150_000  # distinct text indexed at a time
+TEXTS = 2_000_000  # characters of whole texts whose words are collected together
 NEVER = np.int64(1) << 40
 MEMO = 1 << 20
 
