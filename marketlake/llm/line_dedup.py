@@ -7,10 +7,14 @@ overlap, so a long repeated passage is covered from end to end.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.staging import cut
+from marketlake.session import ship_package
 
 WINDOW = 3
 # A line ends before the next line with text, or after a sentence: passages are often set as one long line.
@@ -32,15 +36,14 @@ def _windows(hashes: Column, sizes: Column, min_chars: int) -> Column:
     return F.slice(F.transform(hashes, one), F.lit(1), F.greatest(F.size(hashes) - (WINDOW - 1), F.lit(1)))
 
 
-def _without(lines: Column, starts: Column) -> Column:
+def without(lines: Sequence[str], starts: Sequence[int]) -> str:
     """The text of ``lines`` without those that the windows at ``starts`` (sorted) cover."""
-    # Windows that touch merge into one range of lines; what lies between ranges stays.
-    firsts = F.filter(starts, lambda p, i: (i == 0) | (p - F.get(starts, i - 1) > WINDOW))
-    ends = F.transform(F.filter(starts, lambda p, i: (i == F.size(starts) - 1) | (F.get(starts, i + 1) - p > WINDOW)),
-                       lambda p: p + WINDOW)
-    froms, tos = F.concat(F.array(F.lit(0)), ends), F.concat(firsts, F.array(F.size(lines)))
-    kept = F.zip_with(froms, tos, lambda a, b: F.array_join(F.slice(lines, a + 1, F.greatest(b - a, F.lit(0))), ""))
-    return F.array_join(F.filter(F.transform(kept, lambda s: F.btrim(s, F.lit(" \n"))), lambda s: s != ""), "\n")
+    kept, at = [], 0
+    for start in starts:
+        kept.append("".join(lines[at:start]).strip(" \n"))
+        at = start + WINDOW
+    kept.append("".join(lines[at:]).strip(" \n"))
+    return "\n".join(part for part in kept if part)
 
 
 def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 30) -> DataFrame:
@@ -70,10 +73,15 @@ def line_dedup(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     unchanged.  Null and empty texts stay as they are; rows with the same id are taken as
     one document; all other columns are kept.
     """
+    ship_package(docs.sparkSession)
     starts = repeated_windows(docs, id_col, text_col, min_chars).withColumnRenamed(id_col, "__id")
     joined = docs.join(starts, docs[id_col] == F.col("__id"), "left")
-    # A column of its own, so that a text is split once and not for every range that is cut out.
-    joined = joined.withColumn("__lines", F.when(F.col("starts").isNotNull(), _lines(docs[text_col])))
-    text = F.when(F.col("starts").isNull(), docs[text_col]).otherwise(_without(F.col("__lines"), F.col("starts")))
+
+    @F.pandas_udf("string")
+    def cut_out(lines: pd.Series, starts: pd.Series) -> pd.Series:
+        return pd.Series([None if at is None else without(line, at) for line, at in zip(lines, starts)], dtype=object)
+
+    lines = F.when(F.col("starts").isNotNull(), _lines(docs[text_col]))
+    text = F.coalesce(cut_out(lines, F.col("starts")), docs[text_col])
     return joined.select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns],
                          F.coalesce(F.size("starts"), F.lit(0)).alias("n_repeated"))
