@@ -128,7 +128,7 @@ def article_page_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chunk_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlapping 800-character windows of each article's description."""
-    arts = articles(spark, data_dir).select(F.col("id").alias("article_id"), "description")
+    arts = articles(spark, data_dir, "description").select(F.col("id").alias("article_id"), "description")
     return text_ops.chunk_text(arts, text_col="description", id_col="article_id")
 
 
@@ -239,9 +239,8 @@ def embedding_dimension_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chunks_with_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored chunk with its article's metadata (null for orphans)."""
-    a = articles(spark, data_dir).select(F.col("id").alias("article_id"),
-                                         F.col("ticker").alias("article_ticker"), "title",
-                                         "article_url", "published_utc")
+    a = articles(spark, data_dir, "title", "article_url", "published_utc").select(
+        F.col("id").alias("article_id"), F.col("ticker").alias("article_ticker"), "title", "article_url", "published_utc")
     c = raw(spark, data_dir, "chunk_vectors").select("id", "article_id", "ticker", "chunk_index",
                                                      "chunk_text")
     return c.join(a, "article_id", "left").select(
@@ -251,7 +250,7 @@ def chunks_with_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chunks_for_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored chunks under their article's ticker; orphans drop out."""
-    a = articles(spark, data_dir).select(F.col("id").alias("article_id"), "ticker")
+    a = articles(spark, data_dir, "ticker").select(F.col("id").alias("article_id"), "ticker")
     c = raw(spark, data_dir, "chunk_vectors").select("id", "article_id", "chunk_index", "chunk_text")
     return c.join(a, "article_id", "inner").select("ticker", "id", "article_id", "chunk_index",
                                                    "chunk_text")
