@@ -11,7 +11,7 @@ from marketlake.llm.components import connected_components
 from marketlake.llm.embedding_dedup import embedding_dedup, encode, estimate, lowest_estimate, rotation
 from marketlake.llm.exact_dedup import exact_dedup
 from marketlake.llm.line_dedup import line_dedup
-from marketlake.llm.ngram_join import ngram_join, row_signatures, shared_counts
+from marketlake.llm.ngram_join import COUNTER_BITS, first_columns, may_link, ngram_join, shared_counts, sketch
 from marketlake.llm.shingles import shingle_set, word_hashes
 
 DOCS = "doc_id long, text string, digest string"
@@ -67,8 +67,9 @@ def test_word_hashes_do_not_depend_on_place_or_case():
 
 
 @pytest.mark.parametrize("percent", [80, 90])
-def test_similar_rows_have_an_equal_block(percent):
+def test_similar_rows_meet_and_pass_the_sketches(percent):
     rng = np.random.default_rng(percent)
+    common = rng.integers(0, 256, 1 << COUNTER_BITS).astype(np.uint8)
     for _ in range(1500):
         size = int(rng.integers(1, 400))
         both = rng.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2)
@@ -76,7 +77,17 @@ def test_similar_rows_have_an_equal_block(percent):
         split = int(rng.integers(0, spare + 1))
         more = rng.integers(0, 1 << 63, spare, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
         a, b = (np.unique(np.concatenate((both, part))) for part in (more[:split], more[split:]))
-        assert set(row_signatures(a, percent)) & set(row_signatures(b, percent))
+        assert set(first_columns(a, common, percent)) & set(first_columns(b, common, percent))
+        found = list(may_link(np.array([len(a), len(b)]), [sketch(a, percent), sketch(b, percent)], percent))
+        assert [(start, reached.tolist()) for start, reached in found] == [(0, [1])]
+
+
+def test_sketches_tell_unrelated_rows_apart():
+    rng = np.random.default_rng(2)
+    rows = [np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64)) for size in (300, 310, 320, 330)]
+    rows.append(rows[1][5:])
+    found = list(may_link(np.array([len(r) for r in rows]), [sketch(r, 80) for r in rows], 80))
+    assert [(start, reached.tolist()) for start, reached in found] == [(1, [4])]
 
 
 def test_shared_counts_match_set_intersections():
@@ -98,6 +109,7 @@ def test_ngram_join_matches_comparing_all_pairs(spark):
             for _ in range(k):
                 text[rng.randrange(len(text))] = "edit"
             rows.append((200 + 4 * i + k, " ".join(text), "x"))
+    rows += rows[-5:] * 3  # repeated rows change nothing
     sets = {i: set(shingle_set((t or "").encode(), 3).tolist()) for i, t, _ in rows}
     links = [(a, b) for a in sets for b in sets if a < b and sets[a] and sets[b]
              and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])]
