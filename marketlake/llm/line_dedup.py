@@ -3,26 +3,79 @@
 Every three consecutive lines are one window.  A window that occurs more than once in the
 corpus stays where it comes first; at its later places the lines it covers go.  Windows
 overlap, so a long repeated passage is covered from end to end.
+
+Passages are often set as one long line, so lines also end after sentences and, within long
+sentences, at words that their neighbours decide.  A passage is therefore divided in the
+same way wherever it stands, except for a few words at its ends.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
+from marketlake.llm.shingles import mix
 from marketlake.llm.staging import cut
 from marketlake.session import ship_package
 
 WINDOW = 3
-# A line ends before the next line with text, or after a sentence: passages are often set as one long line.
-LINE_ENDS = r"(?<=\n)(?=[\t ]*\S)|(?<=[.!?])(?= +\S)"
-
-
-def _lines(text: Column) -> Column:
-    return F.split(text, LINE_ENDS)
+REACH = 3  # within a sentence, a line ends after a word whose hash is the lowest among so many on either side
+
+# Scripts that set no blanks between words: there, each character counts as a word, with the marks on it.
+_UNSPACED = [(0x0E00, 0x10A0), (0x1780, 0x1800), (0x2E80, 0xA4D0), (0xF900, 0xFB00), (0x20000, 0x32000)]
+_ALONE = np.zeros(0x110000, bool)
+for _low, _high in _UNSPACED:
+    _ALONE[_low:_high] = [unicodedata.category(chr(c))[0] != "M" for c in range(_low, _high)]
+_BLANK = np.zeros(0x110000, bool)
+_BLANK[[0x20, *range(0x09, 0x0E)]] = True
+
+
+def split_lines(text: str) -> list[str]:
+    """The lines of a text, which joined give the text again."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    blank = _BLANK[codes]
+    inside = ~blank
+    first = inside.copy()
+    first[1:] &= blank[:-1] | _ALONE[codes[1:]]
+    starts = np.flatnonzero(first)
+    if len(starts) < 2:
+        return [text]
+    # A word ends where blanks or the next word begin.
+    last = inside.copy()
+    last[:-1] &= blank[1:] | first[1:]
+    word_ends = np.flatnonzero(last) + 1
+    ends = word_ends[:-1]
+
+    breaks = np.concatenate(([-1], np.flatnonzero(codes == 10)))
+    newline = breaks[np.searchsorted(breaks, starts[1:]) - 1]
+    broken = newline >= ends
+    final = codes[word_ends - 1].astype(np.int64)
+    stop = ((final == 0x2E) | (final == 0x21) | (final == 0x3F))[:-1] & (codes[ends] == 0x20)
+    over = broken | stop
+
+    if len(starts) > 2 * REACH:
+        # Length, first, middle and last character tell words apart well enough here.
+        size = word_ends - starts
+        hashes = mix(((size << 42) ^ (final << 32) ^ (codes[starts].astype(np.int64) << 21) ^ codes[starts + size // 2]).view(np.uint64))
+        sentence = np.concatenate(([0], np.cumsum(over)))
+        n = len(starts) - 2 * REACH
+        lowest = sentence[:n] == sentence[2 * REACH:]
+        for k in range(2 * REACH + 1):
+            lowest &= hashes[REACH: REACH + n] <= hashes[k: k + n]
+        over[REACH: REACH + n] |= lowest
+    at = [0, *np.where(broken, newline + 1, ends)[over].tolist(), len(text)]
+    return [text[a:b] for a, b in zip(at, at[1:])]
+
+
+@F.pandas_udf(ArrayType(StringType()))
+def _lines(texts: pd.Series) -> pd.Series:
+    return pd.Series([None if t is None else split_lines(t) for t in texts], dtype=object)
 
 
 def _windows(hashes: Column, sizes: Column, min_chars: int) -> Column:
@@ -78,10 +131,10 @@ def line_dedup(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     joined = docs.join(starts, docs[id_col] == F.col("__id"), "left")
 
     @F.pandas_udf("string")
-    def cut_out(lines: pd.Series, starts: pd.Series) -> pd.Series:
-        return pd.Series([None if at is None else without(line, at) for line, at in zip(lines, starts)], dtype=object)
+    def cut_out(texts: pd.Series, starts: pd.Series) -> pd.Series:
+        return pd.Series([None if at is None else without(split_lines(t), at) for t, at in zip(texts, starts)], dtype=object)
 
-    lines = F.when(F.col("starts").isNotNull(), _lines(docs[text_col]))
-    text = F.coalesce(cut_out(lines, F.col("starts")), docs[text_col])
+    repeating = F.when(F.col("starts").isNotNull(), docs[text_col])
+    text = F.coalesce(cut_out(repeating, F.col("starts")), docs[text_col])
     return joined.select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns],
                          F.coalesce(F.size("starts"), F.lit(0)).alias("n_repeated"))

@@ -59,6 +59,24 @@ def test_line_dedup_keeps_the_first_place_of_a_passage(spark):
     assert line_dedup(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_line_dedup_finds_passages_inside_long_sentences(spark):
+    rng = random.Random(3)
+
+    def words(n, letters="abcdefghij", blank=" "):
+        return blank.join("".join(rng.choices(letters, k=rng.randint(2, 8))) for _ in range(n))
+
+    rows = []
+    for i, passage in enumerate([words(60), words(60), words(60, "天地玄黄宇宙洪荒日月盈昃", "")]):
+        rows += [(2 * i + k, f"{words(20)} {passage} {words(20)}", passage) for k in (0, 1)]
+    got = {r.doc_id: r for r in line_dedup(spark.createDataFrame(rows, DOCS)).collect()}
+    for i, text, passage in rows:
+        assert (got[i].text == text) == (i % 2 == 0)
+        if i % 2:
+            start, end = text.split(passage)
+            assert got[i].text.startswith(start.strip()) and got[i].text.endswith(end.strip())
+            assert len(text) - len(got[i].text) > len(passage) / 2
+
+
 def test_word_hashes_do_not_depend_on_place_or_case():
     a, b = word_hashes(b"one Two  three"), word_hashes(b"\n\tzero ONE two\x0bTHREE")
     assert a.tolist() == b[1:].tolist() and len(set(b.tolist())) == 4
