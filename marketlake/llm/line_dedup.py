@@ -78,37 +78,44 @@ def _lines(texts: pd.Series) -> pd.Series:
     return pd.Series([None if t is None else split_lines(t) for t in texts], dtype=object)
 
 
-def _windows(hashes: Column, sizes: Column, min_chars: int) -> Column:
-    """A fingerprint for every window; null where it has too few characters to tell.
-
-    A text of fewer lines than a window is one window.
-    """
+def _windows(hashes: Column) -> Column:
+    """A fingerprint for every window.  A text of fewer lines than a window is one window."""
     def one(h: Column, i: Column) -> Column:
-        size = F.aggregate(F.slice(sizes, i + 1, F.lit(WINDOW)), F.lit(0), lambda a, b: a + b)
-        return F.when(size >= min_chars, F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2)))
+        return F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2))
     return F.slice(F.transform(hashes, one), F.lit(1), F.greatest(F.size(hashes) - (WINDOW - 1), F.lit(1)))
 
 
-def without(lines: Sequence[str], starts: Sequence[int]) -> str:
-    """The text of ``lines`` without those that the windows at ``starts`` (sorted) cover."""
-    kept, at = [], 0
+def without(text: str, starts: Sequence[int], min_chars: int) -> tuple[str, int]:
+    """The text without the passages that the windows at ``starts`` (sorted) cover, and the number of these windows.
+
+    Windows that overlap or touch are one passage; it stays if it has fewer than ``min_chars`` characters.
+    """
+    lines, passages = split_lines(text), []  # first line, line behind the last, windows
     for start in starts:
-        kept.append("".join(lines[at:start]).strip(" \n"))
-        at = start + WINDOW
+        if passages and start <= passages[-1][1]:
+            passages[-1][1:] = start + WINDOW, passages[-1][2] + 1
+        else:
+            passages.append([start, start + WINDOW, 1])
+    kept, at, found = [], 0, 0
+    for start, end, windows in passages:
+        if sum(map(len, lines[start:end])) >= min_chars:
+            kept.append("".join(lines[at:start]).strip(" \n"))
+            at, found = end, found + windows
+    if not found:
+        return text, 0
     kept.append("".join(lines[at:]).strip(" \n"))
-    return "\n".join(part for part in kept if part)
+    return "\n".join(part for part in kept if part), found
 
 
-def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 30) -> DataFrame:
+def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, starts``: the first line of every window that occurs earlier in the corpus.
 
     Earlier means a smaller id, or the same id and an earlier line.
     """
     hashed = (docs.select(id_col, _lines(F.col(text_col)).alias("lines"))
-              .select(id_col, F.transform("lines", lambda s: F.xxhash64(F.trim(F.btrim(s, F.lit("\n"))))).alias("hashes"),
-                      F.transform("lines", F.length).alias("sizes")))
-    windows = cut(hashed.select(id_col, _windows(F.col("hashes"), F.col("sizes"), min_chars).alias("windows")))
-    places = windows.select(F.col(id_col).alias("id"), F.posexplode("windows").alias("line", "window")).filter("window is not null")
+              .select(id_col, F.transform("lines", lambda s: F.xxhash64(F.trim(F.btrim(s, F.lit("\n"))))).alias("hashes")))
+    windows = cut(hashed.select(id_col, _windows(F.col("hashes")).alias("windows")))
+    places = windows.select(F.col(id_col).alias("id"), F.posexplode("windows").alias("line", "window"))
     place = F.struct("id", "line")
     first = (places.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last"))
              .filter("first != last").select("window", "first"))
@@ -119,22 +126,23 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def line_dedup(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 30) -> DataFrame:
     """``docs`` with repeated passages removed from ``text_col`` and the number of windows found in ``n_repeated``.
 
-    Lines are compared without the blanks around them.  Windows of fewer than ``min_chars``
-    characters are too short to be a passage and stay.  A line of which the corpus has no
-    earlier copy is never removed.  A text that repeats others entirely becomes empty.
+    Lines are compared without the blanks around them.  Passages of fewer than ``min_chars``
+    characters stay; windows that overlap or touch are one passage.  A line of which the
+    corpus has no earlier copy is never removed.  A text that repeats others entirely becomes empty.
     Where lines were cut out, what remains is joined by a line break; other texts are
     unchanged.  Null and empty texts stay as they are; rows with the same id are taken as
     one document; all other columns are kept.
     """
     ship_package(docs.sparkSession)
-    starts = repeated_windows(docs, id_col, text_col, min_chars).withColumnRenamed(id_col, "__id")
+    starts = repeated_windows(docs, id_col, text_col).withColumnRenamed(id_col, "__id")
     joined = docs.join(starts, docs[id_col] == F.col("__id"), "left")
 
-    @F.pandas_udf("string")
-    def cut_out(texts: pd.Series, starts: pd.Series) -> pd.Series:
-        return pd.Series([None if at is None else without(split_lines(t), at) for t, at in zip(texts, starts)], dtype=object)
+    @F.pandas_udf("text string, n int")
+    def cut_out(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([(None, 0) if at is None else without(t, at, min_chars) for t, at in zip(texts, starts)],
+                            columns=["text", "n"])
 
     repeating = F.when(F.col("starts").isNotNull(), docs[text_col])
-    text = F.coalesce(cut_out(repeating, F.col("starts")), docs[text_col])
-    return joined.select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns],
-                         F.coalesce(F.size("starts"), F.lit(0)).alias("n_repeated"))
+    joined = joined.withColumn("__cut", cut_out(repeating, F.col("starts")))
+    text = F.coalesce("__cut.text", docs[text_col])
+    return joined.select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns], F.col("__cut.n").alias("n_repeated"))

@@ -77,6 +77,14 @@ def test_line_dedup_finds_passages_inside_long_sentences(spark):
             assert len(text) - len(got[i].text) > len(passage) / 2
 
 
+def test_line_dedup_finds_passages_of_short_lines(spark):
+    column = "\n".join(str(n * n) for n in range(40))
+    rows = [(1, column, "x"), (2, f"Own start.\n{column}\nOwn end.", "x"), (3, "7\n" * 1000, "x"), (4, "0\n1\n4\n9", "x")]
+    got = {r.doc_id: r for r in line_dedup(spark.createDataFrame(rows, DOCS)).collect()}
+    assert (got[1].text, got[2].text) == (column, "Own start.\nOwn end.")
+    assert got[3].text == "7" and got[4].text == rows[3][1]
+
+
 def test_word_hashes_do_not_depend_on_place_or_case():
     a, b = word_hashes(b"one Two  three"), word_hashes(b"\n\tzero ONE two\x0bTHREE")
     assert a.tolist() == b[1:].tolist() and len(set(b.tolist())) == 4
