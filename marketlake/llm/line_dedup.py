@@ -108,19 +108,22 @@ def without(text: str, starts: Sequence[int], min_chars: int) -> tuple[str, int]
 
 
 def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col, starts``: the first line of every window that occurs earlier in the corpus.
+    """``id, digest, starts``: the first line of every window that occurs earlier in the corpus.
 
-    Earlier means a smaller id, or the same id and an earlier line.
+    Earlier means a smaller id (null is the smallest), the same id and a smaller ``digest``
+    of the text, or the same text and an earlier line.
     """
-    hashed = (docs.select(id_col, _lines(F.col(text_col)).alias("lines"))
-              .select(id_col, F.transform("lines", lambda s: F.xxhash64(F.trim(F.btrim(s, F.lit("\n"))))).alias("hashes")))
-    windows = cut(hashed.select(id_col, _windows(F.col("hashes")).alias("windows")))
-    places = windows.select(F.col(id_col).alias("id"), F.posexplode("windows").alias("line", "window"))
-    place = F.struct("id", "line")
-    first = (places.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-             .filter("first != last").select("window", "first"))
+    hashed = (docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"), _lines(F.col(text_col)).alias("lines"))
+              .select("id", "digest", F.transform("lines", lambda s: F.xxhash64(F.trim(F.btrim(s, F.lit("\n"))))).alias("hashes")))
+    windows = cut(hashed.select("id", "digest", _windows(F.col("hashes")).alias("windows")))
+    places = windows.select("id", "digest", F.posexplode("windows").alias("line", "window"))
+    # What differs from line to line stands together, so that a shuffle compresses well.
+    places = places.select("id", "digest", "window", "line")
+    place = F.struct("id", "digest", "line")
+    first = (places.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+             .filter("n > 1").select("window", "first"))
     return (places.join(first, "window").filter(place != F.col("first"))
-            .groupBy(F.col("id").alias(id_col)).agg(F.array_sort(F.collect_set("line")).alias("starts")))
+            .groupBy("id", "digest").agg(F.array_sort(F.collect_set("line")).alias("starts")))
 
 
 def line_dedup(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 30) -> DataFrame:
@@ -130,12 +133,12 @@ def line_dedup(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     characters stay; windows that overlap or touch are one passage.  A line of which the
     corpus has no earlier copy is never removed.  A text that repeats others entirely becomes empty.
     Where lines were cut out, what remains is joined by a line break; other texts are
-    unchanged.  Null and empty texts stay as they are; rows with the same id are taken as
-    one document; all other columns are kept.
+    unchanged.  Null and empty texts stay as they are; rows with the same id and text are
+    taken as one document, others never; all other columns are kept.
     """
     ship_package(docs.sparkSession)
-    starts = repeated_windows(docs, id_col, text_col).withColumnRenamed(id_col, "__id")
-    joined = docs.join(starts, docs[id_col] == F.col("__id"), "left")
+    starts = repeated_windows(docs, id_col, text_col).withColumnsRenamed({"id": "__id", "digest": "__digest"})
+    joined = docs.join(starts, docs[id_col].eqNullSafe(F.col("__id")) & (F.xxhash64(docs[text_col]) == F.col("__digest")), "left")
 
     @F.pandas_udf("text string, n int")
     def cut_out(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:

@@ -85,6 +85,15 @@ def test_line_dedup_finds_passages_of_short_lines(spark):
     assert got[3].text == "7" and got[4].text == rows[3][1]
 
 
+def test_line_dedup_tells_texts_with_one_id_apart(spark):
+    passage = "The first line of a passage.\nThe second line of a passage.\nThe third line of a passage."
+    own = {(i, k): "\n".join(f"Row {i} {k} has line {n} alone." for n in range(3)) for i in (None, 5) for k in "ab"}
+    rows = [(i, f"{passage}\n{text}" if k == "a" else f"{text}\n{passage}", "x") for (i, k), text in own.items()]
+    got = [r.text for r in line_dedup(spark.createDataFrame(rows, DOCS)).collect()]
+    assert sum(passage in t for t in got) == 1
+    assert sorted(t.replace(passage, "").strip() for t in got) == sorted(own.values())
+
+
 def test_word_hashes_do_not_depend_on_place_or_case():
     a, b = word_hashes(b"one Two  three"), word_hashes(b"\n\tzero ONE two\x0bTHREE")
     assert a.tolist() == b[1:].tolist() and len(set(b.tolist())) == 4
