@@ -18,6 +18,13 @@ from marketlake.llm.toxicity import toxicity
 from marketlake.session import scratch_path
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row`` of its own for each, also where ids are null or repeated; stored, so it stays the same."""
+    path = scratch_path(docs.sparkSession, "rows")
+    docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that are more likely toxic than not, judging by the labelled ones."""
     labelled = labelled_texts(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -32,14 +39,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that shares most five-word sequences."""
-    kept = ngram_join(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    rows = numbered(docs)
+    groups = ngram_join(rows, id_col="row").select(F.col("doc_id").alias("row"), "component_id")
+    first = groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents as often as their source's target asks; one taken twice is two rows."""
-    taken = mix_sources(docs).filter("copies > 0").select("doc_id", "copies")
-    return (docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    rows = numbered(docs)
+    taken = mix_sources(rows, id_col="row").filter("copies > 0").select(F.col("doc_id").alias("row"), "copies")
+    return (rows.join(taken, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
             .select(*docs.columns))
 
 

@@ -105,3 +105,14 @@ def test_pipeline(spark, root):
     import corpus_pipeline
     got = corpus_pipeline.run(spark, os.path.join(root, "sf0.001"))
     assert got.count() > 0 and got.filter("size(piece_ids) = 0").count() == 0
+
+
+def test_pipeline_keeps_rows_with_null_and_repeated_ids(spark):
+    import corpus_pipeline
+    texts = [" ".join(f"{name}{i}" for i in range(50)) for name in "abcd"]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3])] + [(8, "the same words in every row " * 3)] * 20
+    table = spark.createDataFrame([(i, t, "web") for i, t in rows], "doc_id long, text string, source string")
+    left = corpus_pipeline.drop_near_copies(spark, table, "").collect()
+    assert sorted(r.text for r in left) == sorted({t for _, t in rows})
+    mixed = corpus_pipeline.mix(spark, table, "").collect()
+    assert {r.doc_id for r in mixed} == {None, 7, 8} and len(rows) <= len(mixed) <= 2 * len(rows)
