@@ -19,9 +19,9 @@ NAMED = {
     "blueoak": ["blue oak model *license"],
     "boost": ["boost software *license"],
     "bsd": ["bsd *license", "bsd style *license", "*redistribution and use in source and binary forms with or without modification"],
-    "bsd-2-clause": ["bsd 2 clause *license", "simplified bsd *license", "freebsd *license", "2 clause *bsd"],
-    "bsd-3-clause": ["bsd 3 clause *license", "new bsd *license", "revised bsd *license", "modified bsd *license", "3 clause *bsd"],
-    "bsd-4-clause": ["bsd 4 clause *license", "original bsd *license", "4 clause *bsd"],
+    "bsd-2-clause": ["bsd 2 clause *license", "simplified bsd *license", "freebsd *license", "2 clause *bsd", "*bsd 2 clause"],
+    "bsd-3-clause": ["bsd 3 clause *license", "new bsd *license", "revised bsd *license", "modified bsd *license", "3 clause *bsd", "*bsd 3 clause"],
+    "bsd-4-clause": ["bsd 4 clause *license", "original bsd *license", "4 clause *bsd", "*bsd 4 clause"],
     "bsl": ["business source *license"],
     "cc0": ["*cc0", "creative *commons zero", "creative *commons public domain dedication"],
     "cc": ["creative *commons(?: license)?"],
@@ -84,6 +84,13 @@ VERSIONS = {
     "osl": ["1 0", "2 0", "2 1", "3 0"], "php": ["3 0", "3 01"], "psf": ["2 0"], "zpl": ["1 1", "2 0", "2 1"],
 }
 
+# Short names that with a version can only mean the licence.
+SHORT = ["afl", "apache", "apsl", "artistic", "cddl", "cpl", "ecl", "epl", "eupl", "gfdl", "lppl", "mpl", "ofl", "osl", "zpl"]
+
+# SPDX identifiers that differ from the label.
+SPDX = {"boost": "bsl", "bsl": "busl", "copyleft-next": "copyleft next", "mit": "(?:mit|x11)", "mulan": "mulanpsl", "ogl": "ogl(?: uk)?",
+        "psf": "(?:psf|python)"}
+
 # GNU licences: words of the name, versions.
 GNU = {
     "gpl": (["gnu general public *license", "general public *license", "gnu *gpl", "*gpl"], ["1", "2", "3"]),
@@ -117,6 +124,25 @@ def _dashed(version: str) -> str:
     return version.replace(" ", ".")
 
 
+def _spdx_rules() -> list[dict]:
+    """Signatures of licences behind ``SPDX-License-Identifier``, up to the fourth of an expression.
+
+    Those of later places start and end further on, and rank below the first, so that none
+    of them hides another.
+    """
+    joint = "(?:or(?! later)|and)"
+    before = f"(?: (?!{joint} )[^ ]+){{1,10}} {joint}"
+    found = []
+    for label in NAMED:
+        name = SPDX.get(label, label.replace("-", " "))
+        named = [(label, name)] + [(f"{label}-{_dashed(v)}", f"{name} {v}") for v in VERSIONS.get(label, [])]
+        for full, words in named:
+            for place, start in enumerate(["spdx license identifier", "spdx license identifier", "license identifier", "identifier"]):
+                found.append({"keyword": "spdx", "lead": -max(place - 1, 0), "pattern": f"^{start}{before * place} {words}(?= |$)",
+                              "priority": 2 if place else 3, "weight": 1.0, "label": full})
+    return found
+
+
 def rules() -> list[dict]:
     """All signatures as ``keyword, lead, pattern, priority, weight, label``."""
     found: list[tuple[str, int, float, str]] = []
@@ -125,11 +151,20 @@ def rules() -> list[dict]:
             found.append((label, 2, 0.8, s))
             for version in VERSIONS.get(label, []):
                 found.append((f"{label}-{_dashed(version)}", 3, 1.0, s + _VERSION + version.replace(" 0", "(?: 0)?")))
+                if s.endswith(" *license"):
+                    for v in {version, version.removesuffix(" 0")}:
+                        found.append((f"{label}-{_dashed(version)}", 3, 1.0, s.replace("*", f"v?{v} *")))
+        if label in SHORT:
+            for version in VERSIONS[label]:
+                found.append((f"{label}-{_dashed(version)}", 3, 1.0, f"*{label} (?:version |v ?)?{version}"))
+                found.append((f"{label}-{_dashed(version)}", 3, 1.0, f"*{label}v{version.replace(' 0', '(?: 0)?')}"))
     for label, (signatures, versions) in GNU.items():
         for s in signatures:
             found.append((label, 2, 0.8, s))
             for version in versions:
                 found.append((f"{label}-{_dashed(version)}", 3, 1.0, s + _VERSION + version + "(?: 0)?"))
+        for version in versions:
+            found += [(f"{label}-{_dashed(version)}", 3, 1.0, f"*{label}{v}{version}(?: 0)?") for v in ("v", "")]
     for short, long in CC.items():
         for version in CC_VERSIONS:
             label = f"cc-{short}-{_dashed(version)}"
@@ -143,4 +178,4 @@ def rules() -> list[dict]:
     return [{"keyword": s.split("*")[1].split(" ")[0].split("(")[0].replace("licen[cs]e", "license"),
              "lead": s.split("*")[0].count(" "), "pattern": "^" + s.replace("*", "") + "(?= |$)",
              "priority": priority, "weight": weight, "label": label}
-            for label, priority, weight, s in found]
+            for label, priority, weight, s in found] + _spdx_rules()

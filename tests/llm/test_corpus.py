@@ -32,6 +32,17 @@ def test_license_labels(spark):
     assert (got[4].n_base, got[4].first_word, got[4].last_word) == (2, 2, 8)
 
 
+def test_license_short_forms(spark):
+    wanted = {
+        "SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: BSL-1.0": "boost-1.0",
+        "SPDX-License-Identifier: GPL-2.0-or-later OR MIT": "gpl-2,mit", "SPDX-License-Identifier: (MIT OR ISC OR Zlib) AND Apache-2.0": "apache-2.0,isc,mit,zlib",
+        "Apache-2.0": "apache-2.0", "BSD-3-Clause": "bsd-3-clause", "MPL-2.0": "mpl-2.0", "under the Apache 2.0 license": "apache-2.0",
+        "Apache 2 License": "apache-2.0", "GPLv2": "gpl-2", "LGPLv2.1+": "lgpl-2.1", "AGPLv3": "agpl-3", "MPLv2": "mpl-2.0",
+        "he came mit Apache and Ruby 2.0": ""}
+    got = {r.doc_id: r.labels for r in license_scan(docs(spark, list(wanted))).collect()}
+    assert [got[i] for i in range(len(wanted))] == list(wanted.values())
+
+
 def test_secrets(spark):
     middle = b"a1B2c3D4e5F6g7H8i9J0k1L2m3N4o5"  # all credentials here are made up for the test
     good, bad = (f"ghp_{middle.decode()}{c}" for c in (checksum(middle).decode(), "000000"))
