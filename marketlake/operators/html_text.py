@@ -1,6 +1,6 @@
 """Main-text extraction for one HTML page (stdlib parser, tolerant of broken markup).
 
-Takes the ``<article>`` element; drops script, style, navigation, header,
+Takes the ``<article>`` element, or the whole body where that has no text; drops script, style, navigation, header,
 footer, aside, form and ad blocks; decodes entities; joins paragraph texts
 with newlines.
 """
@@ -11,7 +11,7 @@ import re
 from html.parser import HTMLParser
 
 # Elements whose content is never article text.
-SKIP_TAGS = {"script", "style", "noscript", "nav", "header", "footer", "aside", "form",
+SKIP_TAGS = {"title", "script", "style", "noscript", "nav", "header", "footer", "aside", "form",
              "iframe", "svg", "template", "button", "select"}
 # Class or id fragments that mark ads and boilerplate blocks.
 BOILERPLATE = re.compile(r"(^|[\s_-])(ad|ads|advert|advertisement|sponsor|sponsored|promo|banner|"
@@ -30,9 +30,10 @@ class _TextCollector(HTMLParser):
         self.article_depth = 0
         self.outer_skips: list[int] = []
         self.article_parts: list[str] = []
+        self.page_parts: list[str] = []
 
     def _is_boiler(self, tag: str, attrs) -> bool:
-        if tag == "article":
+        if tag in ("html", "body", "main", "article"):
             return False
         if tag in SKIP_TAGS:
             return True
@@ -90,6 +91,7 @@ class _TextCollector(HTMLParser):
             self._emit(data)
 
     def _emit(self, text: str):
+        self.page_parts.append(text)
         if self.article_depth > 0:
             self.article_parts.append(text)
 
@@ -101,7 +103,7 @@ def _tidy(parts: list[str]) -> str:
 
 
 def main_text(html: str | None) -> str | None:
-    """Text of a page's article, or None when it has none (a paywall, an error page)."""
+    """Text of a page's article, else of its body; None when all of it is boilerplate (a paywall)."""
     if html is None or not html.strip():
         return None
     parser = _TextCollector()
@@ -110,4 +112,4 @@ def main_text(html: str | None) -> str | None:
         parser.close()
     except Exception:
         return None
-    return _tidy(parser.article_parts) or None
+    return _tidy(parser.article_parts) or _tidy(parser.page_parts) or None

@@ -52,6 +52,12 @@ def test_page_text_is_that_of_the_article():
     assert main_text(page) == "One\nTwo"
 
 
+def test_page_text_without_an_article_element():
+    start = "<html><head><title>T</title><style>p {}</style><body class='share'><nav>Home</nav>"
+    for body in ("<main><p>One<p>Two</main>", "<div>One</div><div>Two</div>", "<p>One<p>Two", "<article></article><p>One<p>Two"):
+        assert main_text(f"{start}{body}<footer>Legal</footer><div class='related'>More</div>") == "One\nTwo"
+
+
 def test_api_key_stays_with_the_api(monkeypatch):
     seen = []
 
