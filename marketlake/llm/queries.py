@@ -14,7 +14,9 @@ from marketlake.llm.ngram_join import ngram_join
 from marketlake.llm.secret_scan import secret_scan
 from marketlake.llm.sentencepiece_codec import decode_pieces, encode_pieces
 from marketlake.llm.sharding import shard_by_bytes
+from marketlake.llm.token_files import token_index, write_token_files
 from marketlake.llm.toxicity import toxicity
+from marketlake.session import scratch_path
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,3 +94,10 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     encoded = encode_pieces(documents(spark, folder).select("doc_id", "text"))
     return decode_pieces(encoded, text_col="decoded").select(
         "doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents to binary files and list what stands where in them."""
+    path = scratch_path(spark, "tokens")
+    write_token_files(documents(spark, folder), path)
+    return token_index(spark, path)
