@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.embedding_dedup import embedding_dedup
 from marketlake.llm.exact_dedup import exact_dedup
+from marketlake.llm.fill_in_middle import fill_in_middle, frame_digests
 from marketlake.llm.license_scan import license_scan
 from marketlake.llm.line_dedup import line_dedup
 from marketlake.llm.mixing import mix_sources
@@ -101,3 +102,9 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "tokens")
     write_token_files(documents(spark, folder), path)
     return token_index(spark, path)
+
+
+def middle_last(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with their middle moved to the end, with digests of the new texts and of those restored from them."""
+    made = fill_in_middle(documents(spark, folder).select("doc_id", "text"))
+    return frame_digests(made).select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
