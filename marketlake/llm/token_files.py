@@ -28,7 +28,7 @@ MARK = "TOKENIDS"  # eight characters, so that words stay aligned
 HEADER = 5
 BYTES = 4_000_000  # of text encoded at a time
 IDS = 2_000_000  # token ids unpacked at a time
-WORDS = 400_000  # words whose ids a worker remembers
+WORDS = 1_000_000  # words whose ids a worker remembers
 
 
 class WordEncoder:
@@ -57,7 +57,7 @@ class WordEncoder:
         distinct = words.dictionary.to_pylist()
         new = [w for w in distinct if w not in self.known]
         if len(self.known) + len(new) > WORDS:
-            self.known, new = {}, distinct
+            self.known = {w: self.known[w] for w in distinct if w in self.known}
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[word] = np.array(found.ids, np.uint32).tobytes()
         ids = [self.known[w] for w in distinct]
