@@ -107,23 +107,33 @@ def without(text: str, starts: Sequence[int], min_chars: int) -> tuple[str, int]
     return "\n".join(part for part in kept if part), found
 
 
-def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, bool]:
     """``id, digest, starts``: the first line of every window that occurs earlier in the corpus.
 
     Earlier means a smaller id (null is the smallest), the same id and a smaller ``digest``
-    of the text, or the same text and an earlier line.
+    of the text, or the same text and an earlier line.  If every text has an id of its own,
+    which is returned too, ids alone tell texts apart and ``digest`` is left out.
     """
     hashed = (docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"), _lines(F.col(text_col)).alias("lines"))
               .select("id", "digest", F.transform("lines", lambda s: F.xxhash64(F.trim(F.btrim(s, F.lit("\n"))))).alias("hashes")))
     windows = cut(hashed.select("id", "digest", _windows(F.col("hashes")).alias("windows")))
-    places = windows.select("id", "digest", F.posexplode("windows").alias("line", "window"))
-    # What differs from line to line stands together, so that a shuffle compresses well.
-    places = places.select("id", "digest", "window", "line")
-    place = F.struct("id", "digest", "line")
+    unique = windows.groupBy("id").count().filter("id is null or count > 1").isEmpty()
+    if unique:
+        rows = windows.withColumn("row", F.col("id"))
+    else:
+        # One number for each text keeps what moves with every window short.
+        numbers = cut(windows.select("id", "digest").distinct().orderBy("id", "digest").withColumn("row", F.monotonically_increasing_id()))
+        same = F.col("w.id").eqNullSafe(F.col("n.id")) & (F.col("w.digest") == F.col("n.digest"))
+        rows = windows.alias("w").join(numbers.alias("n"), same).select("n.row", "w.windows")
+    places = rows.select("row", F.posexplode("windows").alias("line", "window")).select("row", "window", "line")
+    place = F.struct("row", "line")
     first = (places.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n"))
              .filter("n > 1").select("window", "first"))
-    return (places.join(first, "window").filter(place != F.col("first"))
-            .groupBy("id", "digest").agg(F.array_sort(F.collect_set("line")).alias("starts")))
+    starts = (places.join(first, "window").filter(place != F.col("first"))
+              .groupBy("row").agg(F.array_sort(F.collect_set("line")).alias("starts")))
+    if unique:
+        return starts.withColumnRenamed("row", "id"), True
+    return starts.join(numbers, "row").select("id", "digest", "starts"), False
 
 
 def line_dedup(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 30) -> DataFrame:
@@ -134,18 +144,22 @@ def line_dedup(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     corpus has no earlier copy is never removed.  A text that repeats others entirely becomes empty.
     Where lines were cut out, what remains is joined by a line break; other texts are
     unchanged.  Null and empty texts stay as they are; rows with the same id and text are
-    taken as one document, others never; all other columns are kept.
+    taken as one document, others never; all other columns are kept, but for one named
+    ``n_repeated``, which is replaced.
     """
     ship_package(docs.sparkSession)
-    starts = repeated_windows(docs, id_col, text_col).withColumnsRenamed({"id": "__id", "digest": "__digest"})
-    joined = docs.join(starts, docs[id_col].eqNullSafe(F.col("__id")) & (F.xxhash64(docs[text_col]) == F.col("__digest")), "left")
+    starts, unique = repeated_windows(docs, id_col, text_col)
+    starts = starts.select([F.col(c).alias(f"__{c}") for c in starts.columns])
+    same = docs[id_col] == F.col("__id") if unique else (
+        docs[id_col].eqNullSafe(F.col("__id")) & (F.xxhash64(docs[text_col]) == F.col("__digest")))
 
     @F.pandas_udf("text string, n int")
     def cut_out(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([(None, 0) if at is None else without(t, at, min_chars) for t, at in zip(texts, starts)],
                             columns=["text", "n"])
 
-    repeating = F.when(F.col("starts").isNotNull(), docs[text_col])
-    joined = joined.withColumn("__cut", cut_out(repeating, F.col("starts")))
+    repeating = F.when(F.col("__starts").isNotNull(), docs[text_col])
+    joined = docs.join(starts, same, "left").withColumn("__cut", cut_out(repeating, F.col("__starts")))
     text = F.coalesce("__cut.text", docs[text_col])
-    return joined.select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns], F.col("__cut.n").alias("n_repeated"))
+    return joined.select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns if c != "n_repeated"],
+                         F.col("__cut.n").alias("n_repeated"))
