@@ -13,7 +13,7 @@ from marketlake.llm.line_dedup import line_dedup
 from marketlake.llm.mixing import mix_sources
 from marketlake.llm.ngram_join import ngram_join
 from marketlake.llm.secret_scan import secret_scan
-from marketlake.llm.sentencepiece_codec import decode_pieces, encode_pieces
+from marketlake.llm.sentencepiece_codec import encode_pieces
 from marketlake.llm.sharding import shard_by_bytes
 from marketlake.llm.token_files import token_index, write_token_files
 from marketlake.llm.toxicity import toxicity
@@ -92,8 +92,7 @@ def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of each document, and whether they decode to its text."""
-    encoded = encode_pieces(documents(spark, folder).select("doc_id", "text"))
-    return decode_pieces(encoded, text_col="decoded").select(
+    return encode_pieces(documents(spark, folder).select("doc_id", "text"), decoded_col="decoded").select(
         "doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))
 
 

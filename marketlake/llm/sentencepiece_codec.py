@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -22,8 +23,8 @@ from marketlake.session import ship_package
 
 BLANK = "▁"  # how pieces write a space
 PACK = 5  # characters per key of the suffix array
-CHARS = 150_000  # distinct text indexed at a time
-TEXTS = 2_000_000  # characters of whole texts whose words are collected together
+CHARS = 75_000  # distinct text indexed at a time
+TEXTS = 1_000_000  # bytes of whole texts whose words are collected together
 NEVER = np.int64(1) << 40
 MEMO = 1 << 20
 
@@ -325,61 +326,69 @@ class Decoder:
         return text[text[:1] == b" ":].decode("utf-8", "replace")
 
 
-def _batches(texts: list[str]) -> Iterator[list[str]]:
-    part, size = [], 0
-    for text in texts:
-        part.append(text)
-        size += len(text)
-        if size >= TEXTS:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
+def _slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Rows that are encoded together: a few long texts or many short ones."""
+    behind = np.cumsum(pc.binary_length(texts.fill_null("")).to_numpy())
+    at = 0
+    while at < len(texts):
+        end = max(at + 1, int(np.searchsorted(behind, (behind[at - 1] if at else 0) + TEXTS, "right")))
+        yield at, min(end, len(texts)) - at
+        at = end
 
 
 def _model(path: str | None) -> PieceModel:
     return PieceModel.load(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
-def _mapped(df: DataFrame, name: str, kind: T.DataType, convert) -> DataFrame:
-    """``df`` with ``name`` set to what ``convert`` makes of each batch; a column of that name is replaced."""
+def _mapped(df: DataFrame, added: dict[str, T.DataType], convert) -> DataFrame:
+    """``df`` with the columns that ``convert`` makes of each batch; columns of those names are replaced."""
     ship_package(df.sparkSession)
-    columns = [c for c in df.columns if c != name]
-    schema = df.select(*columns).schema.add(name, kind)
+    columns = [c for c in df.columns if c not in added]
+    schema = df.select(*columns).schema
+    for name, kind in added.items():
+        schema.add(name, kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = convert()
         for batch in batches:
-            yield from step(batch, [batch.column(c) for c in columns], [*columns, name])
+            for part, new in step(batch):
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in columns), *new], schema.names)
     return df.mapInArrow(run, schema)
 
 
-def encode_pieces(docs: DataFrame, text_col: str = "text", ids_col: str = "piece_ids", model_path: str | None = None) -> DataFrame:
+def _decoded(decoder: Decoder, ids: pa.ListArray) -> pa.Array:
+    flat, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
+    return pa.array([decoder.decode(flat[a:b]) if ok else None
+                     for a, b, ok in zip(ends[:-1], ends[1:], ids.is_valid().to_pylist())], pa.string())
+
+
+def encode_pieces(docs: DataFrame, text_col: str = "text", ids_col: str = "piece_ids", model_path: str | None = None,
+                  decoded_col: str | None = None) -> DataFrame:
     """Add the piece ids of every text as ``ids_col``, an array of integers.
 
     They are those that the model's own library gives, for any text: spaces are kept, and
     characters without a piece are spelt in bytes.  A null text has null ids, an empty one
-    none.  ``model_path`` defaults to the 32k model in the folder that ``TOKENIZER_DIR``
-    names; only the session's driver reads it.  A column named ``ids_col`` is replaced,
-    all others are kept.
+    none.  With ``decoded_col``, the ids are also turned back into text there, as a check that
+    needs no second pass.  ``model_path`` defaults to the 32k model in the folder that
+    ``TOKENIZER_DIR`` names; only the session's driver reads it.  Columns named as the new
+    ones are replaced, all others are kept.
     """
     model = docs.sparkSession.sparkContext.broadcast(_model(model_path))
 
     def convert():
-        encoder = Encoder(model.value)
+        encoder, decoder = Encoder(model.value), Decoder(model.value) if decoded_col else None
 
-        def step(batch, columns, names):
-            at = 0
-            texts = batch.column(text_col)
-            for part in _batches([t.as_py() or "" for t in texts]):
-                found = encoder.encode(part)
+        def step(batch: pa.RecordBatch):
+            for at, n in _slices(batch.column(text_col)):
+                part = batch.slice(at, n)
+                texts = part.column(text_col)
+                found = encoder.encode([t.as_py() or "" for t in texts])
                 ends = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
-                here = texts.slice(at, len(part))
-                ids = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(found), pa.int32()), mask=here.is_null())
-                yield pa.RecordBatch.from_arrays([*(c.slice(at, len(part)) for c in columns), ids], names)
-                at += len(part)
+                ids = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(found), pa.int32()), mask=texts.is_null())
+                yield part, [ids, _decoded(decoder, ids)] if decoder else [ids]
         return step
-    return _mapped(docs, ids_col, T.ArrayType(T.IntegerType()), convert)
+    added = {ids_col: T.ArrayType(T.IntegerType())} | ({decoded_col: T.StringType()} if decoded_col else {})
+    return _mapped(docs, added, convert)
 
 
 def decode_pieces(encoded: DataFrame, ids_col: str = "piece_ids", text_col: str = "text", model_path: str | None = None) -> DataFrame:
@@ -391,12 +400,5 @@ def decode_pieces(encoded: DataFrame, ids_col: str = "piece_ids", text_col: str
 
     def convert():
         decoder = Decoder(model.value)
-
-        def step(batch, columns, names):
-            ids = batch.column(ids_col)
-            flat, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
-            texts = [decoder.decode(flat[a:b]) if ok else None
-                     for a, b, ok in zip(ends[:-1], ends[1:], ids.is_valid().to_pylist())]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.string())], names)
-        return step
-    return _mapped(encoded, text_col, T.StringType(), convert)
+        return lambda batch: [(batch, [_decoded(decoder, batch.column(ids_col))])]
+    return _mapped(encoded, {text_col: T.StringType()}, convert)
