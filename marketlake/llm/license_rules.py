@@ -124,23 +124,14 @@ def _dashed(version: str) -> str:
     return version.replace(" ", ".")
 
 
-def _spdx_rules() -> list[dict]:
-    """Signatures of licences behind ``SPDX-License-Identifier``, up to the fourth of an expression.
-
-    Those of later places start and end further on, and rank below the first, so that none
-    of them hides another.
-    """
-    joint = "(?:or(?! later)|and)"
-    before = f"(?: (?!{joint} )[^ ]+){{1,10}} {joint}"
+def spdx_names() -> list[dict]:
+    """Licences as an SPDX expression names them: ``pattern, label``, longer names first."""
     found = []
     for label in NAMED:
         name = SPDX.get(label, label.replace("-", " "))
-        named = [(label, name)] + [(f"{label}-{_dashed(v)}", f"{name} {v}") for v in VERSIONS.get(label, [])]
-        for full, words in named:
-            for place, start in enumerate(["spdx license identifier", "spdx license identifier", "license identifier", "identifier"]):
-                found.append({"keyword": "spdx", "lead": -max(place - 1, 0), "pattern": f"^{start}{before * place} {words}(?= |$)",
-                              "priority": 2 if place else 3, "weight": 1.0, "label": full})
-    return found
+        found.append((name, label))
+        found += [(f"{name} {v}", f"{label}-{_dashed(v)}") for v in VERSIONS.get(label, [])]
+    return [{"pattern": f"^{name}(?= |$)", "label": label} for name, label in sorted(found, key=lambda f: (-len(f[0]), f))]
 
 
 def rules() -> list[dict]:
@@ -178,4 +169,4 @@ def rules() -> list[dict]:
     return [{"keyword": s.split("*")[1].split(" ")[0].split("(")[0].replace("licen[cs]e", "license"),
              "lead": s.split("*")[0].count(" "), "pattern": "^" + s.replace("*", "") + "(?= |$)",
              "priority": priority, "weight": weight, "label": label}
-            for label, priority, weight, s in found] + _spdx_rules()
+            for label, priority, weight, s in found]

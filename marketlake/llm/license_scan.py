@@ -13,13 +13,15 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.license_rules import rules
+from marketlake.llm.license_rules import rules, spdx_names
 
 # Phrases whose every place is counted, whatever else is found there.
 BASE = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SPAN = 32  # words around a keyword that signatures see; the longest has fewer
 LEVELS = 3
+# An SPDX expression joins names of a few words each; one followed by more words than that is the last.
+SPDX, MARK, JOINT, NAME_WORDS = "spdx", "spdx license identifier ", " (?:or(?! later)|and) ", 10
 
 
 def _rules_by_keyword() -> dict[str, list[dict]]:
@@ -41,7 +43,7 @@ def license_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Words are runs of letters, digits and non-ASCII characters; A-Z are lower-cased.  A
     detection inside another of the same or a higher priority is suppressed, so
     "Apache License, Version 2.0" gives ``apache-2.0`` and not ``apache``; the labels of
-    the phrases in ``BASE`` always stay.  ``score`` is the confidence of the best
+    the phrases in ``BASE`` and of SPDX expressions, read to their end, always stay.  ``score`` is the confidence of the best
     detection.  A null or empty text has no words and no labels; rows with equal ids are
     scanned one by one; other columns are ignored.
 
@@ -52,7 +54,8 @@ def license_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     table = F.from_json(F.lit(json.dumps(by)), f"map<string,{rule}>")
     lower = F.translate(F.coalesce(F.col(text_col), F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
     plain = F.trim(F.regexp_replace(lower, NOT_WORD, " "))
-    words, keywords = F.col("words"), sorted(by)
+    words, keywords = F.col("words"), sorted([*by, SPDX])
+    names = F.from_json(F.lit(json.dumps(spdx_names())), "array<struct<pattern:string,label:string>>")
 
     def tried(hit: Column) -> Column:
         """The detections at one keyword: first and last word, and the signature."""
@@ -62,6 +65,15 @@ def license_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             return F.struct(start.alias("start"), match.alias("match"), r.alias("rule"))
         return F.filter(F.transform(F.element_at(table, hit.word), detection), lambda d: d.match != "")
 
+    def expressed(place: Column, i: Column) -> Column:
+        """The licences of the SPDX expression that may start here; it ends before the next one at the latest."""
+        end = F.coalesce(F.get("marks", i + 1), F.size(words))
+        text = F.array_join(F.slice(words, place + 1, end - place), " ")
+        parts = F.when(text.startswith(MARK), F.split(F.substring(text, len(MARK) + 1, F.length(text)), JOINT)).otherwise(F.array())
+        last = F.array_position(F.transform(parts, lambda p: F.size(F.split(p, " ")) > NAME_WORDS), True)
+        return F.transform(F.slice(parts, F.lit(1), F.when(last > 0, last.cast("int")).otherwise(F.size(parts))), lambda part: F.get(
+            F.filter(names, lambda n: F.call_function("regexp_like", part, n.pattern)), F.lit(0)).label)
+
     def phrase(hit: Column) -> Column:
         """The phrase of BASE whose last word, or else only keyword, stands here."""
         choice = F.lit(None).cast("struct<start:int,label:string>")
@@ -79,10 +91,12 @@ def license_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     found = found.select("doc_id", "words", F.filter(
         F.transform("words", lambda w, i: F.when(w.isin(keywords), F.struct(i.alias("place"), w.alias("word")))),
         lambda h: h.isNotNull()).alias("hits"))
+    found = found.withColumn("marks", F.transform(F.filter("hits", lambda h: h.word == SPDX), lambda h: h.place))
     found = found.select(
         "doc_id", F.size("words").cast("long").alias("n_words"),
         F.filter(F.transform("hits", phrase), lambda p: p.isNotNull()).alias("base"),
-        F.flatten(F.transform("hits", tried)).alias("detections"))
+        F.flatten(F.transform(F.filter("hits", lambda h: h.word != SPDX), tried)).alias("detections"),
+        F.array_compact(F.flatten(F.transform("marks", expressed))).alias("expressed"))
 
     spans = F.array_sort(F.transform("detections", lambda d: F.struct(
         d.start.alias("start"), (-(d.start + F.size(F.split(d.match, " ")))).alias("minus_end"),
@@ -105,5 +119,5 @@ def license_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                     F.array_min(F.transform("base", lambda p: p.start)).cast("long").alias("first_word"),
                     F.array_max(F.transform("base", lambda p: p.start)).cast("long").alias("last_word"),
                     F.array_join("own", ",").alias("base_labels"),
-                    F.array_join(F.array_sort(F.array_union("own", "kept.labels")), ",").alias("labels"),
-                    "kept.score"))
+                    F.array_join(F.array_sort(F.array_union(F.array_union("own", "kept.labels"), "expressed")), ",").alias("labels"),
+                    F.when(F.size("expressed") > 0, 1.0).otherwise(F.col("kept.score")).alias("score")))

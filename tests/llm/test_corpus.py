@@ -38,6 +38,8 @@ def test_license_short_forms(spark):
         "SPDX-License-Identifier: GPL-2.0-or-later OR MIT": "gpl-2,mit", "SPDX-License-Identifier: (MIT OR ISC OR Zlib) AND Apache-2.0": "apache-2.0,isc,mit,zlib",
         "Apache-2.0": "apache-2.0", "BSD-3-Clause": "bsd-3-clause", "MPL-2.0": "mpl-2.0", "under the Apache 2.0 license": "apache-2.0",
         "Apache 2 License": "apache-2.0", "GPLv2": "gpl-2", "LGPLv2.1+": "lgpl-2.1", "AGPLv3": "agpl-3", "MPLv2": "mpl-2.0",
+        "SPDX-License-Identifier: MIT OR ISC OR Zlib OR Apache-2.0 OR Vim OR Ruby OR W3C OR MPL-2.0 OR BSL-1.0 OR Unlicense OR NCSA OR QPL\nSPDX-License-Identifier: PHP-3.0":
+            "apache-2.0,boost-1.0,isc,mit,mpl-2.0,ncsa,php-3.0,qpl,ruby,unlicense,vim,w3c,zlib",
         "he came mit Apache and Ruby 2.0": ""}
     got = {r.doc_id: r.labels for r in license_scan(docs(spark, list(wanted))).collect()}
     assert [got[i] for i in range(len(wanted))] == list(wanted.values())
