@@ -85,6 +85,17 @@ def _windows(hashes: Column) -> Column:
     return F.slice(F.transform(hashes, one), F.lit(1), F.greatest(F.size(hashes) - (WINDOW - 1), F.lit(1)))
 
 
+def _places(rows: DataFrame) -> DataFrame:
+    """``row, places, again``: windows with the first line where the text has each, and the lines where it repeats one."""
+    ordered = F.array_sort(F.transform("windows", lambda w, i: F.struct(w.alias("window"), i.alias("line"))))
+
+    def repeats(place: Column, k: Column) -> Column:
+        return (k > 0) & (F.get("ordered", k - 1).window == place.window)
+    return rows.select("row", ordered.alias("ordered")).select(
+        "row", F.filter("ordered", lambda s, k: ~repeats(s, k)).alias("places"),
+        F.transform(F.filter("ordered", repeats), lambda s: s.line).alias("again"))
+
+
 def without(text: str, starts: Sequence[int], min_chars: int) -> tuple[str, int]:
     """The text without the passages that the windows at ``starts`` (sorted) cover, and the number of these windows.
 
@@ -125,12 +136,13 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         numbers = cut(windows.select("id", "digest").distinct().orderBy("id", "digest").withColumn("row", F.monotonically_increasing_id()))
         same = F.col("w.id").eqNullSafe(F.col("n.id")) & (F.col("w.digest") == F.col("n.digest"))
         rows = windows.alias("w").join(numbers.alias("n"), same).select("n.row", "w.windows")
-    places = rows.select("row", F.posexplode("windows").alias("line", "window")).select("row", "window", "line")
-    place = F.struct("row", "line")
-    first = (places.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-             .filter("n > 1").select("window", "first"))
-    starts = (places.join(first, "window").filter(place != F.col("first"))
-              .groupBy("row").agg(F.array_sort(F.collect_set("line")).alias("starts")))
+    rows = _places(rows)
+    places = rows.select("row", F.inline("places"))
+    first = places.groupBy("window").agg(F.min("row").alias("first"), F.count("*").alias("n")).filter("n > 1").select("window", "first")
+    # Within a text, repeats are known without comparing it to others.
+    lines = (places.join(first, "window").filter("row != first").select("row", "line")
+             .unionAll(rows.select("row", F.explode("again"))))
+    starts = lines.groupBy("row").agg(F.array_sort(F.collect_set("line")).alias("starts"))
     if unique:
         return starts.withColumnRenamed("row", "id"), True
     return starts.join(numbers, "row").select("id", "digest", "starts"), False
