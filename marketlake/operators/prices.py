@@ -128,3 +128,64 @@ def prices_upsert_rows(current: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge stored-shape price rows: the latest (updated_at, response_id) per key wins."""
     return upsert_latest(current.select(*STORED_PRICE_COLUMNS), changes.select(*STORED_PRICE_COLUMNS),
                          ["ticker", "trade_date"], ["updated_at", "response_id"])
+
+
+def share_basis(bars: DataFrame) -> DataFrame:
+    """What turns the prices of each response into today's: ``ticker, response_id, adjustment``.
+
+    A response reports all its bars on the share basis of the day it was fetched.  Where it
+    overlaps the ticker's response before it, the median ratio of their closes shows a split
+    in between; ``adjustment`` is the product of these ratios over all later responses.  One
+    row per response takes part in the windows, however many bars it has.
+    """
+    closes = bars.where("ticker is not null").groupBy("ticker", "response_id", "trade_date").agg(
+        F.max("close_price").alias("close"), F.max("fetched_at").alias("fetched_at"))
+    order = Window.partitionBy("ticker").orderBy("fetched_at", "response_id")
+    responses = closes.groupBy("ticker", "response_id").agg(F.max("fetched_at").alias("fetched_at"))
+    responses = responses.withColumn("previous_id", F.lag("response_id").over(order))
+    before = closes.where("close > 0").select("ticker", F.col("response_id").alias("previous_id"), "trade_date", F.col("close").alias("previous_close"))
+    ratios = (closes.where("close > 0").join(responses.drop("fetched_at"), ["ticker", "response_id"])
+              .join(before, ["ticker", "previous_id", "trade_date"])
+              .groupBy("ticker", "response_id").agg(F.median(F.col("close") / F.col("previous_close")).alias("factor")))
+    later = Window.partitionBy("ticker").orderBy(F.desc("fetched_at"), F.desc("response_id")).rowsBetween(Window.unboundedPreceding, -1)
+    return responses.join(ratios, ["ticker", "response_id"], "left").select(
+        "ticker", "response_id", F.coalesce(F.product(F.coalesce("factor", F.lit(1.0))).over(later), F.lit(1.0)).alias("adjustment"))
+
+
+def price_history_adjusted(bars: DataFrame) -> DataFrame:
+    """The rows of ``prices_upsert`` on today's share basis, so that splits leave no jumps.
+
+    Prices are multiplied by ``adjustment`` and volumes divided by it.  ``bars`` are rows of
+    ``daily_bars_parse``; they are read several times, so store them first.
+    """
+    prices = prices_upsert(bars).join(share_basis(bars), ["ticker", "response_id"])
+    adjusted = [(F.col(c) / F.col("adjustment") if c == "volume" else F.col(c) * F.col("adjustment")).alias(c) for c in BAR_MEASURES]
+    return prices.select("ticker", "trade_date", *adjusted, "adjustment")
+
+
+def news_price_panel(prices: DataFrame, articles: DataFrame) -> DataFrame:
+    """Every bar with its move since the one before and the articles published in between.
+
+    ``prices`` needs ``ticker, trade_date, close_price`` and ``articles`` needs ``ticker,
+    published_utc, sentiment``.  News of days without trade count on the next trading day; what
+    comes before the first bar or after the last counts nowhere.  Articles are counted by ticker
+    and day first, so a ticker has at most two rows a day when days are put in order.
+    """
+    counts = ["article_count", "positive", "negative", "neutral"]
+    # The UTC calendar day, whatever the session time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_micros("published_utc") / F.lit(86_400_000_000)).cast("int"))
+    daily = articles.where("published_utc is not null").groupBy("ticker", day.alias("day")).agg(
+        F.count("*").alias("article_count"), *[F.count_if(F.col("sentiment") == s).alias(s) for s in counts[1:]])
+    bars = prices.where("close_price is not null").select("ticker", F.col("trade_date").alias("day"), "close_price")
+    by_day = Window.partitionBy("ticker").orderBy("day")
+    bars = bars.withColumn("previous_close", F.lag("close_price").over(by_day)).withColumn("opens", F.row_number().over(by_day) == 1)
+    days = bars.select("ticker", "day", F.col("day").alias("trade_date"), "opens").unionByName(
+        daily.select("ticker", "day", *counts), allowMissingColumns=True)
+    ahead = Window.partitionBy("ticker").orderBy("day").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    nearest = F.min(F.when(F.col("trade_date").isNotNull(), F.struct("trade_date", "opens"))).over(ahead)
+    news = (days.withColumn("next", nearest).where("article_count is not null and (not next.opens or next.trade_date = day)")
+            .groupBy("ticker", F.col("next.trade_date").alias("day")).agg(*[F.sum(c).alias(c) for c in counts]))
+    change = F.when(F.col("previous_close") != 0, (F.col("close_price") - F.col("previous_close")) / F.col("previous_close") * 100)
+    return bars.join(news, ["ticker", "day"], "left").select(
+        "ticker", F.col("day").alias("trade_date"), "close_price", "previous_close", change.alias("change_percent"),
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in counts])

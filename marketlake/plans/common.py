@@ -11,6 +11,7 @@ from marketlake.functions.text import is_valid_ticker, normalize_ticker
 from marketlake.operators import news as news_ops
 from marketlake.operators import prices as price_ops
 from marketlake.operators import watchlist as watch_ops
+from marketlake.session import checkpoint_root
 from marketlake.sources import news as news_src
 from marketlake.sources import prices as price_src
 from marketlake.sources.tables import read_raw
@@ -59,6 +60,13 @@ def stored_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_ops.prices_upsert(bars)
 
 
+def adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price table on today's share basis; bars are parsed once and stored, since several steps read them."""
+    checkpoint_root(spark)
+    bars = price_src.daily_bars_parse(raw(spark, data_dir, "price_responses"))
+    return price_ops.price_history_adjusted(bars.checkpoint())
+
+
 def watched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watched tickers as a ``ticker`` column."""
     return watch_ops.watched_tickers(raw(spark, data_dir, "watchlist")).select(

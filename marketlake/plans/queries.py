@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from marketlake.functions.text import is_valid_ticker, normalize_ticker
 from marketlake.operators import audit, embedding, news as news_ops, prices as price_ops
 from marketlake.operators import research, search, text as text_ops, watchlist as watch_ops
-from marketlake.plans.common import (AS_OF, NOW, articles, articles_of, quotes, raw,
+from marketlake.plans.common import (AS_OF, NOW, adjusted_prices, articles, articles_of, quotes, raw,
                                      requested_tickers, stored_prices, watched)
 from marketlake.schemas import ARTICLE_VECTORS, NEWS_COLUMNS, PRICE_COLUMNS, RAW_TABLES
-from marketlake.sources import feeds, news as news_src, prices as price_src
+from marketlake.sinks.tables import land, written
+from marketlake.sources import feeds, news as news_src, prices as price_src, replies
 from marketlake.sources.tables import read_parquet, table_path
 
 
@@ -66,6 +67,19 @@ def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_ops.price_history(stored_prices(spark, data_dir), requested_tickers(spark, data_dir))
 
 
+def price_history_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole stored price history on today's share basis."""
+    return adjusted_prices(spark, data_dir)
+
+
+def news_price_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price move, and number and sentiment of articles, for every watched ticker and trading day."""
+    from marketlake.plans import jobs
+    tickers = watched(spark, data_dir)
+    news = jobs.news_document_rows(raw(spark, data_dir, "news_items"), tickers.withColumnRenamed("ticker", "symbol"))
+    return price_ops.news_price_panel(adjusted_prices(spark, data_dir).join(tickers, "ticker", "left_semi"), news)
+
+
 def price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close summary of every watched ticker over the 30-day lookback."""
     return price_ops.price_summary(stored_prices(spark, data_dir), watched(spark, data_dir), AS_OF, 30)
@@ -304,6 +318,34 @@ def ann_search(spark: SparkSession, data_dir: str) -> DataFrame:
                           articles_of(spark, data_dir), index)
 
 
+# Fetching (recorded replies become raw tables) ------------------------------
+
+def feed_fetch_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page of each requested feed, followed to the end of its cursors and landed as ``feed_pages``.
+
+    Requests whose chain failed or looped are listed in a table beside it.
+    """
+    pages, chains = replies.feed_chains(raw(spark, data_dir, "api_requests"), raw(spark, data_dir, "api_replies"))
+    base = _stored(spark, "feeds")
+    pages = written(pages, f"{base}/fetched")
+    land(replies.as_feed_pages(pages), f"{base}/feed_pages", ["page_id"])
+    land(chains.where("chain_end != 'complete'"), f"{base}/broken_chains", ["request_id"])
+    return pages
+
+
+def api_fetch_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles that the planned news requests brought, landed as ``news_items``.
+
+    Answered tries of the price requests land as ``price_responses`` beside it, and requests
+    that never succeeded as ``failed_requests``.
+    """
+    requests, answers = raw(spark, data_dir, "api_requests"), raw(spark, data_dir, "api_replies")
+    base = _stored(spark, "landed")
+    land(replies.landed_prices(requests, answers), f"{base}/price_responses.parquet", ["response_id"])
+    land(replies.failed_requests(requests, answers), f"{base}/failed_requests", ["request_id"])
+    return land(replies.landed_news(requests, answers), f"{base}/news_items.parquet", ["fetch_id", "position"])
+
+
 # Daily jobs (they write their tables under the checkpoint root) ------------
 
 def _stored(spark: SparkSession, name: str):

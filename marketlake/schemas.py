@@ -109,6 +109,27 @@ RAW_TABLES = {
     "feed_pages": FEED_PAGES,
 }
 
+# Planned API requests and recorded replies, from which the fetch jobs land raw tables.
+API_TABLES = {
+    "api_requests": T.StructType([
+        T.StructField("request_id", T.LongType(), False),
+        T.StructField("due_at", T.TimestampType(), False),
+        T.StructField("kind", T.StringType(), False),
+        T.StructField("path", T.StringType(), False),
+        T.StructField("ticker", T.StringType(), True),
+        T.StructField("from_date", T.DateType(), True),
+        T.StructField("to_date", T.DateType(), True),
+    ]),
+    "api_replies": T.StructType([
+        T.StructField("request_id", T.LongType(), False),
+        T.StructField("cursor", T.StringType(), False),
+        T.StructField("attempt", T.IntegerType(), False),
+        T.StructField("replied_at", T.TimestampType(), False),
+        T.StructField("http_status", T.IntegerType(), True),
+        T.StructField("body", T.StringType(), True),
+    ]),
+}
+
 # Stored tables written by the jobs.
 NEWS = T.StructType([
     T.StructField("id", T.StringType(), False),

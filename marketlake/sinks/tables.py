@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from marketlake.operators.changes import new_rows_only
+from marketlake.sources.tables import path_exists
+
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "append",
                 partition_by: list[str] | None = None) -> int:
@@ -22,3 +25,21 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "app
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     return int(obs.get["rows"])
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write a new table and return it as stored, so that what follows doesn't compute it again."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def land(rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """Append the rows whose keys the table at ``path`` doesn't have, and return the whole table.
+
+    Landing the same rows again adds nothing.
+    """
+    spark = rows.sparkSession
+    if path_exists(spark, path):
+        rows = new_rows_only(rows, spark.read.schema(rows.schema).parquet(path), keys)
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

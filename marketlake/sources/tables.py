@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from marketlake.schemas import RAW_TABLES
+from marketlake.schemas import API_TABLES, RAW_TABLES
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -59,7 +59,7 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the raw input tables (``news_items``, ``price_responses``, ...) from a folder."""
     # In a JSON object with a repeated key the last value counts, as in most JSON readers.
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return read_parquet(spark, table_path(data_dir, name), RAW_TABLES[name])
+    return read_parquet(spark, table_path(data_dir, name), (RAW_TABLES | API_TABLES)[name])
 
 
 def table_scan(spark: SparkSession, name_or_path: str, schema: T.StructType | None = None) -> DataFrame:
