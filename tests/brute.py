@@ -817,3 +817,99 @@ def price_quarantine(d):
             out.append({"response_id": r["response_id"], "ticker": norm(r["ticker"]), "kind": r["kind"],
                         "attempt": r["attempt"], "fetched_at": r["fetched_at"], "reason": reason})
     return out
+
+
+def fetched(d, request_id, cursor, by_page):
+    """The tries of one page: those made, and the successful one or None."""
+    made = []
+    for attempt in (1, 2, 3):
+        reply = by_page.get((request_id, cursor, attempt))
+        if reply is None:
+            continue
+        made.append(reply)
+        if reply["http_status"] == 200 and obj(reply["body"]) is not None:
+            return made, reply
+    return made, None
+
+
+def replies_by_page(d):
+    return {(r["request_id"], r["cursor"], r["attempt"]): r for r in rows(d, "api_replies")}
+
+
+def feed_fetch_pages(d):
+    by_page, out = replies_by_page(d), []
+    for q in rows(d, "api_requests"):
+        if q["kind"] != "feed":
+            continue
+        cursor, chain, used, end = "", [], set(), None
+        while end is None:
+            _, reply = fetched(d, q["request_id"], cursor, by_page)
+            if reply is None:
+                end = "failed"
+                break
+            used.add(cursor)
+            chain.append({"request_id": q["request_id"], "page_no": len(chain), "path": q["path"], "cursor": cursor or None,
+                          "attempts": reply["attempt"], "fetched_at": reply["replied_at"], "body": reply["body"]})
+            cursor = obj(reply["body"]).get("next_cursor")
+            end = "complete" if not cursor else "loop" if cursor in used else None
+        out += [{**page, "chain_end": end} for page in chain]
+    return out
+
+
+def api_fetch_landing(d):
+    by_page, out = replies_by_page(d), []
+    for q in rows(d, "api_requests"):
+        _, reply = fetched(d, q["request_id"], "", by_page)
+        if q["kind"] == "news" and reply is not None:
+            results = obj(reply["body"]).get("results")
+            for i, item in enumerate(results if isinstance(results, list) else []):
+                out.append({"fetch_id": q["request_id"], "ticker": q["ticker"], "fetched_at": reply["replied_at"], "position": i,
+                            "item": json.dumps(item)})
+    return out
+
+
+def price_history_adjusted(d):
+    responses = {}
+    for b in daily_bars_parse(d):
+        if b["ticker"] is not None:
+            responses.setdefault(b["ticker"], {}).setdefault((b["fetched_at"], b["response_id"]), {})[b["trade_date"]] = b
+    out = []
+    for ticker, known in responses.items():
+        order, adjustment, later = sorted(known), {}, 1.0
+        for i in range(len(order) - 1, -1, -1):
+            adjustment[order[i]] = later
+            if i:
+                now, before = known[order[i]], known[order[i - 1]]
+                ratios = sorted(now[t]["close_price"] / before[t]["close_price"] for t in now.keys() & before.keys()
+                                if (now[t]["close_price"] or 0) > 0 and (before[t]["close_price"] or 0) > 0)
+                if ratios:
+                    later *= (ratios[(len(ratios) - 1) // 2] + ratios[len(ratios) // 2]) / 2
+        for day in {t for bars in known.values() for t in bars}:
+            source = max(r for r in order if day in known[r])
+            row = {"ticker": ticker, "trade_date": day, "adjustment": adjustment[source]}
+            for _, c in BAR:
+                v = known[source][day][c]
+                row[c] = None if v is None else v / adjustment[source] if c == "volume" else v * adjustment[source]
+            out.append(row)
+    return out
+
+
+def news_price_panel(d):
+    tickers, bars = set(watched(d)), {}
+    for p in price_history_adjusted(d):
+        if p["ticker"] in tickers and p["close_price"] is not None:
+            bars.setdefault(p["ticker"], []).append((p["trade_date"], p["close_price"]))
+    news = {}
+    for n in news_document_ingest(d):
+        if n["published_utc"] is not None:
+            news.setdefault(n["ticker"], []).append((n["published_utc"].date(), n["sentiment"]))
+    out = []
+    for ticker, days in bars.items():
+        days.sort()
+        for i, (day, close) in enumerate(days):
+            previous = days[i - 1] if i else None
+            said = [s for t, s in news.get(ticker, []) if (t > previous[0] if previous else t == day) and t <= day]
+            out.append({"ticker": ticker, "trade_date": day, "close_price": close, "previous_close": previous and previous[1],
+                        "change_percent": (close - previous[1]) / previous[1] * 100 if previous and previous[1] else None,
+                        "article_count": len(said), **{s: said.count(s) for s in ("positive", "negative", "neutral")}})
+    return out

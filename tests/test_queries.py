@@ -28,7 +28,9 @@ KEYS = {
     "chunk_stats": ["ticker"], "table_counts": ["table_name"], "vector_completeness": ["table_name"],
     "table_preview": ["id"],
     "price_request_outcomes": ["ticker", "kind", "from_date", "to_date"],
-    "price_quarantine": ["response_id"],
+    "price_quarantine": ["response_id"], "feed_fetch_pages": ["request_id", "page_no"],
+    "api_fetch_landing": ["fetch_id", "position"], "price_history_adjusted": ["ticker", "trade_date"],
+    "news_price_panel": ["ticker", "trade_date"],
 }
 
 FOLDERS = ["sf0.001", "odd"]
