@@ -280,3 +280,18 @@ def recall_at_k(approx: DataFrame, exact: DataFrame) -> DataFrame:
     per = (e.join(a, ["query_id", "chunk_id"], "left").groupBy("query_id")
             .agg((F.sum(F.coalesce("_a", F.lit(0))) / F.count(F.lit(1))).alias("recall")))
     return per
+
+
+def recall_report(spark: SparkSession, requests: DataFrame, chunks: DataFrame, index: AnnIndex, nprobe: int = DEFAULT_NPROBE) -> DataFrame:
+    """``query_id, expected, found, recall`` of every answerable request, against the exact search over all chunks.
+
+    Chunks without a distance don't count; ``recall`` is null where none has one.
+    """
+    questions = search.search_questions(requests, use_ticker=False, use_dates=False)
+    exact = search.exact_top_k(questions, search.search_candidates(chunks), n_chunks=chunks.count)
+    approx = ann_top_k(spark, questions, index, nprobe).select("query_id", "chunk_id", F.lit(1).alias("hit"))
+    counts = (exact.where("distance is not null").join(approx, ["query_id", "chunk_id"], "left")
+              .groupBy("query_id").agg(F.count("*").cast("int").alias("expected"), F.count("hit").cast("int").alias("found")))
+    both = [F.coalesce(c, F.lit(0)).alias(c) for c in ("expected", "found")]
+    return questions.select("query_id").join(counts, "query_id", "left").select(
+        "query_id", *both, (F.col("found") / F.col("expected")).alias("recall"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -57,3 +57,8 @@ def table_preview(chunks: DataFrame, n: int = 10, text_chars: int = 50) -> DataF
     return (chunks.orderBy("id").limit(n)
                   .select("id", "article_id", "ticker", "chunk_index",
                           F.substring("chunk_text", 1, text_chars).alias("chunk_text")))
+
+
+def seen_items(spark: SparkSession, seen: int) -> DataFrame:
+    """What a sync reports: the number of items it was given."""
+    return spark.createDataFrame([(seen,)], "items_seen long")

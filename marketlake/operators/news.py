@@ -12,6 +12,7 @@ from marketlake.schemas import NEWS_COLUMNS
 
 # Order that decides which landed row of an article was written first.
 ARRIVAL_ORDER = ["fetched_at", "ticker", "position"]
+STORED_ORDER = ["synced_at", "ticker", "position"]  # the same in stored rows
 
 # Stored news rows keep the landed position as well, so the first-write
 # choice is the same whatever order batches arrive in.
@@ -101,13 +102,7 @@ def watched_news(news_items: DataFrame, watched: DataFrame) -> DataFrame:
                       .join(tick, "_t", "left_semi").drop("_t"))
 
 
-def keep_earliest_news(current: DataFrame, changes: DataFrame) -> DataFrame:
-    """Merge stored-shape news rows, first write winning."""
-    return keep_earliest(current.select(*STORED_NEWS_COLUMNS), changes.select(*STORED_NEWS_COLUMNS),
-                         ["id"], ["synced_at", "ticker", "position"])
-
-
 def upsert_latest_news(current: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge stored-shape news rows, last write winning."""
     return upsert_latest(current.select(*STORED_NEWS_COLUMNS), changes.select(*STORED_NEWS_COLUMNS),
-                         ["id"], ["synced_at", "ticker", "position"])
+                         ["id"], STORED_ORDER)

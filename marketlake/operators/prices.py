@@ -13,6 +13,7 @@ from marketlake.schemas import BAR_MEASURES, PRICE_COLUMNS
 
 DEFAULT_LOOKBACK_DAYS = 30
 MAX_LOOKBACK_DAYS = 365
+MAX_BARS = 5000  # of one range response
 
 # Stored price rows also keep the response they came from, so equal fetch
 # times are broken the same way in every batch.
@@ -189,3 +190,35 @@ def news_price_panel(prices: DataFrame, articles: DataFrame) -> DataFrame:
     return bars.join(news, ["ticker", "day"], "left").select(
         "ticker", F.col("day").alias("trade_date"), "close_price", "previous_close", change.alias("change_percent"),
         *[F.coalesce(c, F.lit(0)).alias(c) for c in counts])
+
+
+def price_gaps(prices: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Runs of trading days that a ticker misses: ``ticker, from_date, to_date, missing_days``.
+
+    A trading day is one on which any ticker has a bar.  A ticker misses those after its first
+    bar on which it has none, and all of them if it has no bar.  Runs are cut after
+    ``MAX_BARS`` days, as many as one request returns.
+    """
+    calendar = prices.select("trade_date").distinct()
+    # One row per trading day, so the whole calendar is small whatever the number of tickers.
+    days = calendar.withColumn("place", F.row_number().over(Window.orderBy("trade_date")))
+    last = F.lit(days.count())
+    held = prices.join(tickers, "ticker", "left_semi").join(F.broadcast(days), "trade_date").select("ticker", "place").distinct()
+    held = held.unionByName(tickers.join(prices.select("ticker").distinct(), "ticker", "left_anti").withColumn("place", F.lit(0)))
+    following = F.lead("place").over(Window.partitionBy("ticker").orderBy("place"))
+    runs = (held.withColumn("next", following)
+            .select("ticker", (F.col("place") + 1).alias("start"), (F.coalesce("next", last + 1) - 1).alias("stop"))
+            .where("start <= stop")
+            .withColumn("start_", F.explode(F.sequence("start", "stop", F.lit(MAX_BARS))))
+            .select("ticker", F.col("start_").alias("start"), F.least(F.col("start_") + MAX_BARS - 1, "stop").alias("stop")))
+    dates = [F.broadcast(days.select(F.col("place").alias(place), F.col("trade_date").alias(name)))
+             for place, name in (("start", "from_date"), ("stop", "to_date"))]
+    return (runs.join(dates[0], "start").join(dates[1], "stop")
+            .select("ticker", "from_date", "to_date", (F.col("stop") - F.col("start") + 1).cast("bigint").alias("missing_days")))
+
+
+def gap_requests(gaps: DataFrame, due_at: dt.datetime) -> DataFrame:
+    """The requests that fetch missing days, in the shape of ``api_requests``; the same gap has the same id."""
+    path = F.format_string("/v2/aggs/ticker/%s/range/1/day/%s/%s", "ticker", F.col("from_date").cast("string"), F.col("to_date").cast("string"))
+    return gaps.select(F.xxhash64("ticker", "from_date", "to_date").alias("request_id"), F.lit(due_at).alias("due_at"), F.lit("range").alias("kind"),
+                       path.alias("path"), "ticker", "from_date", "to_date")

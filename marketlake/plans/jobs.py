@@ -66,7 +66,7 @@ def news_document_ingest(spark: SparkSession, watchlist: DataFrame, news_items:
     """
     watched = watched_tickers(watchlist)
     changes = news_document_rows(news_items, watched)
-    table.merge(spark, changes, lambda cur, new: news_ops.keep_earliest_news(cur, new))
+    table.insert(spark, changes, news_ops.STORED_ORDER)
     if quarantine is not None:
         bad = news_src.news_quarantine(news_ops.watched_news(news_items, watched))
         quarantine.merge(spark, bad, lambda cur, new: pick_per_key(
@@ -157,16 +157,14 @@ def news_embedding_ingest(spark: SparkSession, watchlist: DataFrame, news_items:
     stored_articles = article_vectors.read(spark)
     to_embed = new_rows_only(news_ops.embedding_text(news), stored_articles, "id")
     vectors = embedding.embed_articles(to_embed, now, encoder_factory)
-    article_vectors.merge(spark, vectors, lambda cur, new: pick_per_key(
-        cur.unionByName(new), ["id"], ["embedded_at"], latest=False))
+    article_vectors.insert(spark, vectors, ["embedded_at"])
     known = chunk_vectors.read(spark)
     if stored_chunks is not None:
         known = known.unionByName(stored_chunks.select(*known.columns))
     chunks = article_chunks(news, pages, known)
     chunk_rows = embedding.embed_chunks(chunks, news.select(F.col("id").alias("article_id"), "ticker"),
                                         now, encoder_factory)
-    chunk_vectors.merge(spark, chunk_rows, lambda cur, new: pick_per_key(
-        cur.unionByName(new), ["id"], ["embedded_at"], latest=False))
+    chunk_vectors.insert(spark, chunk_rows, ["embedded_at"])
     return {"news": news, "article_vectors": article_vectors.read(spark),
             "chunk_vectors": chunk_vectors.read(spark)}
 

@@ -72,6 +72,16 @@ def price_history_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
     return adjusted_prices(spark, data_dir)
 
 
+def price_gap_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading days missing from watched tickers' stored history; requests that fetch them are written as a plan."""
+    tickers = watched(spark, data_dir).where(is_valid_ticker("ticker"))
+    base = _stored(spark, "gaps")
+    prices = written(stored_prices(spark, data_dir).select("ticker", "trade_date"), f"{base}/days")
+    gaps = written(price_ops.price_gaps(prices, tickers), f"{base}/gaps")
+    price_ops.gap_requests(gaps, NOW).write.parquet(f"{base}/api_requests.parquet")
+    return gaps
+
+
 def news_price_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price move, and number and sentiment of articles, for every watched ticker and trading day."""
     from marketlake.plans import jobs
@@ -154,12 +164,16 @@ def new_chunk_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def news_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Last-write-wins news table over every valid ticker of the feed."""
+    """The news of every valid ticker of the feed upserted into a news table; the number of items seen is stored beside it."""
+    from marketlake.plans import jobs
+    from marketlake.streaming.incremental import news_tables
     items = raw(spark, data_dir, "news_items")
     tickers = (items.select(normalize_ticker("ticker").alias("symbol")).where(is_valid_ticker("symbol"))
                     .distinct())
-    from marketlake.plans.jobs import news_sync_rows
-    return news_sync_rows(items, tickers).select(*NEWS_COLUMNS)
+    base = _stored(spark, "news-sync")
+    stored, seen = jobs.news_sync(spark, items, news_tables(base)[0], tickers)
+    audit.seen_items(spark, seen).write.parquet(f"{base}/seen")
+    return stored
 
 
 def news_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,9 +209,13 @@ def paged_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def records_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw records table: one row per item id, latest version winning."""
-    from marketlake.plans.jobs import records_rows
-    return records_rows(raw(spark, data_dir, "feed_pages"))
+    """The feed's items upserted into the raw records table; the number of items seen is stored beside it."""
+    from marketlake.plans import jobs
+    from marketlake.streaming.incremental import record_table
+    base = _stored(spark, "records-sync")
+    stored, seen = jobs.records_sync(spark, raw(spark, data_dir, "feed_pages"), record_table(base))
+    audit.seen_items(spark, seen).write.parquet(f"{base}/seen")
+    return stored
 
 
 def recent_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,19 +298,23 @@ def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def semantic_search_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest chunks within the request's ticker."""
     return search.semantic_search_ticker(raw(spark, data_dir, "search_requests"),
-                                         raw(spark, data_dir, "chunk_vectors"), articles(spark, data_dir))
+                                         raw(spark, data_dir, "chunk_vectors"),
+                                         articles(spark, data_dir, "title", "article_url", "published_utc"))
 
 
 def semantic_search_dated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest chunks among articles published within the request's dates."""
     return search.semantic_search_dated(raw(spark, data_dir, "search_requests"),
-                                        raw(spark, data_dir, "chunk_vectors"), articles(spark, data_dir))
+                                        raw(spark, data_dir, "chunk_vectors"),
+                                        articles(spark, data_dir, "title", "article_url", "published_utc"))
 
 
 def research_search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every search request with its own ticker and date filters."""
-    return search.research_search(raw(spark, data_dir, "search_requests"),
-                                  raw(spark, data_dir, "chunk_vectors"), articles(spark, data_dir))
+    """Every search request with its own ticker and date filters; rejected ones are stored with the reason."""
+    requests = raw(spark, data_dir, "search_requests")
+    search.rejected_requests(requests).write.parquet(_stored(spark, "rejected-searches"))
+    return search.research_search(requests, raw(spark, data_dir, "chunk_vectors"),
+                                  articles(spark, data_dir, "title", "article_url", "published_utc"))
 
 
 def article_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,6 +340,13 @@ def ann_search(spark: SparkSession, data_dir: str) -> DataFrame:
                           articles_of(spark, data_dir), index)
 
 
+def ann_index_build_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the truly nearest chunks of each search request the cell index finds."""
+    from marketlake.operators import ann
+    requests, chunks = raw(spark, data_dir, "search_requests"), raw(spark, data_dir, "chunk_vectors")
+    return ann.recall_report(spark, requests, chunks, ann.build_index(spark, chunks))
+
+
 # Fetching (recorded replies become raw tables) ------------------------------
 
 def feed_fetch_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,30 +383,32 @@ def _stored(spark: SparkSession, name: str):
 
 
 def price_history_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily price job: watched tickers' bars upserted into a fresh price table."""
+    """Daily price job: watched tickers' bars upserted into a fresh price table, with its coverage beside it."""
     from marketlake.plans import jobs
-    from marketlake.sinks.keyed import KeyedTable
-    from marketlake.streaming.incremental import STORED_PRICES
-    table = KeyedTable(_stored(spark, "prices"), ["ticker", "trade_date"], STORED_PRICES)
-    stored, _coverage = jobs.price_history_ingest(spark, raw(spark, data_dir, "watchlist"),
-                                                  raw(spark, data_dir, "price_responses"), table)
+    from marketlake.streaming.incremental import price_table
+    base = _stored(spark, "prices")
+    stored, coverage = jobs.price_history_ingest(spark, raw(spark, data_dir, "watchlist"),
+                                                 raw(spark, data_dir, "price_responses"), price_table(base))
+    coverage.write.parquet(f"{base}/coverage")
     return stored
 
 
 def news_document_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily news job: first versions of watched tickers' articles in a fresh news table."""
+    """Daily news job: first versions of watched tickers' articles in a fresh news table, with their counts beside it."""
     from marketlake.plans import jobs
     from marketlake.streaming.incremental import news_tables
-    news, quarantine = news_tables(_stored(spark, "news"))
-    stored, _stats = jobs.news_document_ingest(spark, raw(spark, data_dir, "watchlist"),
-                                               raw(spark, data_dir, "news_items"), news, quarantine)
+    base = _stored(spark, "news")
+    news, quarantine = news_tables(base)
+    stored, stats = jobs.news_document_ingest(spark, raw(spark, data_dir, "watchlist"),
+                                              raw(spark, data_dir, "news_items"), news, quarantine)
+    stats.write.parquet(f"{base}/stats")
     return stored
 
 
 def article_chunk_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of fetched pages of unstored articles, cut into chunk rows to embed."""
     from marketlake.plans import jobs
-    return jobs.article_chunks(articles(spark, data_dir), raw(spark, data_dir, "article_pages"),
+    return jobs.article_chunks(articles(spark, data_dir, "article_url"), raw(spark, data_dir, "article_pages"),
                                raw(spark, data_dir, "chunk_vectors"))
 
 

@@ -1,25 +1,27 @@
-"""Keyed tables on plain Parquet, changed one hash bucket at a time.
+"""Keyed tables on plain Parquet, changed one partition at a time.
 
 Parquet has no MERGE, and a job cannot overwrite the files it is reading.  A
-keyed table is therefore stored partitioned by ``bucket = pmod(xxhash64(keys),
-buckets)``.  A merge reads only the buckets its changes touch (partition
-pruning), computes their new contents with a pure ``(current, changes) ->
-rows`` function, stages the result under the checkpoint root, then replaces
-exactly those bucket partitions (dynamic partition overwrite).  Untouched
-buckets are never rewritten, so the cost of a batch follows the batch, not
-the table.  Merges are idempotent: rerunning one after a failure finishes it.
-A bucket whose merged contents are empty keeps its old files, so tables with
-deletes store a presence flag instead of dropping rows.
+keyed table is therefore stored partitioned by ``bucket``: by default
+``pmod(xxhash64(keys), buckets)``, or a number of the owner's choice that keeps
+together what changes together, such as the month of a price.  A merge reads
+only the buckets its changes touch (partition pruning), computes their new
+contents with a pure ``(current, changes) -> rows`` function, stages the result
+under the checkpoint root, then replaces exactly those partitions (dynamic
+partition overwrite).  ``insert`` only appends rows with new keys.  So the cost
+of a batch follows the batch, not the table.  Both are idempotent: rerunning
+one after a failure finishes it.  A bucket whose merged contents are empty keeps
+its old files, so tables with deletes store a presence flag instead of dropping rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlake.operators.changes import pick_per_key
 from marketlake.session import scratch_path
 from marketlake.sources.tables import path_exists
 
@@ -42,7 +44,7 @@ class KeyedTable:
     """A Parquet table with a primary key, merged bucket by bucket."""
 
     def __init__(self, path: str, keys: Sequence[str], schema: T.StructType, buckets: int = 64,
-                 bucket_keys: Sequence[str] | None = None) -> None:
+                 bucket_keys: Sequence[str] | None = None, bucket_by: Callable[[], Column] | None = None) -> None:
         self.path = path
         self.keys = list(keys)
         self.schema = schema
@@ -50,9 +52,11 @@ class KeyedTable:
         # Columns that choose the bucket: the key, or a coarser grouping that
         # keeps related rows (all requests of one watchlist entry) together.
         self.bucket_keys = list(bucket_keys) if bucket_keys else list(keys)
+        # An integer expression of key columns in place of the hash.
+        self.bucket_by = bucket_by
 
     def bucket(self):
-        return bucket_of(self.bucket_keys, self.buckets)
+        return self.bucket_by().cast("int") if self.bucket_by else bucket_of(self.bucket_keys, self.buckets)
 
     @property
     def columns(self) -> list[str]:
@@ -91,13 +95,13 @@ class KeyedTable:
                    .write.mode("overwrite").partitionBy(BUCKET).parquet(self.path))
             remove_path(spark, stage_in)
             return
-        touched = staged.select(BUCKET).distinct()
-        current = self.read(spark, with_bucket=True).join(touched, BUCKET, "left_semi")
+        touched = self._touched(staged)
+        current = self.read(spark, with_bucket=True).where(touched)
         merged = merge_fn(current.drop(BUCKET), staged.drop(BUCKET))
         # Rows of other buckets would be written into partitions they do not
         # belong to; keep only the touched buckets.
         merged = (merged.select(*self.columns).withColumn(BUCKET, self.bucket())
-                        .join(touched, BUCKET, "left_semi"))
+                        .where(touched))
         stage_out = scratch_path(spark, "merged")
         merged.write.mode("overwrite").partitionBy(BUCKET).parquet(stage_out)
         result = spark.read.schema(full).parquet(stage_out)
@@ -105,3 +109,28 @@ class KeyedTable:
                .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.path))
         remove_path(spark, stage_in)
         remove_path(spark, stage_out)
+
+    @staticmethod
+    def _touched(staged: DataFrame) -> Column:
+        """Whether a bucket is one of those in ``staged``, as a filter on their numbers, so that only they are read."""
+        return F.col(BUCKET).isin([r[0] for r in staged.select(BUCKET).distinct().collect()])
+
+    def insert(self, spark: SparkSession, changes: DataFrame, order: Sequence[str]) -> None:
+        """First write wins: append rows with new keys, and rewrite only where a change is earlier by ``order``.
+
+        Of the stored rows, only keys and order are read.
+        """
+        first = pick_per_key(changes.select(*self.columns), self.keys, order, latest=False)
+        if not self.exists(spark):
+            self.merge(spark, first, lambda current, new: new)
+            return
+        stage_in = scratch_path(spark, "changes")
+        first.withColumn(BUCKET, self.bucket()).write.parquet(stage_in)
+        staged = spark.read.schema(T.StructType(self.schema.fields + [T.StructField(BUCKET, T.IntegerType())])).parquet(stage_in)
+        stored = (self.read(spark, with_bucket=True).where(self._touched(staged))
+                  .select(*self.keys, F.struct(*order).alias("_stored")))
+        fresh = staged.join(stored, self.keys, "left_anti").select(*self.columns, BUCKET)
+        fresh.write.mode("append").partitionBy(BUCKET).parquet(self.path)
+        earlier = staged.join(stored, self.keys).where(F.struct(*order) < F.col("_stored")).select(*self.columns)
+        self.merge(spark, earlier, lambda current, new: pick_per_key(current.unionByName(new), self.keys, order, latest=False))
+        remove_path(spark, stage_in)

@@ -87,7 +87,7 @@ def news_ingest_incremental(spark: SparkSession, landing: str, watchlist: DataFr
     def apply(batch: DataFrame, epoch: int) -> None:
         del epoch
         changes = jobs.news_document_rows(batch, watched)
-        news.merge(spark, changes, news_ops.keep_earliest_news)
+        news.insert(spark, changes, news_ops.STORED_ORDER)
         bad = news_src.news_quarantine(news_ops.watched_news(batch, watched))
         quarantine.merge(spark, bad, lambda cur, new: pick_per_key(
             cur.unionByName(new), ["fetch_id", "position"], ["fetched_at", "ticker", "reason"]))
@@ -98,11 +98,17 @@ def news_ingest_incremental(spark: SparkSession, landing: str, watchlist: DataFr
 
 # Prices -------------------------------------------------------------------
 
+def price_table(base: str) -> KeyedTable:
+    """Stored bars by month: a day's responses cover 30 days, so they touch two or three partitions."""
+    return KeyedTable(f"{base}/prices", ["ticker", "trade_date"], STORED_PRICES,
+                      bucket_by=lambda: F.year("trade_date") * 12 + F.month("trade_date"))
+
+
 def price_ingest_incremental(spark: SparkSession, landing: str, watchlist: DataFrame, base: str,
                              checkpoint: str, pattern: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Upsert bars of newly landed responses; an older fetch never replaces a newer one."""
-    table = KeyedTable(f"{base}/prices", ["ticker", "trade_date"], STORED_PRICES)
+    table = price_table(base)
     watched = watch_ops.watched_tickers(watchlist)
 
     def apply(batch: DataFrame, epoch: int) -> None:
@@ -116,10 +122,14 @@ def price_ingest_incremental(spark: SparkSession, landing: str, watchlist: DataF
 
 # Raw records --------------------------------------------------------------
 
+def record_table(base: str) -> KeyedTable:
+    return KeyedTable(f"{base}/records", ["id"], STORED_RECORDS)
+
+
 def records_sync_incremental(spark: SparkSession, landing: str, base: str, checkpoint: str,
                              pattern: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the records table current from newly landed feed pages, last write winning."""
-    table = KeyedTable(f"{base}/records", ["id"], STORED_RECORDS)
+    table = record_table(base)
     order = ["synced_at", "page_id", "position"]
 
     def apply(batch: DataFrame, epoch: int) -> None:

@@ -913,3 +913,28 @@ def news_price_panel(d):
                         "change_percent": (close - previous[1]) / previous[1] * 100 if previous and previous[1] else None,
                         "article_count": len(said), **{s: said.count(s) for s in ("positive", "negative", "neutral")}})
     return out
+
+
+def price_gap_requests(d):
+    stored, out = {}, []
+    for p in prices_upsert(d):
+        stored.setdefault(p["ticker"], set()).add(p["trade_date"])
+    calendar = sorted({day for days in stored.values() for day in days})
+    for ticker in filter(TICKER.match, set(watched(d))):
+        days = stored.get(ticker, set())
+        missing, run = [day for day in calendar if day not in days and (not days or day > min(days))], []
+        for day in calendar + [None]:
+            if day in missing:
+                run.append(day)
+            elif run:
+                out.append({"ticker": ticker, "from_date": run[0], "to_date": run[-1], "missing_days": len(run)})
+                run = []
+    return out
+
+
+def ann_index_build_recall(d):
+    found = {}
+    for r in semantic_search(d):
+        found.setdefault(r["query_id"], 0)
+        found[r["query_id"]] += r["distance"] is not None
+    return [{"query_id": i, "expected": n} for i, n in found.items()]

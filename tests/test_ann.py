@@ -47,3 +47,12 @@ def test_default_probe_recall(spark, root):
     exact = search.semantic_search(requests, chunks, arts)
     recall = ann.recall_at_k(approx, exact).agg({"recall": "avg"}).first()[0]
     assert recall >= 0.9
+
+
+def test_recall_report(spark, root):
+    d = os.path.join(root, "sf0.01")
+    requests, chunks = q.raw(spark, d, "search_requests"), q.raw(spark, d, "chunk_vectors")
+    every = ann.recall_report(spark, requests, chunks, ann.build_index(spark, chunks, cells=8), nprobe=8).collect()
+    assert {r.recall for r in every} <= {1.0, None} and any(r.recall for r in every)
+    usual = [r.recall for r in q.ann_index_build_recall(spark, d).collect() if r.recall is not None]
+    assert sum(usual) / len(usual) >= 0.9

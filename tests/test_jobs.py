@@ -1,6 +1,7 @@
 """The daily jobs and their incremental runs: results, reruns, batch splits and restarts."""
 
 import os
+import re
 import tempfile
 
 import pyarrow.parquet as pq
@@ -206,3 +207,37 @@ def test_keyed_merge_rewrites_only_touched_buckets(spark):
     assert len(rows) == 200 and rows["key7"] == 1000 and rows["key8"] == 8
     table.merge(spark, change, merge)
     assert {r["k"]: r["v"] for r in table.read(spark).collect()} == rows
+
+
+def test_insert_appends_new_keys_and_rewrites_only_for_earlier_versions(spark, tmp_path):
+    from marketlake.sinks.keyed import KeyedTable
+    schema = "k string, at int, v string"
+    frame = lambda rows: spark.createDataFrame(rows, schema)
+    table = KeyedTable(str(tmp_path / "t"), ["k"], frame([]).schema, buckets=4)
+
+    def files():
+        return {n for _, _, names in os.walk(table.path) for n in names if n.endswith(".parquet")}
+
+    table.insert(spark, frame([(f"key{i}", 5, "first") for i in range(40)] + [("key0", 6, "later")]), ["at"])
+    before = files()
+    new = frame([("new", 7, "x"), ("key1", 9, "later"), ("key2", 5, "same time")])
+    for _ in range(2):
+        table.insert(spark, new, ["at"])
+        assert before < files() and len(files() - before) == 1
+    table.insert(spark, frame([("key3", 1, "earlier")]), ["at"])
+    got = {r.k: r.v for r in table.read(spark).collect()}
+    assert table.read(spark).count() == len(got) == 41 and got["key3"] == "earlier" and set(got[f"key{i}"] for i in range(3)) == {"first"}
+
+
+def test_a_days_prices_read_and_write_only_their_months(spark, tmp_path):
+    import datetime as dt
+    table, noon = inc.price_table(str(tmp_path)), dt.datetime(2024, 1, 1, 12)
+    bars = lambda month, n: spark.createDataFrame([("T", dt.date(2024, m, 3), *[1.0] * 6, noon, n) for m in month], inc.STORED_PRICES)
+    from marketlake.operators.prices import prices_upsert_rows
+    table.merge(spark, bars(range(1, 13), 1), prices_upsert_rows)
+    before = {base: names for base, _, names in os.walk(table.path)}
+    seen = []
+    table.merge(spark, bars([6], 2), lambda current, new: seen.append(current._jdf.queryExecution().toString()) or prices_upsert_rows(current, new))
+    changed = [os.path.basename(base) for base, _, names in os.walk(table.path) if "bucket=" in base and names != before[base]]
+    assert changed == [f"bucket={2024 * 12 + 6}"]
+    assert re.search(r"PartitionFilters: \[[^]]*bucket#\d+ = " + str(2024 * 12 + 6), seen[0])

@@ -30,7 +30,8 @@ KEYS = {
     "price_request_outcomes": ["ticker", "kind", "from_date", "to_date"],
     "price_quarantine": ["response_id"], "feed_fetch_pages": ["request_id", "page_no"],
     "api_fetch_landing": ["fetch_id", "position"], "price_history_adjusted": ["ticker", "trade_date"],
-    "news_price_panel": ["ticker", "trade_date"],
+    "news_price_panel": ["ticker", "trade_date"], "price_gap_requests": ["ticker", "from_date"],
+    "ann_index_build_recall": ["query_id"],
 }
 
 FOLDERS = ["sf0.001", "odd"]
