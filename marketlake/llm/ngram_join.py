@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from marketlake.llm.components import connected_components
 from marketlake.llm.links import block_pairs, roots
 from marketlake.llm.shingles import mix, shingle_set
-from marketlake.llm.staging import cut
+from marketlake.llm.staging import cut, tidy
 from marketlake.session import ship_package
 
 COUNTER_BITS = 18  # n-grams are counted in 2 ** COUNTER_BITS counters, shared by hash
@@ -62,7 +62,7 @@ def _counter(shingles: np.ndarray) -> np.ndarray:
 
 def _commonness(texts: DataFrame, words: int) -> np.ndarray:
     """For each counter, from 0 (rarest) to 255, how common its n-grams are in all texts."""
-    counted = texts.select("text").mapInArrow(_count(words), "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counted = texts.select("text").mapInArrow(tidy(_count(words)), "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(1 << COUNTER_BITS, np.int64)
     counts[counted["counter"].to_numpy()] = counted["n"].to_numpy()
     return (np.searchsorted(np.sort(counts), counts) * 256 // len(counts)).astype(np.uint8)
@@ -160,7 +160,7 @@ def shared_counts(rows: list[np.ndarray]) -> np.ndarray:
         part = np.zeros((len(rows), COLUMNS), np.float32)
         part[owner[a:b], column[a:b] - first] = 1
         counts += part @ part.T
-    return counts
+    return counts.astype(np.float64)  # 32 bits hold a count, but not all its multiples
 
 
 def _multiply(words: int, percent: int):
@@ -192,7 +192,7 @@ def ngram_join(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str =
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     common = docs.sparkSession.sparkContext.broadcast(_commonness(texts, words))
-    rows = cut(texts.mapInArrow(_rows(words, percent, common),
+    rows = cut(texts.mapInArrow(tidy(_rows(words, percent, common)),
                                 f"doc_id {kind}, n_shingles long, digest binary, signs array<long>, sketch binary"))
 
     classes = cut(rows.filter("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("doc_id")))

@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from marketlake.llm.staging import tidy
 from marketlake.session import ship_package
 
 BLANK = "▁"  # how pieces write a space
@@ -353,7 +354,7 @@ def _mapped(df: DataFrame, added: dict[str, T.DataType], convert) -> DataFrame:
         for batch in batches:
             for part, new in step(batch):
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in columns), *new], schema.names)
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(tidy(run), schema)
 
 
 def _decoded(decoder: Decoder, ids: pa.ListArray) -> pa.Array:

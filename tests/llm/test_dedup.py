@@ -196,3 +196,8 @@ def test_components_of_chains_and_stars(spark):
     got = {r.id: r.component_id for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     wanted = components({i for pair in links for i in pair}, links)
     assert got == {i: c for i, c in wanted.items() if i != 7}
+
+
+def test_large_counts_of_shared_ngrams_can_be_multiplied():
+    row = np.arange(200_001, dtype=np.uint64)
+    assert (shared_counts([row, row]) * 190.0)[0, 1] == 200_001 * 190
