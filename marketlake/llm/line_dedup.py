@@ -87,13 +87,13 @@ def _windows(hashes: Column) -> Column:
 
 def _places(rows: DataFrame) -> DataFrame:
     """``row, places, again``: windows with the first line where the text has each, and the lines where it repeats one."""
-    ordered = F.array_sort(F.transform("windows", lambda w, i: F.struct(w.alias("window"), i.alias("line"))))
-
-    def repeats(place: Column, k: Column) -> Column:
-        return (k > 0) & (F.get("ordered", k - 1).window == place.window)
-    return rows.select("row", ordered.alias("ordered")).select(
-        "row", F.filter("ordered", lambda s, k: ~repeats(s, k)).alias("places"),
-        F.transform(F.filter("ordered", repeats), lambda s: s.line).alias("again"))
+    ordered = F.sort_array(F.transform("windows", lambda w, i: F.struct(w.alias("window"), i.alias("line"))))
+    # Each window beside the one before it in order; the last of the second array has no partner.
+    before = F.concat(F.array(F.lit(None).cast("struct<window:bigint,line:int>")), ordered)
+    compared = F.zip_with(ordered, before, lambda w, b: F.struct(w.window.alias("window"), w.line.alias("line"), w.window.eqNullSafe(b.window).alias("again")))
+    return rows.select("row", compared.alias("compared")).select(
+        "row", F.filter("compared", lambda w: ~w.again & w.line.isNotNull()).alias("places"),
+        F.transform(F.filter("compared", lambda w: w.again & w.line.isNotNull()), lambda w: w.line).alias("again"))
 
 
 def without(text: str, starts: Sequence[int], min_chars: int) -> tuple[str, int]:
@@ -137,11 +137,12 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         same = F.col("w.id").eqNullSafe(F.col("n.id")) & (F.col("w.digest") == F.col("n.digest"))
         rows = windows.alias("w").join(numbers.alias("n"), same).select("n.row", "w.windows")
     rows = _places(rows)
-    places = rows.select("row", F.inline("places"))
+    # Outer generators keep the optimizer from sorting all windows once more in a filter of its own.
+    places = rows.select("row", F.inline_outer("places")).where("line is not null").select("row", "window", "line")
     first = places.groupBy("window").agg(F.min("row").alias("first"), F.count("*").alias("n")).filter("n > 1").select("window", "first")
     # Within a text, repeats are known without comparing it to others.
     lines = (places.join(first, "window").filter("row != first").select("row", "line")
-             .unionAll(rows.select("row", F.explode("again"))))
+             .unionAll(rows.select("row", F.explode_outer("again").alias("line")).where("line is not null")))
     starts = lines.groupBy("row").agg(F.array_sort(F.collect_set("line")).alias("starts"))
     if unique:
         return starts.withColumnRenamed("row", "id"), True
