@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.text import is_valid_ticker, normalize_ticker, ustrip
-from marketlake.operators.scan import ordered_scan
+from marketlake.operators.history import last_before
 
 
 def watched_tickers(watchlist: DataFrame) -> DataFrame:
@@ -16,14 +16,20 @@ def watched_tickers(watchlist: DataFrame) -> DataFrame:
 
 
 def user_watchlist(watchlist: DataFrame) -> DataFrame:
-    """Every stored row with its symbol's rank within the user and the user's symbol count."""
-    counts = watchlist.groupBy("email").agg(F.count(F.lit(1)).alias("symbol_count"))
-    ranked = (ordered_scan(watchlist.select("email", "symbol", "latest_price", "updated_at"),
-                           ["email"], ["symbol"], "symbol")
-              .select("email", "symbol", "latest_price", "updated_at",
-                      F.col("_row").cast("int").alias("position")))
-    return ranked.join(counts, "email").select("email", "symbol", "latest_price", "updated_at",
-                                                "position", "symbol_count")
+    """Every stored row with its symbol's rank within the user and the user's symbol count.
+
+    Symbols are ranked among those that share their first two characters; the number of
+    the user's earlier symbols is added. A user with very many symbols isn't ranked by one task.
+    """
+    rows = watchlist.select("email", "symbol", "latest_price", "updated_at", F.substring("symbol", 1, 2).alias("_start"))
+    user = Window.partitionBy("email")
+    counts = (rows.groupBy("email", "_start").agg(F.count(F.lit(1)).alias("_n"))
+              .select("email", "_start", F.sum("_n").over(user).alias("symbol_count"),
+                      (F.sum("_n").over(user.orderBy("_start")) - F.col("_n")).alias("_earlier")))
+    rank = F.row_number().over(Window.partitionBy("email", "_start").orderBy("symbol"))
+    return (rows.withColumn("_rank", rank).join(counts, ["email", "_start"])
+            .select("email", "symbol", "latest_price", "updated_at",
+                    (F.col("_earlier") + F.col("_rank")).cast("int").alias("position"), "symbol_count"))
 
 
 def ticker_normalize(symbols: DataFrame, column: str = "symbol") -> DataFrame:
@@ -62,35 +68,19 @@ def _requests(watch_requests: DataFrame) -> DataFrame:
 def price_as_of(requests: DataFrame, quotes: DataFrame) -> DataFrame:
     """For each request, the newest quote of its symbol fetched at or before it.
 
-    ``quotes`` has ``ticker, fetched_at, response_id, price``.  Each quote is
-    valid from its fetch until the next one; the intervals are cut into days
-    and joined on (symbol, day), so every request meets only the few quotes
-    of its own day no matter how popular the symbol is.
-    Adds ``quote_found`` and ``quote_price``.
+    ``quotes`` has ``ticker, fetched_at, response_id, price``. Quotes and requests of a
+    symbol are put in one order, a quote first at equal times, and each request looks back.
+    Adds ``quote_found`` and ``quote_price``; requests need a symbol.
     """
-    horizon = requests.agg(F.max("requested_at").alias("_horizon")).withColumn("_one", F.lit(1))
-    # The next quote's fetch time: scanning each ticker's quotes newest first,
-    # the previous row is the next quote (an ordered scan, so a ticker with
-    # most of the quotes still spreads over many tasks).
-    newest_first = quotes.select("ticker", "fetched_at", "response_id", "price",
-                                 (-F.unix_micros("fetched_at")).alias("_rt"), (-F.col("response_id")).alias("_rid"))
-    spans = (ordered_scan(newest_first, ["ticker"], ["_rt", "_rid"], "fetched_at")
-             .select("ticker", "fetched_at", "response_id", "price", F.col("_prev").alias("_next"))
-             .withColumn("_one", F.lit(1))
-             .join(F.broadcast(horizon), "_one")
-             .where(F.col("_next").isNull() | (F.col("_next") > F.col("fetched_at")))
-             .withColumn("_last_day", F.to_date(F.coalesce(F.col("_next"), F.col("_horizon"))))
-             .where(F.col("_last_day") >= F.to_date("fetched_at"))
-             .select(F.col("ticker").alias("symbol"), F.col("fetched_at").alias("_from"),
-                     F.col("_next").alias("_until"), "price",
-                     F.explode(F.sequence(F.to_date("fetched_at"), F.col("_last_day"))).alias("_day")))
-    req = requests.withColumn("_day", F.to_date("requested_at"))
-    cond = ((req["symbol"] == spans["symbol"]) & (req["_day"] == spans["_day"])
-            & (spans["_from"] <= req["requested_at"])
-            & (spans["_until"].isNull() | (req["requested_at"] < spans["_until"])))
-    matched = req.join(spans, cond, "left")
-    return matched.select(req["*"], spans["_from"].isNotNull().alias("quote_found"),
-                          spans["price"].alias("quote_price")).drop("_day")
+    asked = requests.select("symbol", F.col("requested_at").alias("_at"), F.lit(1).alias("_side"),
+                            F.lit(None).cast("bigint").alias("response_id"), F.struct(*requests.columns).alias("_request"))
+    quoted = quotes.where(F.col("ticker").isNotNull()).select(
+        F.col("ticker").alias("symbol"), F.col("fetched_at").alias("_at"), F.lit(0).alias("_side"), "response_id",
+        F.struct("price").alias("_quote"))
+    both = asked.unionByName(quoted, allowMissingColumns=True)
+    seen = last_before(both, ["symbol"], F.to_date("_at"), ["_at", "_side", "response_id"], "_quote", "_newest")
+    return seen.where(F.col("_side") == 1).select(
+        "_request.*", F.col("_newest").isNotNull().alias("quote_found"), F.col("_newest.price").alias("quote_price"))
 
 
 def _events(watchlist: DataFrame, watch_requests: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -123,10 +113,9 @@ def _events(watchlist: DataFrame, watch_requests: DataFrame, quotes: DataFrame)
         F.col("latest_price").alias("price"), F.lit(0).alias("_seq"))
     events = start.unionByName(req)
     keyed = events.where(F.col("symbol").isNotNull() & F.col("email").isNotNull())
-    # The kind of the last effective event before each one, per entry, by an
-    # ordered scan that splits a hot entry across tasks.
-    keyed = (ordered_scan(keyed, ["symbol", "email"], ["_seq", "requested_at", "request_id"], "kind")
-             .withColumnRenamed("_prev", "_before").drop("_row"))
+    # Stored rows come before all requests, whatever their times.
+    day = F.when(F.col("_seq") == 0, F.lit("0001-01-01").cast("date")).otherwise(F.to_date("requested_at"))
+    keyed = last_before(keyed, ["symbol", "email"], day, ["_seq", "requested_at", "request_id"], "kind", "_before")
     present = F.coalesce(F.col("_before") != "remove", F.lit(False))
     keyed = keyed.withColumn("_present_before", present)
     unkeyed = events.where(F.col("symbol").isNull() | F.col("email").isNull()).withColumns(

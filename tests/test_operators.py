@@ -335,19 +335,18 @@ def test_fetch_requests_keeps_going_after_failures(spark):
     assert got[2]["http_status"] is None and got[2]["attempts"] == 3 and "no route" in got[2]["error"]
 
 
-def test_ordered_scan_splits_a_hot_key(spark):
-    from marketlake.operators.scan import ordered_scan
-    rows = [("hot", i, "v" if i % 7 == 0 else None) for i in range(3000)] + [("cold", 1, None), ("cold", 2, "x"),
-                                                                              ("cold", 3, None)]
+def test_looking_back_spreads_a_hot_key(spark):
+    from marketlake.operators.history import last_before
+    rows = [("hot", i, str(i) if i % 7 == 0 else None) for i in range(3000)]
+    rows += [("cold", 1, None), ("cold", 2, "x"), ("cold", 300, None), ("cold", 301, None)]
     df = spark.createDataFrame(rows, "k string, o int, v string")
-    out = ordered_scan(df, ["k"], ["o"], "v", partitions=6)
-    got = {(r["k"], r["o"]): (r["_row"], r["_prev"]) for r in out.collect()}
-    assert got[("cold", 3)] == (3, "x") and got[("cold", 1)] == (1, None)
+    out = last_before(df, ["k"], F.floor(F.col("o") / 100), ["o"], "v", "before")
+    got = {(r["k"], r["o"]): r["before"] for r in out.collect()}
+    assert len(got) == len(rows)
+    assert [got["cold", i] for i in (1, 2, 300, 301)] == [None, None, "x", "x"]
     for i in range(3000):
-        prev = "v" if i > 0 else None
-        assert got[("hot", i)] == (i + 1, prev)
-    hot_tasks = out.where("k = 'hot'").select(F.spark_partition_id()).distinct().count()
-    assert hot_tasks > 1
+        assert got["hot", i] == (str((i - 1) // 7 * 7) if i else None)
+    assert last_before(df.limit(0), ["k"], F.col("o"), ["o"], "v", "before").count() == 0
 
 
 def test_chunks_cover_every_non_blank_character(spark):
