@@ -12,14 +12,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.functions.text import is_valid_ticker, split_tickers
+from marketlake.functions.text import is_valid_ticker, normalize_ticker, split_tickers
 from marketlake.operators import audit, embedding, news as news_ops, prices as price_ops
 from marketlake.operators import text as text_ops
 from marketlake.operators.changes import new_rows_only, pick_per_key
 from marketlake.operators.watchlist import watched_tickers
 from marketlake.schemas import NEWS_COLUMNS, PRICE_COLUMNS
+from marketlake.session import scratch_path
 from marketlake.sinks.keyed import KeyedTable
-from marketlake.sources import feeds, news as news_src, prices as price_src
+from marketlake.sinks.tables import written
+from marketlake.sources import feeds, news as news_src, prices as price_src, replies
 
 DEFAULT_SYNC_TICKERS = "AAPL,MSFT,GOOGL,AMZN,TSLA"
 
@@ -121,6 +123,52 @@ def records_sync(spark: SparkSession, pages: DataFrame, table: KeyedTable) -> tu
     return table.read(spark).select("id", "payload", "synced_at"), seen
 
 
+# The whole daily run --------------------------------------------------------
+
+def changed_bars(stored: DataFrame, landed: DataFrame) -> DataFrame:
+    """``ticker, new_bars, changed_bars`` (0 or 1 each) of every landed bar that is at least as recent as the stored one."""
+    old = stored.select("ticker", "trade_date", F.col("updated_at").alias("_since"), F.struct(*price_ops.BAR_MEASURES).alias("_old"))
+    same = F.struct(*price_ops.BAR_MEASURES).eqNullSafe(F.col("_old"))
+    absent = F.col("_since").isNull()
+    return (landed.join(old, ["ticker", "trade_date"], "left").where(absent | (F.col("updated_at") >= F.col("_since")))
+            .select("ticker", absent.cast("int").alias("new_bars"), (~absent & ~same).cast("int").alias("changed_bars")))
+
+
+def keep_landed_bars(stored: DataFrame, landed: DataFrame) -> DataFrame:
+    """Stored bars with landed ones merged in: the latest wins, and of equally late ones the landed bar."""
+    both = stored.withColumn("_landed", F.lit(0)).unionByName(landed.withColumn("_landed", F.lit(1)))
+    return pick_per_key(both, ["ticker", "trade_date"], ["updated_at", "_landed", "response_id"]).drop("_landed")
+
+
+def daily_refresh(spark: SparkSession, watchlist: DataFrame, requests: DataFrame, answers: DataFrame,
+                  news: KeyedTable, quarantine: KeyedTable, prices: KeyedTable) -> DataFrame:
+    """Carry out the requests for watched tickers, update the news and price tables, and report per ticker.
+
+    Requests that fail bring nothing and stop nothing. The report is stored before the tables
+    change. Running it again with the same answers reports no new or changed rows.
+    """
+    watched = watched_tickers(watchlist)
+    asked = (requests.where("kind in ('news', 'range', 'prev')").withColumn("ticker", normalize_ticker("ticker"))
+             .join(watched.select(F.col("symbol").alias("ticker")), "ticker", "left_semi"))
+    base = scratch_path(spark, "daily-refresh")
+    items = written(replies.landed_news(asked, answers), f"{base}/news_items")
+    responses = written(replies.landed_prices(asked, answers), f"{base}/price_responses")
+    bars = written(price_rows(responses, watched), f"{base}/bars")
+    added = new_rows_only(news_document_rows(items, watched), news.read(spark), "id")
+    one = F.lit(1)
+    events = [watched.select(F.col("symbol").alias("ticker")), asked.select("ticker", one.alias("requests")),
+              replies.failed_requests(asked, answers).select("ticker", one.alias("failed")),
+              added.select("ticker", one.alias("new_articles")), changed_bars(prices.read(spark), bars)]
+    columns = ["requests", "failed", "new_articles", "new_bars", "changed_bars"]
+    every = events[0]
+    for more in events[1:]:
+        every = every.unionByName(more, allowMissingColumns=True)
+    report = written(every.groupBy("ticker").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in columns]), f"{base}/report")
+    news_document_ingest(spark, watchlist, items, news, quarantine)
+    prices.merge(spark, bars, keep_landed_bars)
+    return report
+
+
 # News embeddings ------------------------------------------------------------
 
 def article_chunks(arts: DataFrame, pages: DataFrame, stored_chunks: DataFrame) -> DataFrame:
@@ -169,6 +217,25 @@ def news_embedding_ingest(spark: SparkSession, watchlist: DataFrame, news_items:
             "chunk_vectors": chunk_vectors.read(spark)}
 
 
+def embedding_model_switch(chunks: DataFrame, article_vectors: DataFrame, texts: DataFrame, base: str, now: dt.datetime,
+                           encoder_factory=embedding.HashingEncoder) -> tuple[DataFrame, DataFrame]:
+    """New chunk and article vector tables under ``base``, with all vectors from one encoder.
+
+    ``texts`` are the articles' embedding texts. Article vectors without one can't be computed
+    anew; they are listed in ``lost_articles`` and left out.
+    """
+    model = F.lit(embedding.encoder_name(encoder_factory))
+
+    def renewed(rows: DataFrame, text: str, stored: DataFrame, name: str) -> DataFrame:
+        new = {"embedding": embedding.embed_column(F.col(text), encoder_factory), "model_name": model,
+               "embedded_at": F.lit(now).cast("timestamp")}
+        return written(rows.withColumns(new).select(*stored.columns), f"{base}/{name}")
+
+    new_rows_only(article_vectors.select("id", "ticker", "title"), texts, "id").write.parquet(f"{base}/lost_articles")
+    known = article_vectors.join(texts.select("id", F.col("text").alias("_text")), "id")
+    return renewed(chunks, "chunk_text", chunks, "chunk_vectors"), renewed(known, "_text", article_vectors, "article_vectors")
+
+
 __all__ = ["price_rows", "price_history_ingest", "news_document_rows", "news_document_ingest",
            "news_sync_rows", "news_sync", "records_rows", "records_sync", "record_changes",
-           "article_chunks", "news_embedding_ingest", "sync_ticker_list"]
+           "article_chunks", "daily_refresh", "embedding_model_switch", "news_embedding_ingest", "sync_ticker_list"]

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.text import is_valid_ticker, normalize_ticker
 from marketlake.operators import audit, embedding, news as news_ops, prices as price_ops
-from marketlake.operators import research, search, text as text_ops, watchlist as watch_ops
+from marketlake.operators import research, search, text as text_ops, versions, watchlist as watch_ops
 from marketlake.plans.common import (AS_OF, NOW, adjusted_prices, articles, articles_of, quotes, raw,
                                      requested_tickers, stored_prices, watched)
 from marketlake.schemas import ARTICLE_VECTORS, NEWS_COLUMNS, PRICE_COLUMNS, RAW_TABLES
 from marketlake.sinks.tables import land, written
-from marketlake.sources import feeds, news as news_src, prices as price_src, replies
+from marketlake.sources import feeds, fields, news as news_src, prices as price_src, replies
 from marketlake.sources.tables import read_parquet, table_path
 
 
@@ -176,6 +176,11 @@ def news_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
+def news_article_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every article that the feed gave, with its time and what changed."""
+    return versions.article_versions(news_src.news_flatten(raw(spark, data_dir, "news_items")))
+
+
 def news_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles per ticker of the ingested news table and the latest sync."""
     from marketlake.plans.jobs import news_document_rows
@@ -223,6 +228,17 @@ def recent_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.recent_records(records_sync(spark, data_dir), n=100)
 
 
+def landed_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of the landed JSON of each raw table with its types and when they were seen."""
+    documents = None
+    for name, keys, text in [("news_items", ["fetch_id", "position"], "item"), ("price_responses", ["response_id"], "body"),
+                             ("feed_pages", ["page_id"], "body")]:
+        rows = (raw(spark, data_dir, name).dropDuplicates(keys)
+                .select(F.lit(name).alias("source"), F.col(text).alias("text"), "fetched_at"))
+        documents = documents.unionByName(rows) if documents else rows
+    return fields.field_types(documents).select("source", "path", "type", "documents", "first_seen", "last_seen")
+
+
 # Watchlists -----------------------------------------------------------------
 
 def watched_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -405,6 +421,18 @@ def news_document_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
+def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole daily run on top of the stored news and prices: what it did and changed for each watched ticker."""
+    from marketlake.plans import jobs
+    from marketlake.streaming.incremental import news_tables, price_table
+    base, watchlist = _stored(spark, "refreshed"), raw(spark, data_dir, "watchlist")
+    (news, quarantine), prices = news_tables(base), price_table(base)
+    jobs.news_document_ingest(spark, watchlist, raw(spark, data_dir, "news_items"), news, quarantine)
+    jobs.price_history_ingest(spark, watchlist, raw(spark, data_dir, "price_responses"), prices)
+    return jobs.daily_refresh(spark, watchlist, raw(spark, data_dir, "api_requests"), raw(spark, data_dir, "api_replies"),
+                              news, quarantine, prices)
+
+
 def article_chunk_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of fetched pages of unstored articles, cut into chunk rows to embed."""
     from marketlake.plans import jobs
@@ -435,6 +463,18 @@ def embed_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding.embed_queries(req)
 
 
+def embedding_model_switch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored chunk and article vectors computed anew with the encoder of the questions."""
+    from marketlake.plans import jobs
+    texts = news_ops.embedding_text(articles(spark, data_dir, "title", "description", "published_utc"))
+    chunks, arts = jobs.embedding_model_switch(
+        raw(spark, data_dir, "chunk_vectors"), read_parquet(spark, table_path(data_dir, "article_vectors"), ARTICLE_VECTORS),
+        texts, _stored(spark, "model-switch"), NOW)
+    columns = ["id", "embedding", "model_name"]
+    return (chunks.select(F.lit("chunk").alias("source"), *columns)
+            .unionByName(arts.select(F.lit("article").alias("source"), *columns)))
+
+
 def news_embedding_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily embedding job: news rows, article vectors and chunk vectors of watched tickers.
 

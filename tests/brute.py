@@ -938,3 +938,87 @@ def ann_index_build_recall(d):
         found.setdefault(r["query_id"], 0)
         found[r["query_id"]] += r["distance"] is not None
     return [{"query_id": i, "expected": n} for i, n in found.items()]
+
+
+def news_article_versions(d):
+    by_id, out = {}, []
+    for r in news_flatten(d):
+        by_id.setdefault(r["id"], []).append(r)
+    for i, fetched_rows in by_id.items():
+        known = []
+        for r in sorted(fetched_rows, key=lambda r: (r["fetched_at"], r["fetch_id"], r["position"])):
+            item = obj(r["payload"])
+            if known and obj(known[-1]["payload"]) == item:
+                known[-1]["fetches"] += 1
+                continue
+            old = obj(known[-1]["payload"]) if known else item
+            if known:
+                known[-1]["valid_to"] = r["fetched_at"]
+            changed = sorted(k for k in old.keys() | item.keys() if (k in old) != (k in item) or old[k] != item[k])
+            known.append({"id": i, "version": len(known) + 1, "valid_from": r["fetched_at"], "valid_to": None, "fetches": 1,
+                          "changed": changed, "payload": r["payload"]})
+        out += known
+    return out
+
+
+def paths(value, path=""):
+    kind = ("null" if value is None else "boolean" if isinstance(value, bool) else "number" if isinstance(value, (int, float))
+            else "string" if isinstance(value, str) else "array" if isinstance(value, list) else "object")
+    yield path, kind
+    if kind == "object":
+        for k, v in value.items():
+            yield from paths(v, path + "." + k if path else k)
+    if kind == "array":
+        for v in value:
+            yield from paths(v, path + "[]")
+
+
+def landed_field_types(d):
+    seen = {}
+    for source, keys, text in [("news_items", ["fetch_id", "position"], "item"), ("price_responses", ["response_id"], "body"),
+                               ("feed_pages", ["page_id"], "body")]:
+        for r in distinct_by(rows(d, source), *keys):
+            try:
+                found = set(paths(json.loads(r[text])))
+            except (TypeError, ValueError):
+                continue
+            for path, kind in found:
+                seen.setdefault((source, path, kind), []).append(r["fetched_at"])
+    return [{"source": s, "path": p, "type": t, "documents": len(times), "first_seen": min(times), "last_seen": max(times)}
+            for (s, p, t), times in seen.items()]
+
+
+def daily_refresh(d):
+    tickers, by_page = set(watched(d)), replies_by_page(d)
+    report = {t: {"ticker": t, "requests": 0, "failed": 0, "new_articles": 0, "new_bars": 0, "changed_bars": 0} for t in tickers}
+    articles_before = {r["id"] for r in news_document_ingest(d)}
+    bars = {(r["ticker"], r["trade_date"]): r for r in price_history_ingest(d)}
+    before, landed = dict(bars), []
+    for q in sorted(rows(d, "api_requests"), key=lambda q: q["request_id"]):
+        ticker = norm(q["ticker"])
+        if q["kind"] not in ("news", "range", "prev") or ticker not in tickers:
+            continue
+        report[ticker]["requests"] += 1
+        _, reply = fetched(d, q["request_id"], "", by_page)
+        if reply is None:
+            report[ticker]["failed"] += 1
+            continue
+        results = obj(reply["body"]).get("results")
+        for i, item in enumerate(results if isinstance(results, list) else []):
+            if q["kind"] == "news" and isinstance(item, dict) and strip(id_text(item.get("id")) or ""):
+                landed.append((reply["replied_at"], ticker, i, id_text(item["id"])))
+            if q["kind"] == "range" and isinstance(item, dict) and num(item.get("t")) is not None:
+                day = (dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=int(item["t"]))).date()
+                old = bars.get((ticker, day))
+                if old is None or old["updated_at"] <= reply["replied_at"]:
+                    bars[ticker, day] = {"updated_at": reply["replied_at"], **{c: num(item.get(k)) for k, c in BAR}}
+    for _, ticker, _, i in sorted(landed):
+        if i not in articles_before:
+            articles_before.add(i)
+            report[ticker]["new_articles"] += 1
+    for (ticker, day), bar in bars.items():
+        if (ticker, day) not in before:
+            report[ticker]["new_bars"] += 1
+        elif any(bar[c] != before[ticker, day][c] for _, c in BAR):
+            report[ticker]["changed_bars"] += 1
+    return list(report.values())

@@ -31,7 +31,8 @@ KEYS = {
     "price_quarantine": ["response_id"], "feed_fetch_pages": ["request_id", "page_no"],
     "api_fetch_landing": ["fetch_id", "position"], "price_history_adjusted": ["ticker", "trade_date"],
     "news_price_panel": ["ticker", "trade_date"], "price_gap_requests": ["ticker", "from_date"],
-    "ann_index_build_recall": ["query_id"],
+    "ann_index_build_recall": ["query_id"], "news_article_versions": ["id", "version"],
+    "landed_field_types": ["source", "path", "type"], "daily_refresh": ["ticker"],
 }
 
 FOLDERS = ["sf0.001", "odd"]
