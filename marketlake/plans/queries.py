@@ -16,7 +16,7 @@ from marketlake.plans.common import (AS_OF, NOW, adjusted_prices, articles, arti
                                      requested_tickers, stored_prices, watched)
 from marketlake.schemas import ARTICLE_VECTORS, NEWS_COLUMNS, PRICE_COLUMNS, RAW_TABLES
 from marketlake.sinks.tables import land, written
-from marketlake.sources import feeds, fields, news as news_src, prices as price_src, replies
+from marketlake.sources import feeds, fields, news as news_src, pages, prices as price_src, replies
 from marketlake.sources.tables import read_parquet, table_path
 
 
@@ -391,6 +391,17 @@ def api_fetch_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return land(replies.landed_news(requests, answers), f"{base}/news_items.parquet", ["fetch_id", "position"])
 
 
+def fetch_article_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page that every article URL of the news items leads to; null where fetching fails."""
+    urls = news_src.news_flatten(raw(spark, data_dir, "news_items"), dedup=False).select(F.col("article_url").alias("url"))
+    return pages.fetched_pages(urls, raw(spark, data_dir, "site_replies"))
+
+
+def site_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Menu entries and notices that recur on the article pages of a site."""
+    return pages.site_boilerplate(written(fetch_article_pages(spark, data_dir), _stored(spark, "pages")))
+
+
 # Daily jobs (they write their tables under the checkpoint root) ------------
 
 def _stored(spark: SparkSession, name: str):

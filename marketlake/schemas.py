@@ -128,6 +128,14 @@ API_TABLES = {
         T.StructField("http_status", T.IntegerType(), True),
         T.StructField("body", T.StringType(), True),
     ]),
+    "site_replies": T.StructType([
+        T.StructField("url", T.StringType(), False),
+        T.StructField("replied_at", T.TimestampType(), False),
+        T.StructField("seconds", T.DoubleType(), True),
+        T.StructField("http_status", T.IntegerType(), True),
+        T.StructField("location", T.StringType(), True),
+        T.StructField("html", T.StringType(), True),
+    ]),
 }
 
 # Stored tables written by the jobs.

@@ -10,6 +10,8 @@ import datetime as dt
 import json
 import math
 import re
+from html import unescape
+from urllib.parse import urljoin, urlsplit
 
 import pyarrow.parquet as pq
 
@@ -1022,3 +1024,33 @@ def daily_refresh(d):
         elif any(bar[c] != before[ticker, day][c] for _, c in BAR):
             report[ticker]["changed_bars"] += 1
     return list(report.values())
+
+
+def fetch_article_pages(d):
+    answers, out = {r["url"]: r for r in rows(d, "site_replies")}, []
+    for url in {r["article_url"] for r in news_flatten(d)} - {None}:
+        at, page = url, {"http_status": None, "html": None}
+        for _ in range(31):
+            r = answers.get(at)
+            if r is None or r["http_status"] is None or r["seconds"] is None or r["seconds"] > 15:
+                break
+            if r["http_status"] not in (301, 302, 303, 307, 308) or not r["location"]:
+                page = {"http_status": r["http_status"], "html": r["html"] if r["http_status"] < 400 else None}
+                break
+            at = urljoin(at, r["location"])
+        out.append({"url": url, **page})
+    return out
+
+
+def site_boilerplate(d):
+    pages, seen = {}, {}
+    for r in fetch_article_pages(d):
+        if r["html"] is None:
+            continue
+        site = urlsplit(r["url"]).hostname
+        pages[site] = pages.get(site, 0) + 1
+        shown = re.sub(r"(?is)<!--.*?-->|<(script|style|title)\b.*?</\1\s*>", lambda m: "<x>" if m[1] else "", r["html"])
+        for text in {" ".join(unescape(t).split()) for t in re.split(r"<[/!a-zA-Z][^>]*>", shown)} - {""}:
+            seen[site, text] = seen.get((site, text), 0) + 1
+    return [{"site": s, "text": t, "page_count": n, "site_pages": pages[s], "share": n / pages[s]}
+            for (s, t), n in seen.items() if n > 1]

@@ -241,3 +241,26 @@ def test_a_days_prices_read_and_write_only_their_months(spark, tmp_path):
     changed = [os.path.basename(base) for base, _, names in os.walk(table.path) if "bucket=" in base and names != before[base]]
     assert changed == [f"bucket={2024 * 12 + 6}"]
     assert re.search(r"PartitionFilters: \[[^]]*bucket#\d+ = " + str(2024 * 12 + 6), seen[0])
+
+
+def test_a_second_daily_refresh_changes_nothing(spark, root, tmp_path):
+    from marketlake.plans import jobs
+    from marketlake.plans.common import raw
+    d, base = os.path.join(root, "odd"), str(tmp_path)
+    (news, quarantine), prices = inc.news_tables(base), inc.price_table(base)
+    inputs = [raw(spark, d, name) for name in ("watchlist", "api_requests", "api_replies")]
+    first, second = [jobs.daily_refresh(spark, *inputs, news, quarantine, prices).collect() for _ in range(2)]
+    assert sum(r["new_articles"] for r in first) and sum(r["new_bars"] for r in first)
+    assert not any(r["new_articles"] or r["new_bars"] or r["changed_bars"] for r in second)
+
+
+def test_a_switched_model_gives_every_known_text_its_vector(spark, root):
+    from marketlake.operators.embedding import HashingEncoder
+    d, encoder = os.path.join(root, "odd"), HashingEncoder()
+    texts = {("chunk", r["id"]): r["chunk_text"] for r in brute.rows(d, "chunk_vectors")}
+    known = {r["id"]: r["text"] for r in brute.embedding_text(d)}
+    texts |= {("article", r["id"]): known[r["id"]] for r in brute.rows(d, "article_vectors") if r["id"] in known}
+    got = {(r["source"], r["id"]): r for r in q.embedding_model_switch(spark, d).collect()}
+    assert got.keys() == texts.keys() and {r["model_name"] for r in got.values()} == {encoder.name}
+    for key, text in list(texts.items())[::20]:
+        assert got[key]["embedding"] == pytest.approx(list(encoder.encode_one(text)), abs=1e-6)

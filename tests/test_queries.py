@@ -33,6 +33,7 @@ KEYS = {
     "news_price_panel": ["ticker", "trade_date"], "price_gap_requests": ["ticker", "from_date"],
     "ann_index_build_recall": ["query_id"], "news_article_versions": ["id", "version"],
     "landed_field_types": ["source", "path", "type"], "daily_refresh": ["ticker"],
+    "fetch_article_pages": ["url"], "site_boilerplate": ["site", "text"],
 }
 
 FOLDERS = ["sf0.001", "odd"]
