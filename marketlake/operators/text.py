@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,15 +44,17 @@ def chunk_text(df: DataFrame, text_col: str = "text", id_col: str = "article_id"
 def extract_main_text(pages: DataFrame, html_col: str = "html", out_col: str = "text") -> DataFrame:
     """Page HTML to body text; pages without text are dropped.
 
-    The parser runs in an Arrow-batched pandas UDF (one small helper per
-    page); Spark distributes the pages.
+    The parser runs in an Arrow UDF that reads one page at a time (one small
+    helper per page); Spark distributes the pages.
     """
-    @F.pandas_udf("string")
-    def _extract(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def _extract(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         from marketlake.operators.html_text import main_text
-        for s in batches:
-            yield s.map(main_text)
+        for pages in batches:
+            yield pa.array((main_text(page.as_py()) for page in pages), pa.string())
 
+    # Otherwise the filter on the text would parse every page a second time, in workers of its own.
+    _extract = _extract.asNondeterministic()
     ship_package(pages.sparkSession)
     # Parsing HTML in Python is the costly part: give it every core.
     out = spread(pages).withColumn(out_col, _extract(F.col(html_col)))

@@ -258,6 +258,14 @@ def test_main_text_prefers_article_and_drops_boilerplate():
     assert main_text(None) is None
 
 
+def test_every_page_is_parsed_once(spark):
+    from marketlake.operators.text import extract_main_text
+    pages = spark.createDataFrame([("a", "<p>Some text</p>"), ("b", "<nav>Menu</nav>"), ("c", None)], "url string, html string")
+    found = extract_main_text(pages).select("url", "text")
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert [tuple(r) for r in found.collect()] == [("a", "Some text")]
+
+
 def test_hashing_encoder_is_unit_and_deterministic():
     import numpy as np
     from marketlake.operators.embedding import HashingEncoder
