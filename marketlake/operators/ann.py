@@ -247,8 +247,7 @@ def ann_top_k(spark: SparkSession, questions: DataFrame, index: AnnIndex,
             .withColumn("block", F.explode(F.sequence(F.lit(0), F.element_at(sub_of, F.col("cell")) - 1)))
             .select(F.col("cell").alias("slot"), "block", "query_id", "k", "qvec", "f_ticker", "f_after",
                     "f_before"))
-    scored = (ques.groupBy("slot", "block").cogroup(vec.groupBy("slot", "block"))
-                  .applyInPandas(search.score_cell, search.CANDIDATE_SCHEMA))
+    scored = search.streamed_top_k(ques, vec)
     w = Window.partitionBy("query_id").orderBy(F.col("distance").asc_nulls_last(), F.col("chunk_id"))
     ranked = (scored.withColumn("rank", F.row_number().over(w))
                     .join(good.select("query_id", "k"), "query_id").where(F.col("rank") <= F.col("k"))

@@ -3,14 +3,14 @@
 Exact search never materializes the question-chunk pairs.  A question set
 whose size is checked to fit a broadcast budget is broadcast, and each task
 scores its own chunk partition, so the chunk vectors never move.  Larger
-question sets use a blocked all-against-all scan: chunk vectors are hashed into ``slots`` and questions into ``blocks``;
-every (slot, block) cell is one co-group in which NumPy computes the block of
-distances and keeps only each question's k best.  Chunks are replicated once
-per question block and questions once per chunk slot, so the shuffle is
-``N * blocks + Q * slots`` rows, and the cell size is bounded by the two
-block sizes whatever the data volume or key skew.  The per-question
-candidates of all slots (``slots * k`` rows) are then ranked by a window.
-Metadata is joined after ranking, to k rows per question.
+question sets are read as a stream: chunk vectors are hashed into ``slots``,
+every slot is sent all questions, and its chunks are sorted before them.  A
+task holds one slot's chunks and one batch of questions at a time, however many
+questions there are.  The shuffle is ``N + Q * slots`` rows; ``blocks`` above one
+deal the questions of a slot to several tasks, which each get its chunks.  NumPy
+compares them in tiles of a fixed size and keeps only each question's k best.
+The per-question candidates of all slots (``slots * k`` rows) are then ranked by
+a window.  Metadata is joined after ranking, to k rows per question.
 
 Per-question filters (the article's ticker, a publication window) are applied
 inside the cell before ranking, so filtering happens before top-k.
@@ -19,9 +19,11 @@ inside the cell before ranking, so filtering happens before top-k.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,14 +34,12 @@ from marketlake.session import ship_package
 DEFAULT_K = 5
 MAX_K = 10
 
-# Cell sizing: chunk rows per slot and questions per block held in one task.
+# Chunk rows held in one task.
 CHUNKS_PER_SLOT = 50_000
-QUESTIONS_PER_BLOCK = 2_000
-# Chunk rows scored per NumPy matrix product inside a cell.
-SCORE_BLOCK = 4_096
-# Upper bound on questions x chunks scored at once (8M doubles = 64 MB).
-SCORE_CELLS = 8_000_000
-# Largest question set (count x dimensions x 8 bytes) broadcast instead of co-grouped.
+# Questions and chunks compared in one NumPy matrix product (2M doubles = 16 MB).
+TILE_QUESTIONS = 1_024
+TILE_CHUNKS = 2_048
+# Largest question set (count x dimensions x 8 bytes) broadcast instead of shuffled.
 BROADCAST_QUESTION_BYTES = 64 * 1024 * 1024
 
 RESULT_COLUMNS = ["query_id", "rank", "chunk_id", "article_id", "ticker", "title", "article_url",
@@ -89,151 +89,174 @@ def search_candidates(chunks: DataFrame, arts: DataFrame | None = None) -> DataF
                         F.coalesce("a_exists", F.lit(False)).alias("a_exists")))
 
 
-def _micros(s: pd.Series) -> np.ndarray:
-    """Timestamps as int64 microseconds since the epoch; NaT as the int64 minimum."""
-    if len(s) == 0:
-        return np.zeros(0, dtype=np.int64)
-    t = pd.to_datetime(s, utc=True).dt.tz_convert(None)
-    return t.to_numpy(dtype="datetime64[us]").astype(np.int64)
-
-
-def _as_matrix(vectors: list, dim: int) -> np.ndarray:
-    return np.asarray(np.stack([np.asarray(v, dtype=np.float64) for v in vectors]), dtype=np.float64) \
-        if vectors else np.zeros((0, dim))
-
-
-def score_cell(questions: pd.DataFrame, chunks: pd.DataFrame) -> pd.DataFrame:
+def _distances(questions: pa.ListArray, chunks: pa.ListArray) -> np.ndarray:
+    """Cosine distances of two sets of vectors; ``_NO_DISTANCE`` for other sizes and zero norms."""
+    out = np.full((len(questions), len(chunks)), _NO_DISTANCE)
+    q_sizes, c_sizes = (pc.list_value_length(v).to_numpy(zero_copy_only=False) for v in (questions, chunks))
+    for d in np.intersect1d(q_sizes, c_sizes):
+        if not d > 0:
+            continue
+        qmat, cmat = (v.filter(pa.array(sizes == d)).flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, int(d))
+                      for v, sizes in ((questions, q_sizes), (chunks, c_sizes)))
+        qn = np.sqrt(np.einsum("ij,ij->i", qmat, qmat))
+        cn = np.sqrt(np.einsum("ij,ij->i", cmat, cmat))
+        block = qmat @ cmat.T
+        with np.errstate(divide="ignore", invalid="ignore"):
+            block /= qn[:, None] * cn[None, :]
+        np.subtract(1.0, block, out=block)
+        block[~np.isfinite(block)] = _NO_DISTANCE
+        if block.shape == out.shape:
+            return block
+        out[np.ix_(q_sizes == d, c_sizes == d)] = block
+    return out
+
+
+def _allowed(questions: pa.RecordBatch, chunks: pa.RecordBatch) -> np.ndarray | None:
+    """Which chunks each question's filters let through; None if no question has any."""
+    allowed = None
+    exists = chunks["a_exists"].to_numpy(zero_copy_only=False)
+    names = questions["f_ticker"].drop_null().unique()
+    if len(names):
+        wanted = pc.index_in(questions["f_ticker"], names, skip_nulls=True).fill_null(-1).to_numpy()
+        ticker = pc.index_in(chunks["a_ticker"], names, skip_nulls=True).fill_null(-2).to_numpy()
+        allowed = (wanted[:, None] == np.where(exists, ticker, -2)) | (wanted < 0)[:, None]
+    published = chunks["a_published"]
+    dated = exists & published.is_valid().to_numpy(zero_copy_only=False)
+    published = published.fill_null(0).to_numpy()
+    for name, within in (("f_after", np.greater_equal), ("f_before", np.less_equal)):
+        bound = questions[name]
+        if bound.null_count < len(bound):
+            ok = (within(published, bound.fill_null(0).to_numpy()[:, None]) & dated) | bound.is_null().to_numpy(zero_copy_only=False)[:, None]
+            allowed = ok if allowed is None else allowed & ok
+    return allowed
+
+
+def _score_tiles(questions: pa.RecordBatch, chunks: pa.Table, by_id: pa.Array) -> pa.RecordBatch:
+    """The k best of ``chunks``, taken in the order ``by_id``, for a tile of questions."""
+    ks = questions["k"].to_numpy()
+    n, kmax = len(ks), int(ks.max())
+    best_key, best_pos = np.full((n, kmax), _EXCLUDED), np.full((n, kmax), -1)
+    for lo in range(0, len(by_id), TILE_CHUNKS):
+        tile = chunks.take(by_id[lo:lo + TILE_CHUNKS]).combine_chunks().to_batches()[0]
+        key = _distances(questions["qvec"], tile["cvec"])
+        allowed = _allowed(questions, tile)
+        if allowed is not None:
+            key[~allowed] = _EXCLUDED
+        # Of equal distances the smaller id wins, which came first.
+        near = key < best_key[:, -1:]
+        if kmax < len(tile) and np.count_nonzero(near) > 2 * n * kmax:
+            near &= key <= np.partition(key, kmax - 1, axis=1)[:, kmax - 1:kmax]
+        rows, cols = np.nonzero(near)
+        if not len(rows):
+            continue
+        row = np.concatenate([np.repeat(np.arange(n), kmax), rows])
+        keys = np.concatenate([best_key.ravel(), key[rows, cols]])
+        pos = np.concatenate([best_pos.ravel(), lo + cols])
+        order = np.lexsort((pos, keys, row))
+        first = np.searchsorted(row[order], np.arange(n))
+        order = order[first[:, None] + np.arange(kmax)]
+        best_key, best_pos = keys[order], pos[order]
+    found, slot = np.nonzero((best_key < _EXCLUDED) & (np.arange(kmax) < ks[:, None]))
+    distance = best_key[found, slot]
+    ids = chunks["chunk_id"].take(by_id.take(pa.array(best_pos[found, slot]))).combine_chunks()
+    return pa.RecordBatch.from_arrays(
+        [questions["query_id"].take(pa.array(found)), ids.chunk(0) if isinstance(ids, pa.ChunkedArray) else ids,
+         pa.array(distance, mask=distance == _NO_DISTANCE)], names=["query_id", "chunk_id", "distance"])
+
+
+def score_cell(questions: pa.Table, chunks: pa.Table) -> Iterator[pa.RecordBatch]:
     """Each question's k best candidates in one cell, by (distance, chunk id).
 
     Rejected candidates are dropped; candidates without a distance (size
     mismatch, zero norm) rank after all others.
     """
-    if questions.empty or chunks.empty:
-        return pd.DataFrame({"query_id": pd.Series([], dtype="int64"),
-                             "chunk_id": pd.Series([], dtype="object"),
-                             "distance": pd.Series([], dtype="float64")})
-    chunks = chunks.sort_values("chunk_id", kind="stable").reset_index(drop=True)
-    n_q = len(questions)
-    kmax = int(questions["k"].max())
-    ids = chunks["chunk_id"].to_numpy()
-    c_sizes = chunks["cvec"].map(len).to_numpy()
-    q_sizes = questions["qvec"].map(len).to_numpy()
-    c_ticker = chunks["a_ticker"].to_numpy(dtype=object)
-    c_exists = chunks["a_exists"].to_numpy(dtype=bool)
-    c_pub = _micros(chunks["a_published"])
-    q_ticker = questions["f_ticker"].to_numpy(dtype=object)
-    q_after = _micros(questions["f_after"])
-    q_before = _micros(questions["f_before"])
-    nat = np.iinfo(np.int64).min
-    has_ticker = pd.notna(questions["f_ticker"]).to_numpy()
-    has_after = q_after != nat
-    has_before = q_before != nat
-
-    best_key = np.full((n_q, 0), _EXCLUDED)
-    best_pos = np.zeros((n_q, 0), dtype=np.int64)
-    best_dist = np.zeros((n_q, 0))
-    # Keep each distance block near SCORE_CELLS values whatever the question count.
-    step = max(64, min(SCORE_BLOCK, SCORE_CELLS // max(n_q, 1)))
-    for lo in range(0, len(chunks), step):
-        hi = min(lo + step, len(chunks))
-        width = hi - lo
-        dist = np.full((n_q, width), np.nan)
-        for d in np.unique(c_sizes[lo:hi]):
-            cols = np.nonzero(c_sizes[lo:hi] == d)[0]
-            rows = np.nonzero(q_sizes == d)[0]
-            if len(rows) == 0 or d == 0:
-                continue
-            cmat = _as_matrix(list(chunks["cvec"].iloc[lo + cols]), d)
-            qmat = _as_matrix(list(questions["qvec"].iloc[rows]), d)
-            cn = np.sqrt(np.einsum("ij,ij->i", cmat, cmat))
-            qn = np.sqrt(np.einsum("ij,ij->i", qmat, qmat))
-            dots = qmat @ cmat.T
-            with np.errstate(divide="ignore", invalid="ignore"):
-                block = 1.0 - dots / (qn[:, None] * cn[None, :])
-            block[(qn[:, None] == 0) | (cn[None, :] == 0) | ~np.isfinite(block)] = np.nan
-            dist[np.ix_(rows, cols)] = block
-        key = np.where(np.isnan(dist), _NO_DISTANCE, dist)
-        allowed = np.ones((n_q, width), dtype=bool)
-        if has_ticker.any():
-            t_ok = (q_ticker[:, None] == c_ticker[None, lo:hi]) & c_exists[None, lo:hi]
-            allowed &= np.where(has_ticker[:, None], t_ok, True)
-        if has_after.any() or has_before.any():
-            pub = c_pub[None, lo:hi]
-            dated = (pub != nat) & c_exists[None, lo:hi]
-            ok_after = np.where(has_after[:, None], dated & (pub >= q_after[:, None]), True)
-            ok_before = np.where(has_before[:, None], dated & (pub <= q_before[:, None]), True)
-            allowed &= ok_after & ok_before
-        key = np.where(allowed, key, _EXCLUDED)
-        pos = np.broadcast_to(np.arange(lo, hi), (n_q, width))
-        all_key = np.concatenate([best_key, key], axis=1)
-        all_pos = np.concatenate([best_pos, pos], axis=1)
-        all_dist = np.concatenate([best_dist, dist], axis=1)
-        order = np.argsort(all_key, axis=1, kind="stable")[:, :kmax]
-        best_key = np.take_along_axis(all_key, order, axis=1)
-        best_pos = np.take_along_axis(all_pos, order, axis=1)
-        best_dist = np.take_along_axis(all_dist, order, axis=1)
-
-    ks = questions["k"].to_numpy()
-    keep = (best_key < _EXCLUDED) & (np.arange(best_key.shape[1])[None, :] < ks[:, None])
-    q_idx, slot = np.nonzero(keep)
-    dist = best_dist[q_idx, slot]
-    return pd.DataFrame({
-        "query_id": questions["query_id"].to_numpy()[q_idx].astype("int64"),
-        "chunk_id": ids[best_pos[q_idx, slot]],
-        "distance": np.where(np.isnan(dist), None, dist).astype("float64"),
-    })
-
-
-def _keep_best(frames: list[pd.DataFrame], ks: dict) -> pd.DataFrame:
-    """Each question's k best rows among partial results, by (distance nulls last, chunk id)."""
-    if not frames:
-        return pd.DataFrame({"query_id": pd.Series([], dtype="int64"), "chunk_id": pd.Series([], dtype="object"),
-                             "distance": pd.Series([], dtype="float64")})
-    allrows = pd.concat(frames, ignore_index=True)
-    allrows["_null"] = allrows["distance"].isna()
-    allrows = allrows.sort_values(["query_id", "_null", "distance", "chunk_id"], kind="stable")
-    allrows["_n"] = allrows.groupby("query_id").cumcount()
-    keep = allrows["_n"] < allrows["query_id"].map(ks)
-    return allrows.loc[keep, ["query_id", "chunk_id", "distance"]]
+    chunks = chunks.combine_chunks()  # rows are taken much faster from one piece
+    by_id = pc.sort_indices(chunks["chunk_id"])
+    if len(by_id):
+        for tile in questions.to_batches(max_chunksize=TILE_QUESTIONS):
+            if len(tile):
+                yield _score_tiles(tile, chunks, by_id)
 
 
 def broadcast_top_k(questions: DataFrame, candidates: DataFrame) -> DataFrame:
     """Top-k with the (size-checked) questions broadcast: chunk vectors are never shuffled.
 
-    Every task scores its own chunk partition against all questions and
-    emits at most k rows per question; only those candidates are shuffled.
+    Every task scores its own chunk partition against all questions, up to
+    ``CHUNKS_PER_SLOT`` at a time, and emits at most k rows per question for
+    each; only those candidates are shuffled.
     """
-    spark = questions.sparkSession
-    local = questions.select("query_id", "k", "qvec", "f_ticker", "f_after", "f_before").toPandas()
-    bc = spark.sparkContext.broadcast(local)
-    ks = dict(zip(local["query_id"].astype("int64"), local["k"].astype("int64")))
-
-    def score(batches):
-        qs = bc.value
-        found = []
-        for pdf in batches:
-            if not pdf.empty:
-                found.append(score_cell(qs, pdf))
-                if sum(len(f) for f in found) > 4 * len(qs) * MAX_K:
-                    found = [_keep_best(found, ks)]
-        best = _keep_best(found, ks)
-        if not best.empty:
-            yield best
-
-    cols = ["chunk_id", "cvec", "a_ticker", "a_published", "a_exists"]
-    return candidates.select(*cols).mapInPandas(score, CANDIDATE_SCHEMA)
+    local = questions.select("query_id", "k", "qvec", "f_ticker", F.unix_micros("f_after").alias("f_after"),
+                             F.unix_micros("f_before").alias("f_before")).toArrow()
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, local.schema) as out:
+        out.write_table(local)
+    # As plain bytes, which every task reads in place.
+    bc = questions.sparkSession.sparkContext.broadcast(sink.getvalue().to_pybytes())
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked = pa.ipc.open_stream(pa.py_buffer(bc.value)).read_all()
+        held: list[pa.RecordBatch] = []
+        for chunks in batches:
+            if held and sum(map(len, held)) + len(chunks) > CHUNKS_PER_SLOT:
+                yield from score_cell(asked, pa.Table.from_batches(held))
+                held = []
+            held.append(chunks)
+        if held:
+            yield from score_cell(asked, pa.Table.from_batches(held))
+
+    rows = candidates.select("chunk_id", "cvec", "a_ticker", F.unix_micros("a_published").alias("a_published"), "a_exists")
+    return rows.mapInArrow(score, CANDIDATE_SCHEMA)
+
+
+def _score_stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Score rows that are sorted by cell, with the chunks of each cell before its questions."""
+    cell, held = None, []
+    for batch in batches:
+        if not len(batch):
+            continue
+        parts = np.stack([batch[c].to_numpy(zero_copy_only=False).astype(np.int64) for c in ("slot", "block", "asked")], axis=1)
+        starts = np.flatnonzero(np.any(parts[1:] != parts[:-1], axis=1)) + 1
+        for lo, hi in zip([0, *starts], [*starts, len(batch)]):
+            *key, asked = parts[lo].tolist()
+            if key != cell:
+                cell, held = key, []
+            rows = pa.Table.from_batches([batch.slice(lo, hi - lo)])
+            if not asked:
+                held.append(rows.select(["chunk_id", "vec", "ticker", "since", "a_exists"])
+                            .rename_columns(["chunk_id", "cvec", "a_ticker", "a_published", "a_exists"]))
+            elif held:
+                questions = (rows.select(["query_id", "k", "vec", "ticker", "since", "until"])
+                             .rename_columns(["query_id", "k", "qvec", "f_ticker", "f_after", "f_before"]))
+                held = [pa.concat_tables(held).combine_chunks()] if len(held) > 1 else held
+                yield from score_cell(questions, held[0])
+
+
+def streamed_top_k(questions: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each question's k best candidates in every cell (``slot, block``) that both sides name.
+
+    A task holds the candidates of one cell and reads its questions batch by batch.
+    """
+    none = F.lit(None)
+    asked = questions.select(
+        "slot", "block", F.lit(True).alias("asked"), "query_id", "k", none.cast("string").alias("chunk_id"),
+        F.col("qvec").alias("vec"), F.col("f_ticker").alias("ticker"), F.unix_micros("f_after").alias("since"),
+        F.unix_micros("f_before").alias("until"), F.lit(False).alias("a_exists"))
+    held = candidates.select(
+        "slot", "block", F.lit(False).alias("asked"), none.cast("bigint").alias("query_id"), none.cast("int").alias("k"),
+        "chunk_id", F.col("cvec").alias("vec"), F.col("a_ticker").alias("ticker"),
+        F.unix_micros("a_published").alias("since"), none.cast("bigint").alias("until"), "a_exists")
+    return (held.unionByName(asked).repartition("slot", "block").sortWithinPartitions("slot", "block", "asked")
+                .mapInArrow(_score_stream, CANDIDATE_SCHEMA))
 
 
 def exact_top_k(questions: DataFrame, candidates: DataFrame, n_chunks=None,
-                n_questions: int | None = None, slots: int | None = None,
-                blocks: int | None = None) -> DataFrame:
+                slots: int | None = None, blocks: int | None = None) -> DataFrame:
     """Each question's k nearest allowed candidates: ``query_id, rank, chunk_id, distance``.
 
     When the questions fit ``BROADCAST_QUESTION_BYTES`` (checked from their
     count and largest vector) they are broadcast and the chunks stay where
-    they are.  Otherwise ``slots`` / ``blocks`` default to sizes derived from
-    the row counts so that each co-group stays within ``CHUNKS_PER_SLOT`` x
-    ``QUESTIONS_PER_BLOCK``.
+    they are.  Otherwise ``slots`` defaults to a number derived from the row
+    count, so that a task holds about ``CHUNKS_PER_SLOT`` chunks, and ``blocks`` to one.
     """
     spark = questions.sparkSession
     ship_package(spark)
@@ -244,25 +267,18 @@ def exact_top_k(questions: DataFrame, candidates: DataFrame, n_chunks=None,
         if size["n"] * max(size["d"] or 0, 1) * 8 <= BROADCAST_QUESTION_BYTES:
             scored = broadcast_top_k(questions, candidates)
             return _rank(scored, questions)
-        n_questions = size["n"]
     if slots is None:
         if n_chunks is None:
             n_chunks = candidates.count()
         elif callable(n_chunks):
             n_chunks = n_chunks()
         slots = max(spark.sparkContext.defaultParallelism, math.ceil(n_chunks / CHUNKS_PER_SLOT), 1)
-    if blocks is None:
-        n_questions = questions.count() if n_questions is None else n_questions
-        blocks = max(1, math.ceil(n_questions / QUESTIONS_PER_BLOCK))
+    blocks = blocks or 1
     cand = (candidates.withColumn("slot", F.pmod(F.xxhash64("chunk_id"), F.lit(slots)).cast("int"))
                       .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
     ques = (questions.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
                      .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1)))))
-    ques = ques.select("slot", "block", "query_id", "k", "qvec", "f_ticker", "f_after", "f_before")
-    cand = cand.select("slot", "block", "chunk_id", "cvec", "a_ticker", "a_published", "a_exists")
-    scored = (ques.groupBy("slot", "block")
-                  .cogroup(cand.groupBy("slot", "block"))
-                  .applyInPandas(score_cell, CANDIDATE_SCHEMA))
+    scored = streamed_top_k(ques, cand)
     return _rank(scored, questions)
 
 

@@ -241,6 +241,43 @@ def test_search_does_not_depend_on_blocking(spark, root):
     assert one == many and one
 
 
+def test_scoring_memory_does_not_grow_with_the_questions():
+    import tracemalloc
+    import numpy as np
+    import pyarrow as pa
+    rng = np.random.default_rng(5)
+
+    def table(n, id_name, ids, vec, **more):
+        vectors = pa.ListArray.from_arrays(np.arange(0, 8 * n + 1, 8, dtype="int32"), pa.array(rng.random(8 * n, dtype="float32")))
+        return pa.table({id_name: ids, vec: vectors} | more)
+
+    def peak(n):
+        none = pa.nulls(n, pa.int64())
+        questions = table(n, "query_id", pa.array(range(n)), "qvec", k=pa.array([5] * n, pa.int32()), f_ticker=pa.nulls(n, pa.string()),
+                          f_after=none, f_before=none)
+        tracemalloc.start()
+        rows = sum(len(part) for part in search.score_cell(questions, chunks))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert rows == 5 * n
+        return most
+
+    n = 5000
+    chunks = table(n, "chunk_id", pa.array([f"c{i}" for i in range(n)]), "cvec", a_ticker=pa.nulls(n, pa.string()),
+                   a_published=pa.nulls(n, pa.int64()), a_exists=pa.array([False] * n))
+    assert peak(8000) < 1.2 * peak(2000) < 200e6
+
+
+def test_questions_are_streamed_past_the_chunks_of_a_slot(spark, monkeypatch):
+    chunks, arts = _search_inputs(spark)
+    req = _requests(spark, [(i, "q", "bbb" if i % 3 == 0 else None, T0 if i % 5 == 0 else None, None, 3, [1.0, i / 7]) for i in range(40)])
+    few = sorted(search.research_search(req, chunks, arts).collect())
+    monkeypatch.setattr(search, "BROADCAST_QUESTION_BYTES", 0)
+    many = search.research_search(req, chunks, arts)
+    assert "CoGroup" not in many._jdf.queryExecution().toString()
+    assert [r[:4] for r in sorted(many.collect())] == [r[:4] for r in few] and few
+
+
 def test_pick_per_key_is_idempotent(spark):
     df = spark.createDataFrame([("k", 1, "a"), ("k", 2, "b"), ("k", 2, "b")], "k string, o int, v string")
     once = pick_per_key(df, ["k"], ["o"]).collect()
