@@ -32,6 +32,8 @@ DEFAULT_CELLS = 64
 DEFAULT_DIM = 384
 DEFAULT_NPROBE = 16
 MAX_ITERATIONS = 200
+# Vectors turned into one NumPy matrix at a time.
+PIECE_ROWS = 2_048
 
 
 class AnnIndex:
@@ -50,12 +52,17 @@ class AnnIndex:
         return spark.read.parquet(self.vectors_path)
 
 
+def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches``, at most ``PIECE_ROWS`` at a time."""
+    for pdf in batches:
+        for lo in range(0, len(pdf), PIECE_ROWS):
+            yield pdf.iloc[lo:lo + PIECE_ROWS]
+
+
 def unit_vectors(chunks: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
     """Chunk vectors of exactly ``dim`` values and non-zero norm, scaled to unit length."""
     def scale(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if pdf.empty:
-                continue
+        for pdf in _pieces(batches):
             m = np.stack(pdf["embedding"].to_numpy()).astype(np.float64)
             norms = np.linalg.norm(m, axis=1)
             keep = norms > 0
@@ -80,9 +87,7 @@ def _partial_sums(spark: SparkSession, vectors: DataFrame, centroids: np.ndarray
         cents = bc.value
         acc = np.zeros_like(cents)
         cnt = np.zeros(len(cents), dtype=np.int64)
-        for pdf in batches:
-            if pdf.empty:
-                continue
+        for pdf in _pieces(batches):
             m = np.stack(pdf["unit"].to_numpy()).astype(np.float64)
             cells = _assign(m, cents)
             np.add.at(acc, cells, m)
@@ -143,9 +148,7 @@ def build_index(spark: SparkSession, chunks: DataFrame, cells: int = DEFAULT_CEL
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cents = bc.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
+        for pdf in _pieces(batches):
             m = np.stack(pdf["unit"].to_numpy()).astype(np.float64)
             yield pd.DataFrame({"id": pdf["id"], "embedding": pdf["embedding"],
                                 "cell": _assign(m, cents).astype("int32")})
@@ -190,9 +193,7 @@ def _reseed(spark: SparkSession, vectors: DataFrame, centroids: np.ndarray, empt
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cents = bc.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
+        for pdf in _pieces(batches):
             m = np.stack(pdf["unit"].to_numpy()).astype(np.float64)
             yield pd.DataFrame({"unit": pdf["unit"], "fit": np.max(m @ cents.T, axis=1)})
 
