@@ -9,6 +9,8 @@ task holds one slot's chunks and one batch of questions at a time, however many
 questions there are.  The shuffle is ``N + Q * slots`` rows; ``blocks`` above one
 deal the questions of a slot to several tasks, which each get its chunks.  NumPy
 compares them in tiles of a fixed size and keeps only each question's k best.
+Spark sorts the chunks by id, so that tiles are slices of the batches as they
+came, and of a broadcast set's chunks a task holds one batch at a time.
 The per-question candidates of all slots (``slots * k`` rows) are then ranked by
 a window.  Metadata is joined after ranking, to k rows per question.
 
@@ -34,12 +36,12 @@ from marketlake.session import ship_package
 DEFAULT_K = 5
 MAX_K = 10
 
-# Chunk rows held in one task.
+# Chunk rows ranked together in one task.
 CHUNKS_PER_SLOT = 50_000
 # Questions and chunks compared in one NumPy matrix product (2M doubles = 16 MB).
 TILE_QUESTIONS = 1_024
 TILE_CHUNKS = 2_048
-# Largest question set (count x dimensions x 8 bytes) broadcast instead of shuffled.
+# Largest question set (count x dimensions x 8 bytes, and its k best) broadcast instead of shuffled.
 BROADCAST_QUESTION_BYTES = 64 * 1024 * 1024
 
 RESULT_COLUMNS = ["query_id", "rank", "chunk_id", "article_id", "ticker", "title", "article_url",
@@ -91,7 +93,7 @@ def search_candidates(chunks: DataFrame, arts: DataFrame | None = None) -> DataF
 
 def _distances(questions: pa.ListArray, chunks: pa.ListArray) -> np.ndarray:
     """Cosine distances of two sets of vectors; ``_NO_DISTANCE`` for other sizes and zero norms."""
-    out = np.full((len(questions), len(chunks)), _NO_DISTANCE)
+    out = None
     q_sizes, c_sizes = (pc.list_value_length(v).to_numpy(zero_copy_only=False) for v in (questions, chunks))
     for d in np.intersect1d(q_sizes, c_sizes):
         if not d > 0:
@@ -105,10 +107,12 @@ def _distances(questions: pa.ListArray, chunks: pa.ListArray) -> np.ndarray:
             block /= qn[:, None] * cn[None, :]
         np.subtract(1.0, block, out=block)
         block[~np.isfinite(block)] = _NO_DISTANCE
-        if block.shape == out.shape:
+        if block.shape == (len(questions), len(chunks)):
             return block
+        if out is None:
+            out = np.full((len(questions), len(chunks)), _NO_DISTANCE)
         out[np.ix_(q_sizes == d, c_sizes == d)] = block
-    return out
+    return np.full((len(questions), len(chunks)), _NO_DISTANCE) if out is None else out
 
 
 def _allowed(questions: pa.RecordBatch, chunks: pa.RecordBatch) -> np.ndarray | None:
@@ -131,59 +135,101 @@ def _allowed(questions: pa.RecordBatch, chunks: pa.RecordBatch) -> np.ndarray |
     return allowed
 
 
-def _score_tiles(questions: pa.RecordBatch, chunks: pa.Table, by_id: pa.Array) -> pa.RecordBatch:
-    """The k best of ``chunks``, taken in the order ``by_id``, for a tile of questions."""
-    ks = questions["k"].to_numpy()
-    n, kmax = len(ks), int(ks.max())
-    best_key, best_pos = np.full((n, kmax), _EXCLUDED), np.full((n, kmax), -1)
-    for lo in range(0, len(by_id), TILE_CHUNKS):
-        tile = chunks.take(by_id[lo:lo + TILE_CHUNKS]).combine_chunks().to_batches()[0]
-        key = _distances(questions["qvec"], tile["cvec"])
-        allowed = _allowed(questions, tile)
+class _Best:
+    """The k best chunks so far of a tile of questions.
+
+    Chunks are added in the order of their ids: of equal distances the smaller id wins, which came first.
+    """
+
+    def __init__(self, questions: pa.RecordBatch) -> None:
+        self.questions = questions
+        self.ks = questions["k"].to_numpy()
+        shape = len(self.ks), int(self.ks.max())
+        self.key, self.pos = np.full(shape, _EXCLUDED), np.full(shape, -1)
+
+    def add(self, tile: pa.RecordBatch, start: int) -> None:
+        """Compare the chunks of ``tile``, the first of which is number ``start``."""
+        n, kmax = self.key.shape
+        key = _distances(self.questions["qvec"], tile["cvec"])
+        allowed = _allowed(self.questions, tile)
         if allowed is not None:
             key[~allowed] = _EXCLUDED
-        # Of equal distances the smaller id wins, which came first.
-        near = key < best_key[:, -1:]
+        near = key < self.key[:, -1:]
         if kmax < len(tile) and np.count_nonzero(near) > 2 * n * kmax:
             near &= key <= np.partition(key, kmax - 1, axis=1)[:, kmax - 1:kmax]
         rows, cols = np.nonzero(near)
         if not len(rows):
-            continue
+            return
         row = np.concatenate([np.repeat(np.arange(n), kmax), rows])
-        keys = np.concatenate([best_key.ravel(), key[rows, cols]])
-        pos = np.concatenate([best_pos.ravel(), lo + cols])
+        keys = np.concatenate([self.key.ravel(), key[rows, cols]])
+        pos = np.concatenate([self.pos.ravel(), start + cols])
         order = np.lexsort((pos, keys, row))
         first = np.searchsorted(row[order], np.arange(n))
         order = order[first[:, None] + np.arange(kmax)]
-        best_key, best_pos = keys[order], pos[order]
-    found, slot = np.nonzero((best_key < _EXCLUDED) & (np.arange(kmax) < ks[:, None]))
-    distance = best_key[found, slot]
-    ids = chunks["chunk_id"].take(by_id.take(pa.array(best_pos[found, slot]))).combine_chunks()
-    return pa.RecordBatch.from_arrays(
-        [questions["query_id"].take(pa.array(found)), ids.chunk(0) if isinstance(ids, pa.ChunkedArray) else ids,
-         pa.array(distance, mask=distance == _NO_DISTANCE)], names=["query_id", "chunk_id", "distance"])
+        self.key, self.pos = keys[order], pos[order]
+
+    def found(self, ids: pa.Array) -> pa.RecordBatch:
+        """The best as rows; ``ids`` are those of all chunks added."""
+        row, slot = np.nonzero((self.key < _EXCLUDED) & (np.arange(self.key.shape[1]) < self.ks[:, None]))
+        distance = self.key[row, slot]
+        return pa.RecordBatch.from_arrays(
+            [self.questions["query_id"].take(pa.array(row)), ids.take(pa.array(self.pos[row, slot])),
+             pa.array(distance, mask=distance == _NO_DISTANCE)], names=["query_id", "chunk_id", "distance"])
+
+
+def _tiles(rows: pa.Table | pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """Slices of at most ``size`` rows, without a copy."""
+    for batch in rows.to_batches() if isinstance(rows, pa.Table) else [rows]:
+        for lo in range(0, len(batch), size):
+            yield batch.slice(lo, size)
 
 
 def score_cell(questions: pa.Table, chunks: pa.Table) -> Iterator[pa.RecordBatch]:
-    """Each question's k best candidates in one cell, by (distance, chunk id).
+    """Each question's k best candidates in one cell, by (distance, chunk id); ``chunks`` are in the order of their ids.
 
     Rejected candidates are dropped; candidates without a distance (size
     mismatch, zero norm) rank after all others.
     """
-    chunks = chunks.combine_chunks()  # rows are taken much faster from one piece
-    by_id = pc.sort_indices(chunks["chunk_id"])
-    if len(by_id):
-        for tile in questions.to_batches(max_chunksize=TILE_QUESTIONS):
-            if len(tile):
-                yield _score_tiles(tile, chunks, by_id)
+    if not len(chunks):
+        return
+    ids = pa.concat_arrays(chunks["chunk_id"].chunks)
+    for tile in _tiles(questions, TILE_QUESTIONS):
+        best, start = _Best(tile), 0
+        for part in _tiles(chunks, TILE_CHUNKS):
+            best.add(part, start)
+            start += len(part)
+        yield best.found(ids)
+
+
+def score_batches(questions: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each question's k best of every ``CHUNKS_PER_SLOT`` chunks or so, which come in the order of their ids.
+
+    Only the best so far and the chunks' ids outlast a batch.
+    """
+    best: list[_Best] = []
+    ids: list[pa.Array] = []
+    held = 0
+    for batch in batches:
+        if held and held + len(batch) > CHUNKS_PER_SLOT:
+            yield from (b.found(pa.concat_arrays(ids)) for b in best)
+            best, ids, held = [], [], 0
+        best = best or [_Best(tile) for tile in _tiles(questions, TILE_QUESTIONS)]
+        for part in _tiles(batch, TILE_CHUNKS):
+            for b in best:
+                b.add(part, held)
+            held += len(part)
+        # A copy, since a column keeps all memory of its batch.
+        ids.append(pa.concat_arrays([batch["chunk_id"], batch["chunk_id"].slice(0, 0)]))
+    if held:
+        yield from (b.found(pa.concat_arrays(ids)) for b in best)
 
 
 def broadcast_top_k(questions: DataFrame, candidates: DataFrame) -> DataFrame:
     """Top-k with the (size-checked) questions broadcast: chunk vectors are never shuffled.
 
-    Every task scores its own chunk partition against all questions, up to
-    ``CHUNKS_PER_SLOT`` at a time, and emits at most k rows per question for
-    each; only those candidates are shuffled.
+    Every task scores its own chunk partition against all questions, batch by
+    batch, and emits at most k rows per question for every ``CHUNKS_PER_SLOT``
+    chunks; only those candidates are shuffled.
     """
     local = questions.select("query_id", "k", "qvec", "f_ticker", F.unix_micros("f_after").alias("f_after"),
                              F.unix_micros("f_before").alias("f_before")).toArrow()
@@ -194,18 +240,10 @@ def broadcast_top_k(questions: DataFrame, candidates: DataFrame) -> DataFrame:
     bc = questions.sparkSession.sparkContext.broadcast(sink.getvalue().to_pybytes())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked = pa.ipc.open_stream(pa.py_buffer(bc.value)).read_all()
-        held: list[pa.RecordBatch] = []
-        for chunks in batches:
-            if held and sum(map(len, held)) + len(chunks) > CHUNKS_PER_SLOT:
-                yield from score_cell(asked, pa.Table.from_batches(held))
-                held = []
-            held.append(chunks)
-        if held:
-            yield from score_cell(asked, pa.Table.from_batches(held))
+        return score_batches(pa.ipc.open_stream(pa.py_buffer(bc.value)).read_all(), batches)
 
     rows = candidates.select("chunk_id", "cvec", "a_ticker", F.unix_micros("a_published").alias("a_published"), "a_exists")
-    return rows.mapInArrow(score, CANDIDATE_SCHEMA)
+    return rows.sortWithinPartitions("chunk_id").mapInArrow(score, CANDIDATE_SCHEMA)
 
 
 def _score_stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,8 +265,7 @@ def _score_stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             elif held:
                 questions = (rows.select(["query_id", "k", "vec", "ticker", "since", "until"])
                              .rename_columns(["query_id", "k", "qvec", "f_ticker", "f_after", "f_before"]))
-                held = [pa.concat_tables(held).combine_chunks()] if len(held) > 1 else held
-                yield from score_cell(questions, held[0])
+                yield from score_cell(questions, pa.concat_tables(held))
 
 
 def streamed_top_k(questions: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -245,7 +282,7 @@ def streamed_top_k(questions: DataFrame, candidates: DataFrame) -> DataFrame:
         "slot", "block", F.lit(False).alias("asked"), none.cast("bigint").alias("query_id"), none.cast("int").alias("k"),
         "chunk_id", F.col("cvec").alias("vec"), F.col("a_ticker").alias("ticker"),
         F.unix_micros("a_published").alias("since"), none.cast("bigint").alias("until"), "a_exists")
-    return (held.unionByName(asked).repartition("slot", "block").sortWithinPartitions("slot", "block", "asked")
+    return (held.unionByName(asked).repartition("slot", "block").sortWithinPartitions("slot", "block", "asked", "chunk_id")
                 .mapInArrow(_score_stream, CANDIDATE_SCHEMA))
 
 
@@ -264,7 +301,7 @@ def exact_top_k(questions: DataFrame, candidates: DataFrame, n_chunks=None,
         size = questions.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("qvec")).alias("d")).first()
         if size["n"] == 0:
             return spark.createDataFrame([], "query_id bigint, chunk_id string, distance double, rank int")
-        if size["n"] * max(size["d"] or 0, 1) * 8 <= BROADCAST_QUESTION_BYTES:
+        if size["n"] * (max(size["d"] or 0, 1) + 2 * MAX_K) * 8 <= BROADCAST_QUESTION_BYTES:
             scored = broadcast_top_k(questions, candidates)
             return _rank(scored, questions)
     if slots is None:

@@ -268,6 +268,35 @@ def test_scoring_memory_does_not_grow_with_the_questions():
     assert peak(8000) < 1.2 * peak(2000) < 200e6
 
 
+def test_scored_chunks_are_let_go_batch_by_batch():
+    import numpy as np
+    import pyarrow as pa
+    rng, dim, n = np.random.default_rng(6), 64, 2000
+
+    def vectors(count):
+        return pa.ListArray.from_arrays(np.arange(count + 1, dtype="int32") * dim, pa.array(rng.random(dim * count, dtype="float32")))
+
+    none = pa.nulls(3, pa.int64())
+    questions = pa.table({"query_id": [1, 2, 3], "k": pa.array([5, 1, 10], pa.int32()), "qvec": vectors(3),
+                          "f_ticker": pa.nulls(3, pa.string()), "f_after": none, "f_before": none})
+    before, held = pa.total_allocated_bytes(), []
+
+    def batches():
+        for b in range(12):
+            held.append(pa.total_allocated_bytes() - before)
+            ids = pa.array([f"c{b * n + i:06}" for i in range(n)])
+            yield pa.record_batch({"chunk_id": ids, "cvec": pa.concat_arrays([vectors(n), vectors(0)]), "a_ticker": pa.nulls(n, pa.string()),
+                                   "a_published": pa.nulls(n, pa.int64()), "a_exists": pa.array([False] * n)})
+
+    found = pa.Table.from_batches(search.score_batches(questions, batches()))
+    assert max(held) < 3 * n * dim * 4
+    rng = np.random.default_rng(6)
+    vectors(3)
+    whole = pa.Table.from_batches(search.score_cell(questions, pa.Table.from_batches(batches())))
+    assert found["query_id"].to_pylist() == [1] * 5 + [2] + [3] * 10
+    assert found["chunk_id"].to_pylist() == whole["chunk_id"].to_pylist()
+
+
 def test_questions_are_streamed_past_the_chunks_of_a_slot(spark, monkeypatch):
     chunks, arts = _search_inputs(spark)
     req = _requests(spark, [(i, "q", "bbb" if i % 3 == 0 else None, T0 if i % 5 == 0 else None, None, 3, [1.0, i / 7]) for i in range(40)])
