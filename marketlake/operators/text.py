@@ -14,6 +14,8 @@ from marketlake.sources.tables import spread
 
 CHUNK_SIZE = 800
 CHUNK_OVERLAP = 100
+# Pages whose texts are held before they are handed on.
+PAGES_HELD = 64
 
 
 def chunk_text(df: DataFrame, text_col: str = "text", id_col: str = "article_id",
@@ -41,17 +43,23 @@ def chunk_text(df: DataFrame, text_col: str = "text", id_col: str = "article_id"
                       "chunk_text")
 
 
+def page_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Main text of every page, ``PAGES_HELD`` at a time."""
+    from marketlake.operators.html_text import main_text
+    for pages in batches:
+        for lo in range(0, len(pages), PAGES_HELD):
+            yield pa.array([main_text(page.as_py()) for page in pages.slice(lo, PAGES_HELD)], pa.string())
+
+
 def extract_main_text(pages: DataFrame, html_col: str = "html", out_col: str = "text") -> DataFrame:
     """Page HTML to body text; pages without text are dropped.
 
     The parser runs in an Arrow UDF that reads one page at a time (one small
-    helper per page); Spark distributes the pages.
+    helper per page) and hands texts on a few at a time; Spark distributes the pages.
     """
     @F.arrow_udf("string")
     def _extract(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        from marketlake.operators.html_text import main_text
-        for pages in batches:
-            yield pa.array((main_text(page.as_py()) for page in pages), pa.string())
+        yield from page_texts(batches)
 
     # Otherwise the filter on the text would parse every page a second time, in workers of its own.
     _extract = _extract.asNondeterministic()

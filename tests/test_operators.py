@@ -332,6 +332,14 @@ def test_every_page_is_parsed_once(spark):
     assert [tuple(r) for r in found.collect()] == [("a", "Some text")]
 
 
+def test_page_texts_are_handed_on_a_few_at_a_time():
+    import pyarrow as pa
+    from marketlake.operators.text import page_texts
+    parts = [part.to_pylist() for part in page_texts(iter([pa.array([f"<p>Page {i}</p>" for i in range(1000)]), pa.array([None])]))]
+    assert max(map(len, parts)) <= 100
+    assert sum(parts, []) == [f"Page {i}" for i in range(1000)] + [None]
+
+
 def test_hashing_encoder_is_unit_and_deterministic():
     import numpy as np
     from marketlake.operators.embedding import HashingEncoder
