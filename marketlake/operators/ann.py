@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,27 +53,36 @@ class AnnIndex:
         return spark.read.parquet(self.vectors_path)
 
 
-def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The rows of ``batches``, at most ``PIECE_ROWS`` at a time."""
-    for pdf in batches:
-        for lo in range(0, len(pdf), PIECE_ROWS):
-            yield pdf.iloc[lo:lo + PIECE_ROWS]
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, at most ``PIECE_ROWS`` at a time, without a copy."""
+    for batch in batches:
+        for lo in range(0, len(batch), PIECE_ROWS):
+            yield batch.slice(lo, PIECE_ROWS)
+
+
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    """Vectors of one size as the rows of a matrix."""
+    return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False).reshape(len(vectors), -1)
+
+
+def _vectors(matrix: np.ndarray) -> pa.ListArray:
+    n, dim = matrix.shape
+    return pa.ListArray.from_arrays(np.arange(n + 1, dtype="int32") * dim, pa.array(matrix.ravel()))
 
 
 def unit_vectors(chunks: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
     """Chunk vectors of exactly ``dim`` values and non-zero norm, scaled to unit length."""
-    def scale(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in _pieces(batches):
-            m = np.stack(pdf["embedding"].to_numpy()).astype(np.float64)
+    def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _pieces(batches):
+            m = _matrix(rows["embedding"])
             norms = np.linalg.norm(m, axis=1)
             keep = norms > 0
-            unit = m[keep] / norms[keep, None]
-            yield pd.DataFrame({"id": pdf["id"].to_numpy()[keep],
-                                "embedding": pd.Series(list(pdf["embedding"].to_numpy()[keep]), dtype=object),
-                                "unit": pd.Series([u for u in unit], dtype=object)})
+            rows = rows.filter(pa.array(keep))
+            yield pa.RecordBatch.from_arrays([rows["id"], rows["embedding"], _vectors(m[keep] / norms[keep, None])],
+                                             names=["id", "embedding", "unit"])
 
     sized = chunks.where(F.size("embedding") == dim).select("id", "embedding")
-    return sized.mapInPandas(scale, "id string, embedding array<float>, unit array<double>")
+    return sized.mapInArrow(scale, "id string, embedding array<float>, unit array<double>")
 
 
 def _assign(matrix: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -83,20 +93,20 @@ def _partial_sums(spark: SparkSession, vectors: DataFrame, centroids: np.ndarray
     """Per-cell vector sums and counts for the current centroids (one distributed pass)."""
     bc = spark.sparkContext.broadcast(centroids)
 
-    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cents = bc.value
         acc = np.zeros_like(cents)
         cnt = np.zeros(len(cents), dtype=np.int64)
-        for pdf in _pieces(batches):
-            m = np.stack(pdf["unit"].to_numpy()).astype(np.float64)
+        for rows in _pieces(batches):
+            m = _matrix(rows["unit"])
             cells = _assign(m, cents)
             np.add.at(acc, cells, m)
             cnt += np.bincount(cells, minlength=len(cents))
         nz = np.nonzero(cnt)[0]
-        yield pd.DataFrame({"cell": nz.astype("int32"), "n": cnt[nz],
-                            "total": pd.Series([acc[i].tolist() for i in nz], dtype=object)})
+        yield pa.RecordBatch.from_arrays([pa.array(nz.astype("int32")), pa.array(cnt[nz]), _vectors(acc[nz])],
+                                         names=["cell", "n", "total"])
 
-    partial = vectors.select("unit").mapInPandas(sums, "cell int, n bigint, total array<double>")
+    partial = vectors.select("unit").mapInArrow(sums, "cell int, n bigint, total array<double>")
 
     def combine(pdf: pd.DataFrame) -> pd.DataFrame:
         total = np.sum(np.stack(pdf["total"].to_numpy()), axis=0)
@@ -146,14 +156,13 @@ def build_index(spark: SparkSession, chunks: DataFrame, cells: int = DEFAULT_CEL
         raise RuntimeError(f"the index's cells still change after {MAX_ITERATIONS} rounds")
     bc = spark.sparkContext.broadcast(centroids)
 
-    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cents = bc.value
-        for pdf in _pieces(batches):
-            m = np.stack(pdf["unit"].to_numpy()).astype(np.float64)
-            yield pd.DataFrame({"id": pdf["id"], "embedding": pdf["embedding"],
-                                "cell": _assign(m, cents).astype("int32")})
+        for rows in _pieces(batches):
+            cells = _assign(_matrix(rows["unit"]), cents).astype("int32")
+            yield pa.RecordBatch.from_arrays([rows["id"], rows["embedding"], pa.array(cells)], names=["id", "embedding", "cell"])
 
-    assigned = vectors.mapInPandas(assign, "id string, embedding array<float>, cell int")
+    assigned = vectors.mapInArrow(assign, "id string, embedding array<float>, cell int")
     vec_path = f"{base}/vectors"
     assigned.repartition("cell").write.mode("overwrite").partitionBy("cell").parquet(vec_path)
     sizes_df = spark.read.parquet(vec_path).groupBy("cell").count().toPandas()
@@ -191,13 +200,13 @@ def _reseed(spark: SparkSession, vectors: DataFrame, centroids: np.ndarray, empt
     """Move empty cells' centroids onto the vectors that fit their own cell worst."""
     bc = spark.sparkContext.broadcast(centroids)
 
-    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cents = bc.value
-        for pdf in _pieces(batches):
-            m = np.stack(pdf["unit"].to_numpy()).astype(np.float64)
-            yield pd.DataFrame({"unit": pdf["unit"], "fit": np.max(m @ cents.T, axis=1)})
+        for rows in _pieces(batches):
+            best = np.max(_matrix(rows["unit"]) @ cents.T, axis=1)
+            yield pa.RecordBatch.from_arrays([rows["unit"], pa.array(best)], names=["unit", "fit"])
 
-    worst = (vectors.select("unit").mapInPandas(fit, "unit array<double>, fit double")
+    worst = (vectors.select("unit").mapInArrow(fit, "unit array<double>, fit double")
                     .dropDuplicates(["unit"]).orderBy("fit", F.xxhash64("unit")).limit(len(empty)).toPandas())
     out = centroids.copy()
     for cell, vec in zip(empty, worst["unit"]):
@@ -230,13 +239,13 @@ def ann_top_k(spark: SparkSession, questions: DataFrame, index: AnnIndex,
     cents = spark.sparkContext.broadcast(index.centroids)
     sizes = index.cell_sizes
 
-    def probes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            yield probe_cells(pdf, cents.value, sizes, nprobe)
+    def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _pieces(batches):
+            yield pa.RecordBatch.from_pandas(probe_cells(rows.to_pandas(), cents.value, sizes, nprobe), preserve_index=False)
 
     usable = (F.size("qvec") == index.dim) & (vector_norm("qvec") > 0)
     good = questions.where(usable)
-    probed = good.select("query_id", "k", "qvec").mapInPandas(probes, "query_id bigint, cell int")
+    probed = good.select("query_id", "k", "qvec").mapInArrow(probes, "query_id bigint, cell int")
     subs = {int(c): max(1, math.ceil(int(s) / search.CHUNKS_PER_SLOT)) for c, s in enumerate(sizes)}
     sub_of = F.create_map(*[x for c, n in subs.items() for x in (F.lit(c), F.lit(n))])
     vec = (index.vectors(spark)

@@ -56,3 +56,12 @@ def test_recall_report(spark, root):
     assert {r.recall for r in every} <= {1.0, None} and any(r.recall for r in every)
     usual = [r.recall for r in q.ann_index_build_recall(spark, d).collect() if r.recall is not None]
     assert sum(usual) / len(usual) >= 0.9
+
+
+def test_stored_vectors_are_read_in_place():
+    import pyarrow as pa
+    values = np.arange(3 * ann.PIECE_ROWS * 2, dtype="float64")
+    rows = pa.record_batch({"unit": pa.ListArray.from_arrays(np.arange(0, len(values) + 1, 2, dtype="int32"), pa.array(values))})
+    parts = [ann._matrix(part["unit"]) for part in ann._pieces(iter([rows]))]
+    assert len(parts) == 3 and all(np.shares_memory(part, values) for part in parts)
+    assert np.array_equal(np.concatenate(parts), values.reshape(-1, 2))
