@@ -38,8 +38,8 @@ MAX_K = 10
 
 # Chunk rows ranked together in one task.
 CHUNKS_PER_SLOT = 50_000
-# Questions and chunks compared in one NumPy matrix product (2M doubles = 16 MB).
-TILE_QUESTIONS = 1_024
+# Questions and chunks compared in one NumPy matrix product (512K doubles = 4 MB; a few such arrays exist at a time).
+TILE_QUESTIONS = 256
 TILE_CHUNKS = 2_048
 # Largest question set (count x dimensions x 8 bytes, and its k best) broadcast instead of shuffled.
 BROADCAST_QUESTION_BYTES = 64 * 1024 * 1024
@@ -91,28 +91,35 @@ def search_candidates(chunks: DataFrame, arts: DataFrame | None = None) -> DataF
                         F.coalesce("a_exists", F.lit(False)).alias("a_exists")))
 
 
-def _distances(questions: pa.ListArray, chunks: pa.ListArray) -> np.ndarray:
-    """Cosine distances of two sets of vectors; ``_NO_DISTANCE`` for other sizes and zero norms."""
+def _matrices(vectors: pa.ListArray) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each size of vector: which ones have it, these as the rows of a matrix, and their norms."""
+    sizes = pc.list_value_length(vectors).to_numpy(zero_copy_only=False)
+    found = {}
+    for d in np.unique(sizes[sizes > 0]):
+        has = sizes == d
+        matrix = vectors.filter(pa.array(has)).flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, int(d))
+        found[int(d)] = has, matrix, np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
+    return found
+
+
+def _distances(questions: pa.ListArray, chunks: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]], n_chunks: int) -> np.ndarray:
+    """Cosine distances of questions and the ``_matrices`` of chunks; ``_NO_DISTANCE`` for other sizes and zero norms."""
     out = None
-    q_sizes, c_sizes = (pc.list_value_length(v).to_numpy(zero_copy_only=False) for v in (questions, chunks))
-    for d in np.intersect1d(q_sizes, c_sizes):
-        if not d > 0:
+    for d, (q_has, qmat, qn) in _matrices(questions).items():
+        if d not in chunks:
             continue
-        qmat, cmat = (v.filter(pa.array(sizes == d)).flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, int(d))
-                      for v, sizes in ((questions, q_sizes), (chunks, c_sizes)))
-        qn = np.sqrt(np.einsum("ij,ij->i", qmat, qmat))
-        cn = np.sqrt(np.einsum("ij,ij->i", cmat, cmat))
+        c_has, cmat, cn = chunks[d]
         block = qmat @ cmat.T
         with np.errstate(divide="ignore", invalid="ignore"):
             block /= qn[:, None] * cn[None, :]
         np.subtract(1.0, block, out=block)
         block[~np.isfinite(block)] = _NO_DISTANCE
-        if block.shape == (len(questions), len(chunks)):
+        if block.shape == (len(questions), n_chunks):
             return block
         if out is None:
-            out = np.full((len(questions), len(chunks)), _NO_DISTANCE)
-        out[np.ix_(q_sizes == d, c_sizes == d)] = block
-    return np.full((len(questions), len(chunks)), _NO_DISTANCE) if out is None else out
+            out = np.full((len(questions), n_chunks), _NO_DISTANCE)
+        out[np.ix_(q_has, c_has)] = block
+    return np.full((len(questions), n_chunks), _NO_DISTANCE) if out is None else out
 
 
 def _allowed(questions: pa.RecordBatch, chunks: pa.RecordBatch) -> np.ndarray | None:
@@ -147,10 +154,10 @@ class _Best:
         shape = len(self.ks), int(self.ks.max())
         self.key, self.pos = np.full(shape, _EXCLUDED), np.full(shape, -1)
 
-    def add(self, tile: pa.RecordBatch, start: int) -> None:
-        """Compare the chunks of ``tile``, the first of which is number ``start``."""
+    def add(self, tile: pa.RecordBatch, matrices: dict, start: int) -> None:
+        """Compare the chunks of ``tile``, the first of which is number ``start``; ``matrices`` are those of its vectors."""
         n, kmax = self.key.shape
-        key = _distances(self.questions["qvec"], tile["cvec"])
+        key = _distances(self.questions["qvec"], matrices, len(tile))
         allowed = _allowed(self.questions, tile)
         if allowed is not None:
             key[~allowed] = _EXCLUDED
@@ -184,6 +191,13 @@ def _tiles(rows: pa.Table | pa.RecordBatch, size: int) -> Iterator[pa.RecordBatc
             yield batch.slice(lo, size)
 
 
+def _add(best: list[_Best], part: pa.RecordBatch, start: int) -> None:
+    """Compare the chunks of ``part`` with all tiles of questions; their vectors are converted once."""
+    matrices = _matrices(part["cvec"])
+    for b in best:
+        b.add(part, matrices, start)
+
+
 def score_cell(questions: pa.Table, chunks: pa.Table) -> Iterator[pa.RecordBatch]:
     """Each question's k best candidates in one cell, by (distance, chunk id); ``chunks`` are in the order of their ids.
 
@@ -193,12 +207,11 @@ def score_cell(questions: pa.Table, chunks: pa.Table) -> Iterator[pa.RecordBatch
     if not len(chunks):
         return
     ids = pa.concat_arrays(chunks["chunk_id"].chunks)
-    for tile in _tiles(questions, TILE_QUESTIONS):
-        best, start = _Best(tile), 0
-        for part in _tiles(chunks, TILE_CHUNKS):
-            best.add(part, start)
-            start += len(part)
-        yield best.found(ids)
+    best, start = [_Best(tile) for tile in _tiles(questions, TILE_QUESTIONS)], 0
+    for part in _tiles(chunks, TILE_CHUNKS):
+        _add(best, part, start)
+        start += len(part)
+    yield from (b.found(ids) for b in best)
 
 
 def score_batches(questions: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,8 +228,7 @@ def score_batches(questions: pa.Table, batches: Iterator[pa.RecordBatch]) -> Ite
             best, ids, held = [], [], 0
         best = best or [_Best(tile) for tile in _tiles(questions, TILE_QUESTIONS)]
         for part in _tiles(batch, TILE_CHUNKS):
-            for b in best:
-                b.add(part, held)
+            _add(best, part, held)
             held += len(part)
         # A copy, since a column keeps all memory of its batch.
         ids.append(pa.concat_arrays([batch["chunk_id"], batch["chunk_id"].slice(0, 0)]))

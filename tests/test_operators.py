@@ -268,6 +268,25 @@ def test_scoring_memory_does_not_grow_with_the_questions():
     assert peak(8000) < 1.2 * peak(2000) < 200e6
 
 
+def test_scoring_needs_little_memory_beside_the_vectors():
+    import tracemalloc
+    import numpy as np
+    import pyarrow as pa
+    rng, dim, n = np.random.default_rng(8), 16, 4096
+    vectors = pa.ListArray.from_arrays(np.arange(n + 1, dtype="int32") * dim, pa.array(rng.random(dim * n, dtype="float32")))
+    none = pa.nulls(n, pa.int64())
+    questions = pa.table({"query_id": range(n), "k": pa.array([10] * n, pa.int32()), "qvec": vectors,
+                          "f_ticker": ["A", "B"] * (n // 2), "f_after": pa.array([5] * n, pa.int64()), "f_before": none})
+    chunks = pa.record_batch({"chunk_id": [f"c{i:04}" for i in range(n)], "cvec": vectors, "a_ticker": ["A", "B"] * (n // 2),
+                              "a_published": pa.array(range(n), pa.int64()), "a_exists": pa.array([True] * n)})
+    for score in (lambda: search.score_batches(questions, iter([chunks])), lambda: search.score_cell(questions, pa.Table.from_batches([chunks]))):
+        tracemalloc.start()
+        found = pa.Table.from_batches(score())
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert len(found) == 10 * n and most < 24e6
+
+
 def test_scored_chunks_are_let_go_batch_by_batch():
     import numpy as np
     import pyarrow as pa
